@@ -39,19 +39,26 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out_col: str = "ro
     """Number every row 1..n in ``order`` without moving all rows to one task.
 
     Rows are range-partitioned on the order keys and sorted inside each
-    partition.  A small side job counts rows per partition; each row's number
-    is its partition's offset plus its position inside the partition.  The
-    offsets table holds one row per partition, so broadcasting it is bounded.
-    The output keeps the global order partition by partition.
+    partition, and each row is tagged with its partition and position.  The
+    range bounds come from sampling, which differs between jobs, so the
+    tagged rows are written once as a reliable checkpoint in the shared
+    checkpoint folder; counting and numbering then read the same partitions,
+    also after an executor is lost.  Each row's number is its partition's
+    offset plus its position inside the partition.  The offsets table holds
+    one row per partition, so broadcasting it is bounded.  The output keeps
+    the global order partition by partition.
     """
+    from riskloom.session import shared_dir
+
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
