@@ -635,3 +635,32 @@ EXECUTIVE_SUMMARY_FOLDED_SQL = _with(
     *_folded_registers_ctes(),
     *[c.replace("'Enterprise / Audit'", "'enterprise / audit'") for c in _SUMMARY],
 ) + "SELECT * FROM executive_summary"
+
+# ---------------------------------------------------------------- jobs over the nine reports
+
+# The nine published reports with the view names they are published under.
+PUBLISHED_VIEWS = (
+    ("risk_base", "vw_RiskBase"), ("control_effectiveness", "vw_ControlEffectiveness"),
+    ("high_residual_risks", "vw_HighResidualDataRisks"), ("overdue_actions", "vw_OverdueRemediationActions"),
+    ("risk_themes", "vw_DataRiskThemes"), ("executive_summary", "vw_ExecutiveRiskSummary"),
+    ("executive_summary_ranked", "vw_ExecutiveRiskSummary_Final"), ("data_quality_checks", "vw_DataQualityChecks"),
+    ("attention_items", "vw_ManagementAttentionItems"),
+)
+
+
+def report_counts_sql(as_of_dates: tuple[str, ...] = ("{as_of}",), label: str = "report_name",
+                      with_date: bool = True) -> str:
+    """Row count of each of the nine reports at each date, as one statement."""
+    parts = []
+    for d in as_of_dates:
+        for report, view in PUBLISHED_VIEWS:
+            body = render(globals()[report.upper() + "_SQL"], d)
+            name = report if label == "report_name" else view
+            date_col = f"DATE '{d}' AS as_of, " if with_date else ""
+            parts.append(f"SELECT '{name}' AS {label}, {date_col}CAST(count(*) AS BIGINT) AS row_count "
+                         f"FROM ({body})")
+    return "\nUNION ALL\n".join(parts)
+
+
+RISK_REPORTING_REFRESH_SQL = report_counts_sql()
+REPORT_VIEWS_SQL = report_counts_sql(label="view_name", with_date=False)

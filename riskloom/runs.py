@@ -272,3 +272,55 @@ def days_overdue_quantiles(spark: SparkSession, data_dir: str, as_of: AsOf = P.D
 
 def overdue_owner_heavy_hitters(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
     return E.overdue_owner_heavy_hitters(_regs(spark, data_dir).issues_actions, as_of)
+
+
+# ---------------------------------------------------------------- models
+
+def control_failure_model(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    from riskloom.plans.models import control_failure_model as model
+
+    return model(_regs(spark, data_dir), as_of)
+
+
+def exposure_threshold_calibration(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    from riskloom.plans.models import exposure_threshold_calibration as calibrate
+
+    return calibrate(_regs(spark, data_dir), as_of)
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+def register_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Intake the six registers into typed tables and a quarantine under ``out_dir``."""
+    from riskloom.session import run_folder
+    from riskloom.sources.intake import register_intake as intake
+
+    return intake(spark, data_dir, out_dir or run_folder(spark, "register_intake"), fmt)
+
+
+def risk_reporting_refresh(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF,
+                           store: str | None = None) -> DataFrame:
+    """Build and store the nine reports for ``as_of``; one row count per report."""
+    from riskloom.jobs.export import refresh_reports, store_counts
+    from riskloom.session import run_folder
+
+    store = store or run_folder(spark, "report_store")
+    refresh_reports(spark, _regs(spark, data_dir), as_of, store)
+    return store_counts(spark, store, as_of)
+
+
+def report_views(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    """Publish the nine reports as named views; one row count per view."""
+    from riskloom.jobs.views import publish_report_views, view_row_counts
+
+    return view_row_counts(spark, publish_report_views(spark, _regs(spark, data_dir), as_of))
+
+
+def as_of_backfill(spark: SparkSession, data_dir: str, start: AsOf = dt.date(2025, 1, 31),
+                   end: AsOf = dt.date(2026, 5, 31), store: str | None = None) -> DataFrame:
+    """Store the ranked executive summary at every month end from ``start`` to ``end``."""
+    from riskloom.jobs.backfill import backfill_summary
+    from riskloom.session import run_folder
+
+    store = store or run_folder(spark, "summary_backfill")
+    return backfill_summary(spark, _regs(spark, data_dir), start, end, store)
