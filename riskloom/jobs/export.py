@@ -11,9 +11,12 @@ rows has a row for its date.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +42,7 @@ def _risk_base(r: Registers, d: dt.date) -> DataFrame:
 REPORTS: dict[str, tuple[str, ReportFn]] = {
     "risk_base": ("vw_RiskBase", _risk_base),
     "control_effectiveness": ("vw_ControlEffectiveness", lambda r, d: C.control_effectiveness(
-        r.controls, r.control_tests, _risk_base(r, d))),
+        r.controls, r.control_tests, _risk_base(r, d), summary=C.summary_of(r))),
     "high_residual_risks": ("vw_HighResidualDataRisks", lambda r, d: R.high_residual_risks(_risk_base(r, d))),
     "overdue_actions": ("vw_OverdueRemediationActions", lambda r, d: A.overdue_actions(r.issues_actions, d)),
     "risk_themes": ("vw_DataRiskThemes", lambda r, d: S.risk_themes(r, d)),
@@ -75,11 +78,18 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
     run manifest once every report has been written.
     """
     names = list(reports or REPORTS)
+    # The test feed is the largest register and five reports need its per-control summary:
+    # aggregate it once for the run and release it afterwards.
+    summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = dataclasses.replace(registers, control_summary=summary)
     schemas = {}
-    for name in names:
-        report = REPORTS[name][1](registers, as_of)
-        schemas[name] = T.StructType([*report.schema.fields, T.StructField("as_of", T.DateType())])
-        _write_partition(report, report_path(store, name), as_of)
+    try:
+        for name in names:
+            report = REPORTS[name][1](shared, as_of)
+            schemas[name] = T.StructType([*report.schema.fields, T.StructField("as_of", T.DateType())])
+            _write_partition(report, report_path(store, name), as_of)
+    finally:
+        summary.unpersist()
     counts = None
     for name in names:
         written = (read_report(spark, store, name, as_of, schemas[name])

@@ -43,6 +43,11 @@ def test_summary(control_tests: DataFrame) -> DataFrame:
     ).select("control_id", *TEST_COUNT_COLUMNS, "latest_test_date")
 
 
+def summary_of(r) -> DataFrame:
+    """The registers' shared test summary, or a fresh aggregate of the test feed."""
+    return r.control_summary if r.control_summary is not None else test_summary(r.control_tests)
+
+
 def pass_rate(passed: str = "passed_tests", total: str = "total_tests") -> Column:
     """100 * passed / total, rounded half up to two decimals; NULL when untested."""
     return rounded_ratio_2dp(F.col(passed), F.col(total), scale=100)

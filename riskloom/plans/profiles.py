@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom import policy as P
 from riskloom.functions.columns import is_open
 from riskloom.operators.figures import attach_figures
-from riskloom.plans.controls import score_controls, test_summary
+from riskloom.plans.controls import score_controls, summary_of
 from riskloom.sources.registers import Registers
 
 
@@ -20,7 +20,7 @@ def application_risk_profile(r: Registers, policy: P.Policy = P.DEFAULT_POLICY)
         F.countDistinct(F.when(open_risk, risk_id)).alias("open_risks"),
         F.countDistinct(F.when(open_risk & (F.col("residual_score") >= policy.high_residual), risk_id))
         .alias("high_residual_risks"))
-    scored = score_controls(r.controls, test_summary(r.control_tests), policy)
+    scored = score_controls(r.controls, summary_of(r), policy)
     owners = r.risks.select("risk_id", "application_id").filter(F.col("application_id").isNotNull()).distinct()
     controls = scored.select("control_id", "risk_id", "control_effectiveness").join(owners, "risk_id", "inner")
     ctl = controls.groupBy("application_id").agg(

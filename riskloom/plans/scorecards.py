@@ -19,7 +19,7 @@ from riskloom.functions.columns import (count_where, date_lit, first_match, is_o
 from riskloom.operators.figures import attach_figures
 from riskloom.operators.ranking import tiers
 from riskloom.plans.actions import trace_actions
-from riskloom.plans.controls import score_controls, test_summary
+from riskloom.plans.controls import score_controls, summary_of
 from riskloom.plans.risks import risk_base
 from riskloom.sources.registers import Registers
 
@@ -91,7 +91,7 @@ def incident_rollup(incidents: DataFrame, applications: DataFrame) -> DataFrame:
 def controls_in_risks(r: Registers, risk_cols: Sequence[str], policy: P.Policy = P.DEFAULT_POLICY,
                       base: DataFrame | None = None) -> DataFrame:
     """Scored control rows with the named risk-base columns attached by ``risk_id``."""
-    scored = score_controls(r.controls, test_summary(r.control_tests), policy)
+    scored = score_controls(r.controls, summary_of(r), policy)
     src = r.risks if base is None else base
     return scored.join(src.select("risk_id", *risk_cols), "risk_id", "left")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import policy as P
 from riskloom.functions.columns import count_where, first_match
 from riskloom.plans.actions import overdue_actions, trace_actions
-from riskloom.plans.controls import control_effectiveness
+from riskloom.plans.controls import control_effectiveness, summary_of
 from riskloom.plans.risks import high_residual_risks, risk_base
 from riskloom.sources.registers import Registers
 
@@ -34,7 +34,7 @@ def attention_items(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, policy: P.Po
         F.col("recommended_management_action").alias("recommended_action"))
 
     weak_verdicts = [v for v, _ in P.CONTROL_ACTIONS]
-    ce = control_effectiveness(r.controls, r.control_tests, base, policy)
+    ce = control_effectiveness(r.controls, r.control_tests, base, policy, summary=summary_of(r))
     controls = ce.filter(F.col("control_effectiveness").isin(*weak_verdicts)).select(
         F.lit(P.ITEM_CONTROL).alias("item_type"), F.col("control_id").alias("item_id"),
         F.col("control_name").alias("item_title"), "business_unit", "application_name",

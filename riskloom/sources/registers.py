@@ -29,9 +29,12 @@ class Registers:
     control_tests: DataFrame
     incidents: DataFrame
     issues_actions: DataFrame
+    # Optional per-control test summary computed once and shared by several reports.
+    control_summary: DataFrame | None = None
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        """The six registers by name (shared summaries excluded)."""
+        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in REGISTER_NAMES]
 
 
 def register_path(folder: str, table: str, fmt: str = "parquet") -> str:
