@@ -107,3 +107,14 @@ def count_where(cond: Column) -> Column:
 
 def zero_if_null(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(0)).cast("long")
+
+
+def row_fingerprint(columns: list[str]) -> Column:
+    """SHA-256 of the whole row, NULLs included, as a stand-in for the row in shuffles.
+
+    Equal rows get equal fingerprints and different rows, for all practical
+    purposes, different ones; comparing 64 hex characters instead of whole
+    rows keeps long text columns out of the shuffle.
+    """
+    row = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.sha2(row, 256)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy as P
-from riskloom.functions.columns import count_where, first_match, rounded_ratio_2dp, zero_if_null
+from riskloom.functions.columns import count_where, first_match, rounded_ratio_2dp, row_fingerprint, zero_if_null
 
 TEST_COUNT_COLUMNS = ["total_tests", "passed_tests", "failed_tests", "partial_tests", "failed_samples"]
 
@@ -92,8 +92,15 @@ def control_effectiveness(controls: DataFrame, control_tests: DataFrame, base: D
 
 def control_effectiveness_distinct_tests(controls: DataFrame, control_tests: DataFrame, base: DataFrame,
                                          policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
-    """Control effectiveness with test rows delivered twice (equal in every column) counted once."""
-    return control_effectiveness(controls, control_tests.dropDuplicates(), base, policy)
+    """Control effectiveness with test rows delivered twice (equal in every column) counted once.
+
+    Copies are found by a fingerprint of the whole row, and only the columns
+    the summary needs travel with it, so long notes are never shuffled.
+    """
+    needed = ["control_id", "test_result", "failed_samples", "test_date"]
+    distinct = (control_tests.select(*needed, row_fingerprint(control_tests.columns).alias("_fp"))
+                .dropDuplicates(["_fp"]).drop("_fp"))
+    return control_effectiveness(controls, distinct, base, policy)
 
 
 def control_effectiveness_by_quarter(control_tests: DataFrame, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy as P
-from riskloom.functions.columns import count_where, is_blank
+from riskloom.functions.columns import count_where, is_blank, row_fingerprint
 from riskloom.operators.checks import value_profile
 from riskloom.plans.actions import is_overdue, test_key
 from riskloom.plans.risks import open_high_residual
@@ -70,13 +70,14 @@ def blank_value_profile(r: Registers) -> DataFrame:
 def duplicate_key_report(r: Registers) -> DataFrame:
     """Repeated keys per register, telling exact re-deliveries from conflicting records.
 
-    Rows are first collapsed to distinct whole rows with a count, so the key
-    aggregation sees at most one row per distinct record.
+    Rows are first collapsed to distinct records, identified by key and row
+    fingerprint, with their copy counts; only those two columns are shuffled.
     """
     out = None
     for name, df in r.items():
         key = key_column(name)
-        records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        records = (df.select(key, row_fingerprint(df.columns).alias("_fp")).groupBy(key, "_fp")
+                   .agg(F.count(F.lit(1)).alias("_copies")))
         per_key = records.groupBy(key).agg(
             F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
         summary = per_key.agg(

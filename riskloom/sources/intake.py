@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import count_where, first_match, is_blank
+from riskloom.functions.columns import count_where, first_match, is_blank, row_fingerprint
 from riskloom.sources.registers import conform, read_raw, register_path, require_columns
 from riskloom.sources.schemas import REGISTER_NAMES, REGISTER_SCHEMAS, key_column
 
@@ -48,8 +48,10 @@ def intake_register(spark: SparkSession, in_dir: str, table: str, out_dir: str,
     quarantined = (spark.read.parquet(f"{out_dir}/quarantine/{table}")
                    .agg(F.count(F.lit(1)).alias("rows_quarantined")))
     key = key_column(table)
-    # Collapse to distinct whole rows with their copy counts; both repeat figures follow from that.
-    records = raw.groupBy(*declared).agg(F.count(F.lit(1)).alias("_copies"))
+    # Collapse to distinct whole rows (key and row fingerprint) with their copy counts;
+    # both repeat figures follow from that, and only two columns are shuffled.
+    records = (raw.select(key, row_fingerprint(declared).alias("_fp")).groupBy(key, "_fp")
+               .agg(F.count(F.lit(1)).alias("_copies")))
     per_key = records.groupBy(key).agg(F.sum("_copies").alias("_rows"))
     repeats = records.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
