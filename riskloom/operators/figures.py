@@ -25,3 +25,4 @@ def attach_figures(spine: DataFrame, key: str, figures: Sequence[DataFrame],
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in fill else F.col(c)
           for c in out.columns]
     )
+

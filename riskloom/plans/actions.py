@@ -75,9 +75,10 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
     link = F.col("linked_record_id")
     keep = [c for c in actions.columns]
 
-    risk_route = base.select(F.col("risk_id").alias("_risk_key"), "business_unit", "application_name")
-    by_risk = (actions.filter(st == P.SOURCE_RISK).withColumn("_risk_key", link)
-               .join(risk_route, "_risk_key", "left")
+    # Both routes that end at a risk use this same lookup, so Spark can reuse its exchange.
+    risk_fields = base.select("risk_id", "business_unit", "application_name")
+    by_risk = (actions.filter(st == P.SOURCE_RISK).withColumn("risk_id", link)
+               .join(risk_fields, "risk_id", "left")
                .select(*keep, "business_unit", "application_name"))
 
     ct_actions = actions.filter(st == P.SOURCE_CONTROL_TEST).withColumn("_test_key", test_key(link))
@@ -85,7 +86,6 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
     tests = (control_tests.select(F.col("test_id").alias("_test_key"), "control_id")
              .join(wanted, "_test_key", "left_semi"))
     ctl = controls.select("control_id", "risk_id")
-    risk_fields = base.select("risk_id", "business_unit", "application_name")
     by_test = (ct_actions.join(tests, "_test_key", "left")
                .join(ctl, "control_id", "left")
                .join(risk_fields, "risk_id", "left")

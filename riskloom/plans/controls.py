@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy as P
-from riskloom.functions.columns import count_where, first_match, rounded_ratio_2dp, row_fingerprint, zero_if_null
+from riskloom.functions.columns import (count_where, date_lit, days_between, first_match, rounded_ratio_2dp,
+                                        row_fingerprint, zero_if_null)
 
 TEST_COUNT_COLUMNS = ["total_tests", "passed_tests", "failed_tests", "partial_tests", "failed_samples"]
 
@@ -143,7 +146,13 @@ def effectiveness_by_unit(effectiveness: DataFrame) -> DataFrame:
 
 
 def test_lineage(control_tests: DataFrame, controls: DataFrame, base: DataFrame) -> DataFrame:
-    """Every test row placed in its control, risk, theme, application and unit (left matches)."""
+    """Every test row placed in its control, risk, theme, application and unit (left matches).
+
+    The feed is the largest table and can hold one very hot control, and its
+    rows without a control id all hash to one partition; AQE's skew-join
+    handling splits such oversized partitions of the left side at run time,
+    so the feed is read once and never salted by hand.
+    """
     ctl = controls.select("control_id", "control_name", "control_status", "risk_id")
     risk = base.select("risk_id", "risk_category", "application_id", "application_name", "business_unit")
     tests = control_tests.select("test_id", "control_id", "test_result", "test_date")
@@ -151,3 +160,31 @@ def test_lineage(control_tests: DataFrame, controls: DataFrame, base: DataFrame)
             .select("test_id", "control_id", "test_result", "test_date", "control_name",
                     "control_status", "risk_id", "risk_category", "application_id",
                     "application_name", "business_unit"))
+
+
+def control_testing_currency(controls: DataFrame, summary: DataFrame, base: DataFrame,
+                             as_of: dt.date) -> DataFrame:
+    """Whether each control's latest test is recent enough for its stated frequency.
+
+    One row per control row and matching risk row (as in control
+    effectiveness).  ``allowed_days`` is the longest gap its frequency
+    allows; ``testing_status`` is 'Never tested', 'Late' (more days since
+    the latest test than allowed), 'Current', or 'No interval' for
+    continuous or unknown frequencies that have been tested.
+    """
+    freq = F.col("frequency")
+    allowed = first_match([(freq == f, F.lit(d).cast("long")) for f, d in P.TEST_INTERVAL_DAYS], None)
+    latest = summary.select("control_id", "latest_test_date")
+    risk_fields = base.select("risk_id", "risk_category", "business_unit")
+    rows = (controls.select("control_id", "risk_id", "control_name", "frequency", "key_control", "control_owner")
+            .join(latest, "control_id", "left").join(risk_fields, "risk_id", "left")
+            .withColumn("days_since_test", days_between("latest_test_date", date_lit(as_of)))
+            .withColumn("allowed_days", allowed))
+    status = first_match([
+        (F.col("latest_test_date").isNull(), "Never tested"),
+        (F.col("allowed_days").isNull(), "No interval"),
+        (F.col("days_since_test") > F.col("allowed_days"), "Late"),
+    ], "Current")
+    return rows.select("control_id", "risk_id", "control_name", "frequency", "key_control", "control_owner",
+                       "risk_category", "business_unit", "latest_test_date", "days_since_test", "allowed_days",
+                       status.alias("testing_status"))

@@ -63,6 +63,10 @@ SOURCE_INCIDENT = "Incident PIR"
 THEME_TIER_LABELS = ("Priority 1", "Priority 2", "Monitor")
 UNIT_TIER_LABELS = ("Red", "Amber", "Green")
 
+# Longest gap, in days, between tests that each control frequency allows.  Other
+# frequencies (such as continuous monitoring) have no interval.
+TEST_INTERVAL_DAYS = (("Daily", 1), ("Weekly", 7), ("Monthly", 31), ("Quarterly", 92), ("Annually", 366))
+
 # Attention item types and the recommended action per weak-control verdict.
 ITEM_RISK = "High Residual Risk"
 ITEM_CONTROL = "Weak / Ineffective Control"

@@ -221,6 +221,11 @@ def monthly_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.monthly_test_results(_regs(spark, data_dir).control_tests)
 
 
+def control_testing_currency(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    r, base = _base(spark, data_dir, as_of)
+    return C.control_testing_currency(r.controls, C.test_summary(r.control_tests), base, as_of)
+
+
 def control_effectiveness_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.control_effectiveness_by_quarter(_regs(spark, data_dir).control_tests)
 
