@@ -110,11 +110,16 @@ def zero_if_null(c: str | Column) -> Column:
 
 
 def row_fingerprint(columns: list[str]) -> Column:
-    """SHA-256 of the whole row, NULLs included, as a stand-in for the row in shuffles.
+    """A 96-bit fingerprint of the whole row, used in place of the row in shuffles.
 
-    Equal rows get equal fingerprints and different rows, for all practical
-    purposes, different ones; comparing 64 hex characters instead of whole
-    rows keeps long text columns out of the shuffle.
+    Two independent hashes (xxHash64 and Murmur3) cover the values, and a
+    mask of which columns are NULL is hashed with them, because both hashes
+    skip NULLs.  Equal rows always agree; rows that differ collide with
+    negligible probability, and the fingerprint is only ever compared among
+    rows that already share a key.  Long text columns stay out of the shuffle.
     """
-    row = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-    return F.sha2(row, 256)
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << (i % 63))).otherwise(F.lit(0)).cast("long")
+    values = [F.col(c) for c in columns] + [mask, F.lit(len(columns))]
+    return F.struct(F.xxhash64(*values).alias("h64"), F.hash(*values).alias("h32"))

@@ -75,8 +75,17 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
 
 
 def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one register from ``folder`` with its declared column names and types."""
-    return conform(read_raw(spark, register_path(folder, table, fmt), fmt), table)
+    """Read one register from ``folder`` with its declared column names and types.
+
+    Parquet is read with the declared schema, so no job is spent inferring
+    it and only the declared columns are ever looked up.  The intake job
+    (``riskloom.sources.intake``) is where registers are validated: it reads
+    the files' own schemas and fails on missing columns.
+    """
+    path = register_path(folder, table, fmt)
+    if fmt == "csv":
+        return conform(read_raw(spark, path, fmt), table)
+    return spark.read.schema(REGISTER_SCHEMAS[table]).parquet(path)
 
 
 def load_registers(spark: SparkSession, folder: str, fmt: str = "parquet") -> Registers:
