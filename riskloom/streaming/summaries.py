@@ -31,11 +31,15 @@ def _source(spark: SparkSession, landing: str, schema, max_files: int | None) ->
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, checkpoint: str, sink: str, mode: str = "update") -> StreamingQuery:
+def _run(df: DataFrame, checkpoint: str, sink: str, mode: str = "update", after_batch=None) -> StreamingQuery:
     """Run until every file that has landed is processed, then stop."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_changelog(batch, batch_id, sink)
+        if after_batch is not None:
+            after_batch(batch.sparkSession, batch_id)
+
     query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: write_changelog(batch, batch_id, sink))
-             .trigger(availableNow=True).start())
+             .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
@@ -107,7 +111,9 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
     A row is on time when it lands within the allowance after its test date;
     only on-time rows feed a week's figures, so late rows are recorded apart
     and never reopen the week.  The newest arrival time per week is kept
-    too, which ``closed_weeks`` uses to tell which weeks are final.
+    too: after each micro-batch, weeks whose allowance has passed by the
+    newest arrival are emitted once to ``<sink>_closed`` with their final
+    on-time figures (see ``emit_closed_weeks``).
     """
     tests = with_week_and_lateness(_source(spark, landing, CONTROL_TESTS, max_files))
     on_time = ~F.col("late")
@@ -119,7 +125,8 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
         count_where(on_time & (r == P.RESULT_PARTIAL)).alias("partial"),
         count_where(F.col("late")).alias("late_rows"),
         F.max("loaded_at").alias("last_loaded_at"))
-    return _run(weekly, checkpoint, sink)
+    return _run(weekly, checkpoint, sink,
+                after_batch=lambda session, batch_id: emit_closed_weeks(session, sink, batch_id))
 
 
 WEEKLY_COLUMNS = ["tests", "passed", "failed", "partial", "late_rows", "last_loaded_at"]
@@ -130,6 +137,30 @@ def current_weekly_results(spark: SparkSession, sink: str) -> DataFrame:
     return weeks.select("week_start", "tests", "passed", "failed", "partial", "late_rows")
 
 
+def emit_closed_weeks(spark: SparkSession, sink: str, batch_id: int) -> None:
+    """Append the weeks that became final with this batch to ``<sink>_closed``.
+
+    Weeks emitted by earlier batches are skipped, so each week is emitted
+    once; the output is stored under this batch id with dynamic overwrite,
+    so replaying the batch after a restart rewrites the same rows.
+    """
+    closed_path = f"{sink}_closed"
+    final = closed_weeks(spark, sink).withColumn("emitted_batch", F.lit(batch_id).cast("long"))
+    try:
+        earlier = (spark.read.parquet(closed_path).filter(F.col("emitted_batch") < batch_id)
+                   .select("week_start"))
+        final = final.join(earlier, "week_start", "left_anti")
+    except Exception:  # nothing emitted yet
+        pass
+    (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("emitted_batch").parquet(closed_path))
+
+
+def emitted_weeks(spark: SparkSession, sink: str) -> DataFrame:
+    """Weeks emitted as final, with the on-time figures they were closed with."""
+    return spark.read.parquet(f"{sink}_closed")
+
+
 def closed_weeks(spark: SparkSession, sink: str) -> DataFrame:
     """Weeks whose lateness allowance has passed by the newest arrival seen so far.
 

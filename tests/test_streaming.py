@@ -68,6 +68,10 @@ def test_weekly_stream_keeps_late_rows_apart(spark, scratch):
     newest = max(r.loaded_at for r in tests.collect())
     assert closed == {w for w in (r.week_start for r in expected.collect())
                       if dt.datetime.combine(w, dt.time()) + dt.timedelta(days=37) <= newest}
+    emitted = S.emitted_weeks(spark, sink).collect()
+    assert sorted(r.week_start for r in emitted) == sorted(closed)  # each final week emitted once
+    on_time = {r.week_start: (r.tests, r.passed, r.failed, r.partial) for r in expected.collect()}
+    assert all((r.tests, r.passed, r.failed, r.partial) == on_time[r.week_start] for r in emitted)
 
 
 def test_incident_stream_counts_repeats_once(spark, scratch):
