@@ -4,9 +4,10 @@ Each report is its own table under ``store/<report>``, partitioned by
 ``as_of``.  Writes use Spark's dynamic partition overwrite: files are staged
 and the date's partition is swapped in when the job commits, so a stopped
 run leaves the previous copy of that date in place, and other dates are
-never touched.  A run manifest (``store/_runs``), written last and also
-partitioned by date, records the nine row counts, so even a report with no
-rows has a row for its date.
+never touched.  A report with no rows for the date gets an empty partition.
+A run manifest (``store/_runs``), written last and also partitioned by date,
+records the nine row counts, so even a report with no rows has a row for
+its date.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,20 +54,29 @@ REPORTS: dict[str, tuple[str, ReportFn]] = {
 }
 
 MANIFEST = "_runs"
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("report_name", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("as_of", T.DateType()),
-])
 
 
 def report_path(store: str, report: str) -> str:
     return f"{store.rstrip('/')}/{report}"
 
 
-def _write_partition(df: DataFrame, path: str, as_of: dt.date) -> None:
-    (df.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
+def _write_partition(df: DataFrame, path: str, as_of: dt.date) -> int:
+    """Replace the ``as_of`` partition of the table at ``path``; returns the rows written.
+
+    The rows are counted while they are written (an observed metric, no
+    second job).  Dynamic overwrite only replaces partitions that receive
+    rows, so when the report is empty the date's partition is replaced by
+    an empty one explicitly; otherwise rows of an earlier run would remain.
+    """
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    (observed.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
+    rows = int(observation.get["rows"])
+    if rows == 0:
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        empty.write.mode("overwrite").parquet(f"{path}/as_of={as_of.isoformat()}")
+    return rows
 
 
 def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, store: str,
@@ -74,29 +84,22 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
     """Compute and store the named reports (all nine by default) for ``as_of``.
 
     Only the ``as_of`` partition of each report table is replaced.  The row
-    counts are read back from the written partitions and recorded in the
-    run manifest once every report has been written.
+    counts, observed while writing, are recorded in the run manifest once
+    every report has been written.
     """
     names = list(reports or REPORTS)
     # The test feed is the largest register and five reports need its per-control summary:
     # aggregate it once for the run and release it afterwards.
     summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
     shared = dataclasses.replace(registers, control_summary=summary)
-    schemas = {}
+    counts = []
     try:
         for name in names:
-            report = REPORTS[name][1](shared, as_of)
-            schemas[name] = T.StructType([*report.schema.fields, T.StructField("as_of", T.DateType())])
-            _write_partition(report, report_path(store, name), as_of)
+            counts.append((name, _write_partition(REPORTS[name][1](shared, as_of), report_path(store, name), as_of)))
     finally:
         summary.unpersist()
-    counts = None
-    for name in names:
-        written = (read_report(spark, store, name, as_of, schemas[name])
-                   .agg(F.count(F.lit(1)).alias("row_count")))
-        part = written.select(F.lit(name).alias("report_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    _write_partition(counts.coalesce(1), report_path(store, MANIFEST), as_of)
+    manifest = spark.createDataFrame(counts, "report_name string, row_count long")
+    _write_partition(manifest.coalesce(1), report_path(store, MANIFEST), as_of)
 
 
 def read_report(spark: SparkSession, store: str, report: str, as_of: dt.date | None = None,

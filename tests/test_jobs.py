@@ -40,6 +40,12 @@ def test_refresh_replaces_only_its_date(spark, scratch):
     counts = {(r.report_name, r.as_of): r.row_count for r in store_counts(spark, scratch).collect()}
     assert len(counts) == 18 and counts[("overdue_actions", AS_OF)] == 1
     assert counts[("data_quality_checks", may)] == 5
+    # A rerun whose report comes out empty leaves no rows of the earlier run behind.
+    refresh_reports(spark, _sample(spark, overdue_days=-5), AS_OF, scratch)
+    assert read_report(spark, scratch, "overdue_actions", AS_OF).count() == 0
+    assert read_report(spark, scratch, "overdue_actions", may).count() == len(before_may)
+    counts = {(r.report_name, r.as_of): r.row_count for r in store_counts(spark, scratch).collect()}
+    assert counts[("overdue_actions", AS_OF)] == 0 and counts[("risk_base", AS_OF)] == 1
 
 
 def test_views_are_queryable_and_replaced(spark):
