@@ -4,7 +4,8 @@ Each report is its own table under ``store/<report>``, partitioned by
 ``as_of``.  Writes use Spark's dynamic partition overwrite: files are staged
 and the date's partition is swapped in when the job commits, so a stopped
 run leaves the previous copy of that date in place, and other dates are
-never touched.  A report with no rows for the date gets an empty partition.
+never touched.  Stored rows carry the ``run_id`` of the run that wrote them,
+and a report with no rows for the date gets an empty partition.
 A run manifest (``store/_runs``), written last and also partitioned by date,
 records the nine row counts, so even a report with no rows has a row for
 its date.
@@ -14,16 +15,17 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom import policy as P
-from riskloom.functions.columns import date_lit
+from riskloom.functions.columns import count_where, date_lit
 from riskloom.plans import actions as A
 from riskloom.plans import controls as C
 from riskloom.plans import quality as Q
@@ -60,46 +62,52 @@ def report_path(store: str, report: str) -> str:
     return f"{store.rstrip('/')}/{report}"
 
 
-def _write_partition(df: DataFrame, path: str, as_of: dt.date) -> int:
-    """Replace the ``as_of`` partition of the table at ``path``; returns the rows written.
+def _write_partition(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> int:
+    """Replace the ``as_of`` partition of the table at ``path``; returns the rows this run wrote.
 
-    The rows are counted while they are written (an observed metric, no
-    second job).  Dynamic overwrite only replaces partitions that receive
-    rows, so when the report is empty the date's partition is replaced by
-    an empty one explicitly; otherwise rows of an earlier run would remain.
+    Rows carry the ``run_id`` of the run that wrote them.  Dynamic overwrite
+    only replaces partitions that receive rows, so after the write one small
+    read of the date's ``run_id`` column tells whether this run wrote any; if
+    it wrote none (an empty report) while rows of an earlier run remain, the
+    date's partition is replaced by an empty one.
     """
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    (observed.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
+    stamped = df.withColumn("run_id", F.lit(run_id))
+    (stamped.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-    rows = int(observation.get["rows"])
-    if rows == 0:
-        empty = df.sparkSession.createDataFrame([], df.schema)
+    schema = T.StructType([*stamped.schema.fields, T.StructField("as_of", T.DateType())])
+    stored = (df.sparkSession.read.schema(schema).parquet(path)
+              .filter(F.col("as_of") == date_lit(as_of))
+              .agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("run_id") == run_id).alias("ours"))
+              .first())
+    if stored["ours"] == 0 and stored["rows"] > 0:
+        empty = df.sparkSession.createDataFrame([], stamped.schema)
         empty.write.mode("overwrite").parquet(f"{path}/as_of={as_of.isoformat()}")
-    return rows
+    return int(stored["ours"])
 
 
 def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, store: str,
                     reports: Sequence[str] | None = None) -> None:
     """Compute and store the named reports (all nine by default) for ``as_of``.
 
-    Only the ``as_of`` partition of each report table is replaced.  The row
-    counts, observed while writing, are recorded in the run manifest once
-    every report has been written.
+    Only the ``as_of`` partition of each report table is replaced, and every
+    stored row carries the run's ``run_id``.  The row counts are recorded in
+    the run manifest once every report has been written.
     """
     names = list(reports or REPORTS)
     # The test feed is the largest register and five reports need its per-control summary:
     # aggregate it once for the run and release it afterwards.
     summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
     shared = dataclasses.replace(registers, control_summary=summary)
+    run_id = uuid.uuid4().hex
     counts = []
     try:
         for name in names:
-            counts.append((name, _write_partition(REPORTS[name][1](shared, as_of), report_path(store, name), as_of)))
+            rows = _write_partition(REPORTS[name][1](shared, as_of), report_path(store, name), as_of, run_id)
+            counts.append((name, rows))
     finally:
         summary.unpersist()
     manifest = spark.createDataFrame(counts, "report_name string, row_count long")
-    _write_partition(manifest.coalesce(1), report_path(store, MANIFEST), as_of)
+    _write_partition(manifest.coalesce(1), report_path(store, MANIFEST), as_of, run_id)
 
 
 def read_report(spark: SparkSession, store: str, report: str, as_of: dt.date | None = None,
