@@ -97,3 +97,21 @@ def test_incremental_intake_is_idempotent(spark, scratch):
     I.load_increment(spark, tests, target, cutoffs[2])  # an old cutoff loads nothing
     loaded = I.read_loaded(spark, target, tests.schema)
     assert _sorted(loaded) == _sorted(tests)
+
+
+def test_summary_stream_replays_an_uncommitted_batch_once(spark, scratch):
+    tests = _tests(spark)
+    landing, ck, sink = (os.path.join(scratch, p) for p in ("landing", "ck", "sink"))
+    _land(tests, landing, 4)
+    S.test_summary_stream(spark, landing, ck, sink, max_files=2)
+    # Stand-in for a crash after the last batch reached the sink but before Spark recorded it
+    # as done: drop that batch's commit marker from this test's own checkpoint folder.
+    commits = os.path.join(ck, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    S.test_summary_stream(spark, landing, ck, sink, max_files=2)
+    assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
+    batches = {r.batch_id for r in spark.read.parquet(sink).select("batch_id").distinct().collect()}
+    assert max(batches) == last  # the batch was redone under its own id, not appended as a new one
