@@ -27,28 +27,32 @@ def rule_counts(df: DataFrame, rules: Sequence[tuple[str, Column]], name_col: st
     return agg.select(F.inline(pairs))
 
 
+def _quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def value_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """NULL, empty and all-space counts for each text column of one table.
 
-    One aggregate over the table computes every column's counts, then the
-    single result row is unfolded to one row per column.
+    One global aggregate over the table computes every column's counts, then
+    the single result row is unfolded to one row per column with ``stack``.
+    The expressions are passed as SQL text in one call each, since building
+    over a hundred aggregates column object by column object costs thousands
+    of round trips to the JVM.
     """
-    aggs = [F.count(F.lit(1)).alias("_total")]
+    aggs = ["count(1) AS _total"]
     for i, c in enumerate(columns):
-        v = F.col(c)
-        aggs += [
-            count_where(v.isNull()).alias(f"_n{i}"),
-            count_where(v == "").alias(f"_e{i}"),
-            count_where(v.rlike("^ +$")).alias(f"_s{i}"),
-        ]
-    agg = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-            F.col("_total").alias("total_rows"), F.col(f"_n{i}").alias("null_count"),
-            F.col(f"_e{i}").alias("empty_count"), F.col(f"_s{i}").alias("space_count"),
-        )
-        for i, c in enumerate(columns)
-    ])
-    out = agg.select(F.inline(rows))
+        q = _quote(c)
+        aggs += [f"count_if({q} IS NULL) AS _n{i}", f"count_if({q} = '') AS _e{i}",
+                 f"count_if({q} <> '' AND trim({q}) = '') AS _s{i}"]
+    agg = df.selectExpr(*aggs)
+    rows = ", ".join(f"{_text(table)}, {_text(c)}, _total, _n{i}, _e{i}, _s{i}" for i, c in enumerate(columns))
+    out = agg.selectExpr(f"stack({len(columns)}, {rows}) AS "
+                         "(table_name, column_name, total_rows, null_count, empty_count, space_count)")
     return out.withColumn("blank_count", F.col("null_count") + F.col("empty_count") + F.col("space_count"))
