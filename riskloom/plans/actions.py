@@ -145,3 +145,21 @@ def ageing_band_summary(overdue: DataFrame) -> DataFrame:
         F.count_if(F.col("action_priority") == P.ESCALATE).cast("long").alias("escalations"),
         F.max("days_overdue").alias("oldest_days"),
     ).select("ageing_band", "ageing_band_sort", "severity", "actions", "escalations", "oldest_days")
+
+
+def remediation_by_due_month(actions: DataFrame, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+    """Per calendar month of due date: actions, closed, open, overdue at ``as_of``, share closed.
+
+    Shows whether remediation keeps pace with what falls due.  Status is
+    compared exactly, so a NULL status is neither open nor closed; actions
+    without a due date form their own (NULL) month.
+    """
+    from riskloom.functions.columns import count_where, rounded_ratio_2dp
+
+    status = F.col("status")
+    monthly = actions.groupBy(F.trunc("due_date", "month").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("actions"),
+        count_where(status == P.CLOSED).alias("closed"),
+        count_where(is_open("status", P.CLOSED)).alias("open"),
+        count_where(is_overdue(as_of)).alias("overdue"))
+    return monthly.withColumn("closed_pct", rounded_ratio_2dp(F.col("closed"), F.col("actions"), scale=100))

@@ -636,6 +636,14 @@ EXECUTIVE_SUMMARY_FOLDED_SQL = _with(
     *[c.replace("'Enterprise / Audit'", "'enterprise / audit'") for c in _SUMMARY],
 ) + "SELECT * FROM executive_summary"
 
+REMEDIATION_BY_DUE_MONTH_SQL = """
+SELECT CAST(date_trunc('month', due_date) AS DATE) AS due_month, CAST(count(*) AS BIGINT) AS actions,
+       CAST(count(*) FILTER (WHERE status = 'Closed') AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE status <> 'Closed') AS BIGINT) AS open,
+       CAST(count(*) FILTER (WHERE status <> 'Closed' AND due_date < DATE '{as_of}') AS BIGINT) AS overdue,
+       """ + _half_up_2dp("count(*) FILTER (WHERE status = 'Closed')", "count(*)", 100) + """ AS closed_pct
+FROM issues_actions GROUP BY 1"""
+
 CONTROL_TESTING_CURRENCY_SQL = _with(*_CE) + """
 SELECT c.control_id, c.risk_id, c.control_name, c.frequency, c.key_control, c.control_owner,
        rb.risk_category, rb.business_unit, t.latest_test_date,

@@ -209,6 +209,10 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_matrix(_regs(spark, data_dir).risks)
 
 
+def remediation_by_due_month(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return A.remediation_by_due_month(_regs(spark, data_dir).issues_actions, as_of)
+
+
 def ageing_band_summary(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
     return A.ageing_band_summary(overdue_actions(spark, data_dir, as_of))
 

@@ -45,7 +45,10 @@ def register_path(folder: str, table: str, fmt: str = "parquet") -> str:
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a register without applying its schema (CSV values stay text)."""
     if fmt == "csv":
+        # Values are kept exactly as delivered, without trimming; an empty field, quoted
+        # or not, reads as NULL (CSV cannot tell an empty string from a missing value).
         return (spark.read.option("header", True).option("inferSchema", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("mode", "PERMISSIVE").csv(path))
     return spark.read.parquet(path)
 
