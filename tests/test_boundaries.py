@@ -217,3 +217,22 @@ def test_folded_summary_ignores_case_and_spaces(spark):
     messy = summary(build(" RETAIL ", "OPEN ", "fail", " r1", "risk "))
     assert clean == messy
     assert {r[0] for r in clean} == {"retail", "enterprise / audit"}
+
+
+def test_policy_weights_and_thresholds(spark, data_root):
+    import os
+
+    from riskloom import runs
+    from riskloom.policy import Policy
+
+    folder = os.path.join(data_root, "sf0.001")
+    default = {r.business_unit: tuple(r) for r in runs.executive_summary_policy(spark, folder).collect()}
+    summary = {r.business_unit: r for r in runs.executive_summary(spark, folder).collect()}
+    assert default == {u: (u, r.high_residual_risks, r.failed_control_tests, r.overdue_actions,
+                           r.high_severity_incidents, r.risk_exposure_score, r.executive_rag)
+                       for u, r in summary.items()}
+    other = Policy(w_high_risk=1, w_failed_test=0, w_overdue_action=1, w_high_incident=2, red=2000, amber=500)
+    for r in runs.executive_summary_policy(spark, folder, policy=other).collect():
+        score = r.high_residual_risks + r.overdue_actions + 2 * r.high_severity_incidents
+        assert r.risk_exposure_score == score
+        assert r.executive_rag == ("Red" if score >= 2000 else "Amber" if score >= 500 else "Green")
