@@ -98,13 +98,22 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
     # aggregate it once for the run and release it afterwards.
     summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
     shared = dataclasses.replace(registers, control_summary=summary)
+    # The ranked summary only re-tiers the executive summary: compute the figures once
+    # (one row per unit) and derive both reports from them.
+    unit_summary = S.executive_summary(shared, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    prebuilt = {
+        "executive_summary": unit_summary,
+        "executive_summary_ranked": S.rank_units(unit_summary).select(*S.SUMMARY_COLUMNS),
+    }
     run_id = uuid.uuid4().hex
     counts = []
     try:
         for name in names:
-            rows = _write_partition(REPORTS[name][1](shared, as_of), report_path(store, name), as_of, run_id)
-            counts.append((name, rows))
+            report = prebuilt.get(name)
+            report = REPORTS[name][1](shared, as_of) if report is None else report
+            counts.append((name, _write_partition(report, report_path(store, name), as_of, run_id)))
     finally:
+        unit_summary.unpersist()
         summary.unpersist()
     manifest = spark.createDataFrame(counts, "report_name string, row_count long")
     _write_partition(manifest.coalesce(1), report_path(store, MANIFEST), as_of, run_id)
