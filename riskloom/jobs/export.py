@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom import policy as P
 from riskloom.functions.columns import count_where, date_lit
 from riskloom.plans import actions as A
 from riskloom.plans import controls as C

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy as P
-from riskloom.functions.columns import (count_where, date_lit, first_match, is_open, rounded_ratio_2dp,
-                                        weighted_sum)
+from riskloom.functions.columns import (count_where, date_lit, first_match, fold_text, is_open,
+                                        rounded_ratio_2dp, weighted_sum)
 from riskloom.operators.figures import attach_figures
 from riskloom.operators.ranking import tiers
 from riskloom.plans.actions import trace_actions
@@ -281,7 +281,7 @@ def rag_change_report(r: Registers, prev_as_of: dt.date, as_of: dt.date,
 
 def _canonical(c: str, vocabulary: Sequence[str]) -> Column:
     """Folded value, spelled as the vocabulary spells it when it folds to a known term."""
-    folded = F.lower(F.trim(F.col(c)))
+    folded = fold_text(c)
     return first_match([(folded == term.lower(), term) for term in vocabulary], folded) \
         if vocabulary else folded
 

@@ -1,7 +1,5 @@
 """Rule boundaries on rows built here: cut-offs, verdicts, ageing, lineage and empty input."""
 
-import datetime as dt
-
 from builders import AS_OF, day, frame, registers
 from pyspark.sql import functions as F
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import norm_rows
-from riskloom import runs
 from riskloom.plans import scorecards as S
 from riskloom.plans import worklist as W
 from riskloom.plans.actions import action_lineage, overdue_actions

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import AS_OF, day, registers
 from riskloom.jobs.backfill import backfill_summary, month_ends

@@ -5,7 +5,6 @@ import os
 import random
 
 from builders import AS_OF, registers
-from pyspark.sql import functions as F
 
 from riskloom import runs
 from riskloom.plans.models import WEIGHT_GRID, control_failure_model
