@@ -33,7 +33,8 @@ def _reports() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__.splitlines()[0])
     parser.add_argument("--local", action="store_true", help="run on local[*] instead of the submitted master")
-    parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="spark.sql.shuffle.partitions (default: the cluster's setting)")
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("report", help="compute one report and write it")

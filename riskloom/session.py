@@ -18,18 +18,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "riskloom",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "riskloom",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for the reports: AQE on, UI off, UTC clock.
 
-    Pass ``master=None`` under ``spark-submit`` so the cluster's master is used.
+    Pass ``master=None`` under ``spark-submit`` so the cluster's master is used,
+    and ``shuffle_partitions=None`` to keep the cluster's own setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
