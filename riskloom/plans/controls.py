@@ -188,3 +188,34 @@ def control_testing_currency(controls: DataFrame, summary: DataFrame, base: Data
     return rows.select("control_id", "risk_id", "control_name", "frequency", "key_control", "control_owner",
                        "risk_category", "business_unit", "latest_test_date", "days_since_test", "allowed_days",
                        status.alias("testing_status"))
+
+
+def key_control_coverage(base: DataFrame, effectiveness: DataFrame, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
+    """For each open high residual risk, whether an effective key control mitigates it.
+
+    One row per open risk-base row with residual score at or above the high
+    cut-off.  Controls are counted once per control id among the control
+    rows linked to the risk.  ``coverage_status`` is 'No controls', 'No key
+    control' (key_control exactly 'Y'), 'No effective key control' or
+    'Covered'.
+    """
+    ctl = effectiveness.select("control_id", "risk_id", "key_control", "control_effectiveness")
+    key = F.col("key_control") == "Y"
+    per_risk = ctl.groupBy("risk_id").agg(
+        F.countDistinct("control_id").alias("controls"),
+        F.countDistinct(F.when(key, F.col("control_id"))).alias("key_controls"),
+        F.countDistinct(F.when(key & (F.col("control_effectiveness") == P.EFFECTIVE), F.col("control_id")))
+        .alias("effective_key_controls"))
+    high = base.filter((F.col("residual_score") >= policy.high_residual) & (F.col("risk_status") != P.CLOSED))
+    rows = high.select("risk_id", "business_unit", "risk_category", "risk_owner", "residual_score",
+                       "residual_rating").join(per_risk, "risk_id", "left")
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("controls", "key_controls",
+                                                                        "effective_key_controls")}
+    status = first_match([
+        (counts["controls"] == 0, "No controls"),
+        (counts["key_controls"] == 0, "No key control"),
+        (counts["effective_key_controls"] == 0, "No effective key control"),
+    ], "Covered")
+    return rows.select("risk_id", "business_unit", "risk_category", "risk_owner", "residual_score",
+                       "residual_rating", *[v.alias(k) for k, v in counts.items()],
+                       status.alias("coverage_status"))

@@ -636,6 +636,24 @@ EXECUTIVE_SUMMARY_FOLDED_SQL = _with(
     *[c.replace("'Enterprise / Audit'", "'enterprise / audit'") for c in _SUMMARY],
 ) + "SELECT * FROM executive_summary"
 
+KEY_CONTROL_COVERAGE_SQL = _with(*_CE) + """,
+per_risk AS (
+  SELECT risk_id, count(DISTINCT control_id) AS controls,
+         count(DISTINCT control_id) FILTER (WHERE key_control = 'Y') AS key_controls,
+         count(DISTINCT control_id) FILTER (WHERE key_control = 'Y' AND control_effectiveness = 'Effective')
+           AS effective_key_controls
+  FROM control_effectiveness GROUP BY risk_id)
+SELECT rb.risk_id, rb.business_unit, rb.risk_category, rb.risk_owner, rb.residual_score, rb.residual_rating,
+       CAST(coalesce(p.controls, 0) AS BIGINT) AS controls,
+       CAST(coalesce(p.key_controls, 0) AS BIGINT) AS key_controls,
+       CAST(coalesce(p.effective_key_controls, 0) AS BIGINT) AS effective_key_controls,
+       CASE WHEN coalesce(p.controls, 0) = 0 THEN 'No controls'
+            WHEN coalesce(p.key_controls, 0) = 0 THEN 'No key control'
+            WHEN coalesce(p.effective_key_controls, 0) = 0 THEN 'No effective key control'
+            ELSE 'Covered' END AS coverage_status
+FROM risk_base rb LEFT JOIN per_risk p ON rb.risk_id = p.risk_id
+WHERE rb.residual_score >= 15 AND rb.risk_status <> 'Closed'"""
+
 REMEDIATION_BY_DUE_MONTH_SQL = """
 SELECT CAST(date_trunc('month', due_date) AS DATE) AS due_month, CAST(count(*) AS BIGINT) AS actions,
        CAST(count(*) FILTER (WHERE status = 'Closed') AS BIGINT) AS closed,

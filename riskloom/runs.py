@@ -230,6 +230,11 @@ def control_testing_currency(spark: SparkSession, data_dir: str, as_of: AsOf = P
     return C.control_testing_currency(r.controls, C.test_summary(r.control_tests), base, as_of)
 
 
+def key_control_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, base = _base(spark, data_dir)
+    return C.key_control_coverage(base, C.control_effectiveness(r.controls, r.control_tests, base))
+
+
 def control_effectiveness_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.control_effectiveness_by_quarter(_regs(spark, data_dir).control_tests)
 
