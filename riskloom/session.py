@@ -68,8 +68,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
+    """A fresh folder name for one run of ``job`` under the shared folder.
+
+    The folder itself is created by the first write into it; plain local
+    paths are also created here so that local tools can list them.
+    """
     path = f"{shared_dir(spark)}/riskloom/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
+    if ":" not in path.split("/", 1)[0]:
         os.makedirs(path, exist_ok=True)
     return path
