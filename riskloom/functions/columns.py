@@ -17,6 +17,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_name(name: str) -> str:
+    """A column name as a SQL identifier, for expressions given as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def date_lit(value: dt.date | str) -> Column:
     """A DATE literal, so Catalyst folds comparisons against it."""
     if isinstance(value, str):
@@ -89,10 +94,9 @@ def rounded_ratio_2dp(numerator: Column, denominator: Column, scale: int = 1) ->
 
 def weighted_sum(weights: Mapping[str, int]) -> Column:
     """Sum of ``coalesce(column, 0) * weight`` over the mapping, as BIGINT."""
-    total = F.lit(0).cast("long")
-    for name, weight in weights.items():
-        total = total + F.coalesce(F.col(name), F.lit(0)).cast("long") * F.lit(weight).cast("long")
-    return total
+    terms = [f"CAST(coalesce({sql_name(name)}, 0) AS BIGINT) * CAST({int(weight)} AS BIGINT)"
+             for name, weight in weights.items()]
+    return F.expr("CAST(" + (" + ".join(terms) or "0") + " AS BIGINT)")
 
 
 def fold_text(c: str | Column) -> Column:
@@ -105,10 +109,6 @@ def count_where(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(col(c), F.lit(0)).cast("long")
-
-
 def row_fingerprint(columns: list[str]) -> Column:
     """A 96-bit fingerprint of the whole row, used in place of the row in shuffles.
 

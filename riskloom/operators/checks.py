@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import count_where
+from riskloom.functions.columns import count_where, sql_name
 
 
 def rule_counts(df: DataFrame, rules: Sequence[tuple[str, Column]], name_col: str = "rule",
@@ -27,11 +27,6 @@ def rule_counts(df: DataFrame, rules: Sequence[tuple[str, Column]], name_col: st
     return agg.select(F.inline(pairs))
 
 
-def _quote(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _text(value: str) -> str:
     """A Python string as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -48,7 +43,7 @@ def value_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFram
     """
     aggs = ["count(1) AS _total"]
     for i, c in enumerate(columns):
-        q = _quote(c)
+        q = sql_name(c)
         aggs += [f"count_if({q} IS NULL) AS _n{i}", f"count_if({q} = '') AS _e{i}",
                  f"count_if({q} <> '' AND trim({q}) = '') AS _s{i}"]
     agg = df.selectExpr(*aggs)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from riskloom.functions.columns import sql_name
 
 
 def attach_figures(spine: DataFrame, key: str, figures: Sequence[DataFrame],
@@ -20,9 +21,8 @@ def attach_figures(spine: DataFrame, key: str, figures: Sequence[DataFrame],
     out = spine
     for fig in figures:
         out = out.join(fig, on=key, how="left")
-    fill = [c for fig in figures for c in fig.columns if c != key and c not in keep_null]
-    return out.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in fill else F.col(c)
-          for c in out.columns]
-    )
+    fill = {c for fig in figures for c in fig.columns if c != key and c not in keep_null}
+    # One projection given as SQL text: a single call however many figures there are.
+    return out.selectExpr(*[f"CAST(coalesce({sql_name(c)}, 0) AS BIGINT) AS {sql_name(c)}" if c in fill
+                            else sql_name(c) for c in out.columns])
 

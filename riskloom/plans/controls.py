@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy as P
 from riskloom.functions.columns import (count_where, date_lit, days_between, first_match, rounded_ratio_2dp,
-                                        row_fingerprint, zero_if_null)
+                                        row_fingerprint, sql_name)
 
 TEST_COUNT_COLUMNS = ["total_tests", "passed_tests", "failed_tests", "partial_tests", "failed_samples"]
 
@@ -70,9 +70,9 @@ def verdict(policy: P.Policy = P.DEFAULT_POLICY) -> Column:
 def score_controls(controls: DataFrame, summary: DataFrame, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
     """Attach a test summary to control rows; untested controls get zero counts."""
     joined = controls.join(summary, on="control_id", how="left")
-    filled = joined.select(
-        *[c for c in controls.columns],
-        *[zero_if_null(c).alias(c) for c in TEST_COUNT_COLUMNS],
+    filled = joined.selectExpr(
+        *[sql_name(c) for c in controls.columns],
+        *[f"CAST(coalesce({sql_name(c)}, 0) AS BIGINT) AS {sql_name(c)}" for c in TEST_COUNT_COLUMNS],
         "latest_test_date",
     )
     rated = filled.withColumn("pass_rate_pct", pass_rate())
