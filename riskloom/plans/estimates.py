@@ -1,6 +1,6 @@
 """Fast approximate figures for very large registers.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
+Distinct counts use DataSketches HLL sketches and quantiles use Spark's
 Greenwald-Khanna summaries; both merge partial sketches from every task, so
 the cost is one pass and a small, fixed-size state per group.
 """
@@ -19,9 +19,11 @@ from riskloom.plans.scorecards import controls_in_risks, open_traced_actions, un
 from riskloom.plans.risks import risk_base
 from riskloom.sources.registers import Registers
 
-# Relative standard deviation of the distinct-count sketches; 1% keeps every
-# estimate within a few percent of the exact count.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches (log2 of the register count).  Small
+# groups are counted from the stored hash coupons, practically exactly; large
+# ones have a relative standard error of about 1.04 / sqrt(2**16) = 0.4%, with
+# at most 32 KB of state per group and task.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile summaries: ranks are off by at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -33,7 +35,7 @@ def approx_unit_distinct_counts(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF,
     base = risk_base(r.risks, r.applications)
 
     def approx(c: str):
-        return F.approx_count_distinct(c, DISTINCT_RSD).cast("double").alias(c)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).cast("double").alias(c)
 
     risks = (base.filter(is_open("risk_status", P.CLOSED)).groupBy("business_unit")
              .agg(approx("application_id").alias("applications_with_risks"),
