@@ -75,8 +75,12 @@ def floor_div(a: Column, b: Column) -> Column:
 
 
 def hundredths_to_decimal(hundredths: Column) -> Column:
-    """Turn an integer count of hundredths into DECIMAL(5,2)."""
-    return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")
+    """Turn an integer count of hundredths into DECIMAL(5,2); NULL when it does not fit.
+
+    Averages of corrupt out-of-range scores can exceed 999.99; such a figure
+    becomes NULL instead of failing the whole report.
+    """
+    return (hundredths.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(5,2)")
 
 
 def rounded_ratio_2dp(numerator: Column, denominator: Column, scale: int = 1) -> Column:

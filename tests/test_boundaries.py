@@ -234,3 +234,14 @@ def test_policy_weights_and_thresholds(spark, data_root):
         score = r.high_residual_risks + r.overdue_actions + 2 * r.high_severity_incidents
         assert r.risk_exposure_score == score
         assert r.executive_rag == ("Red" if score >= 2000 else "Amber" if score >= 500 else "Green")
+
+
+def test_corrupt_scores_do_not_fail_the_scorecards(spark):
+    # Made-up corrupt register rows: residual scores far outside 1 to 25.
+    regs = registers(spark, risks=[
+        {"risk_id": "R1", "risk_category": "Access", "risk_status": "Open", "residual_score": 250000},
+        {"risk_id": "R2", "risk_category": "Access", "risk_status": "Open", "residual_score": 150000},
+        {"risk_id": "R3", "risk_category": "Backup", "risk_status": "Open", "residual_score": 12}])
+    themes = {r.risk_category: r for r in S.risk_themes(regs, AS_OF).collect()}
+    assert themes["Access"].avg_residual_score is None and themes["Access"].high_residual_risks == 2
+    assert float(themes["Backup"].avg_residual_score) == 12.0
