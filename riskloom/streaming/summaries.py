@@ -18,7 +18,7 @@ from riskloom import policy as P
 from riskloom.functions.columns import count_where
 from riskloom.plans.controls import TEST_COUNT_COLUMNS, result_counts
 from riskloom.sources.schemas import CONTROL_TESTS, INCIDENTS
-from riskloom.streaming.changelog import latest_rows, write_changelog
+from riskloom.streaming.changelog import compact_changelog, latest_rows, write_changelog
 
 # Rows arriving this long after midnight of their test date are late.
 LATENESS_DAYS = 30
@@ -61,8 +61,16 @@ def test_summary_stream(spark: SparkSession, landing: str, checkpoint: str, sink
     return _run(summary, checkpoint, sink)
 
 
+TEST_SUMMARY_KEYS, TEST_SUMMARY_VALUES = ["control_id"], [*TEST_COUNT_COLUMNS, "latest_test_date"]
+
+
 def current_test_summary(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["control_id"], [*TEST_COUNT_COLUMNS, "latest_test_date"])
+    return latest_rows(spark, sink, TEST_SUMMARY_KEYS, TEST_SUMMARY_VALUES)
+
+
+def compact_test_summary(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current per-control summary so later reads skip older batches."""
+    return compact_changelog(spark, sink, TEST_SUMMARY_KEYS, TEST_SUMMARY_VALUES)
 
 
 # ---------------------------------------------------------------- incidents per unit
@@ -168,7 +176,9 @@ def closed_weeks(spark: SparkSession, sink: str) -> DataFrame:
     last day plus the allowance; its on-time figures are then final.
     """
     weeks = latest_rows(spark, sink, ["week_start"], WEEKLY_COLUMNS)
-    newest = spark.read.parquet(sink).agg(F.max("last_loaded_at").alias("_hwm"))
+    # Each week's newest row carries the latest arrival seen for it, so their maximum is the
+    # newest arrival in the whole feed.
+    newest = weeks.agg(F.max("last_loaded_at").alias("_hwm"))
     closes = (F.col("week_start") + F.lit(7 + LATENESS_DAYS)).cast("timestamp_ntz")
     return (weeks.filter(closes <= newest.scalar())
             .select("week_start", "tests", "passed", "failed", "partial", "late_rows"))

@@ -115,3 +115,17 @@ def test_summary_stream_replays_an_uncommitted_batch_once(spark, scratch):
     assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
     batches = {r.batch_id for r in spark.read.parquet(sink).select("batch_id").distinct().collect()}
     assert max(batches) == last  # the batch was redone under its own id, not appended as a new one
+
+
+def test_compacted_summary_reads_the_same(spark, scratch):
+    tests = _tests(spark)
+    landing, ck, sink = (os.path.join(scratch, p) for p in ("landing", "ck", "sink"))
+    _land(tests.filter(F.col("test_id") < 25), landing, 3)
+    S.test_summary_stream(spark, landing, ck, sink, max_files=1)
+    first = S.compact_test_summary(spark, sink)
+    assert first is not None and S.compact_test_summary(spark, sink) is None  # nothing new to fold in
+    _land(tests.filter(F.col("test_id") >= 25), landing, 4)
+    S.test_summary_stream(spark, landing, ck, sink, max_files=1)
+    assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
+    assert S.compact_test_summary(spark, sink) > first
+    assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
