@@ -94,8 +94,16 @@ def unit_incident_stream(spark: SparkSession, landing: str, applications: DataFr
     return _run(per_incident, checkpoint, sink)
 
 
+INCIDENT_KEYS, INCIDENT_VALUES = ["business_unit", "incident_id"], ["rows", "high_rows", "sla_rows"]
+
+
+def compact_unit_incidents(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current per-incident entries so later reads skip older batches."""
+    return compact_changelog(spark, sink, INCIDENT_KEYS, INCIDENT_VALUES)
+
+
 def current_unit_incidents(spark: SparkSession, sink: str) -> DataFrame:
-    entries = latest_rows(spark, sink, ["business_unit", "incident_id"], ["rows", "high_rows", "sla_rows"])
+    entries = latest_rows(spark, sink, INCIDENT_KEYS, INCIDENT_VALUES)
     return entries.groupBy("business_unit").agg(
         F.countDistinct("incident_id").alias("total_incidents"),
         F.sum("high_rows").cast("long").alias("high_severity_incidents"),
@@ -140,6 +148,11 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
 WEEKLY_COLUMNS = ["tests", "passed", "failed", "partial", "late_rows", "last_loaded_at"]
 
 
+def compact_weekly_results(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current weekly figures so later reads skip older batches."""
+    return compact_changelog(spark, sink, ["week_start"], WEEKLY_COLUMNS)
+
+
 def current_weekly_results(spark: SparkSession, sink: str) -> DataFrame:
     weeks = latest_rows(spark, sink, ["week_start"], WEEKLY_COLUMNS)
     return weeks.select("week_start", "tests", "passed", "failed", "partial", "late_rows")

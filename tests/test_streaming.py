@@ -64,6 +64,8 @@ def test_weekly_stream_keeps_late_rows_apart(spark, scratch):
         F.count_if(on_time & (F.col("test_result") == "Partial")).cast("long").alias("partial"),
         F.count_if(F.col("late")).cast("long").alias("late_rows"))
     assert _sorted(S.current_weekly_results(spark, sink)) == _sorted(expected)
+    S.compact_weekly_results(spark, sink)
+    assert _sorted(S.current_weekly_results(spark, sink)) == _sorted(expected)
     closed = {r.week_start for r in S.closed_weeks(spark, sink).collect()}
     newest = max(r.loaded_at for r in tests.collect())
     assert closed == {w for w in (r.week_start for r in expected.collect())
@@ -86,6 +88,8 @@ def test_incident_stream_counts_repeats_once(spark, scratch):
     _land(incidents.withColumn("loaded_at", F.col("opened_at")).drop("loaded_at"), landing, 4)
     S.unit_incident_stream(spark, landing, apps, ck, sink, max_files=1)
     assert _sorted(S.current_unit_incidents(spark, sink)) == _sorted(incident_rollup(incidents, apps))
+    S.compact_unit_incidents(spark, sink)
+    assert _sorted(S.current_unit_incidents(spark, sink)) == _sorted(incident_rollup(incidents, apps))
 
 
 def test_incremental_intake_is_idempotent(spark, scratch):
