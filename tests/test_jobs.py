@@ -8,7 +8,7 @@ import pytest
 from builders import AS_OF, day, registers
 from riskloom.jobs.backfill import backfill_summary, month_ends
 from riskloom.jobs.export import REPORTS, read_report, refresh_reports, store_counts
-from riskloom.jobs.views import publish_report_views, view_row_counts
+from riskloom.jobs.views import publish_report_views, publish_store_views, view_row_counts
 from riskloom.plans.scorecards import executive_summary_ranked
 from riskloom.sources.intake import register_intake
 from riskloom.sources.registers import MissingColumnError, read_register
@@ -115,3 +115,14 @@ def test_intake_fails_when_a_column_is_missing(spark, scratch):
         os.path.join(folder, "applications.parquet"))
     with pytest.raises(MissingColumnError):
         register_intake(spark, folder, os.path.join(scratch, "out"))
+
+
+def test_views_over_the_stored_reports(spark, scratch):
+    regs = _sample(spark)
+    refresh_reports(spark, regs, AS_OF, scratch)
+    names = publish_store_views(spark, scratch, AS_OF, shared=True)
+    assert names[0] == "global_temp.vw_RiskBase"
+    stored = spark.sql("SELECT * FROM global_temp.vw_OverdueRemediationActions")
+    assert stored.columns == REPORTS["overdue_actions"][1](regs, AS_OF).columns
+    counts = {r.view_name: r.row_count for r in view_row_counts(spark, names).collect()}
+    assert counts["global_temp.vw_DataQualityChecks"] == 5 and counts["global_temp.vw_RiskBase"] == 1
