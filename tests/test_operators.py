@@ -2,11 +2,13 @@
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators.checks import rule_counts
 from riskloom.operators.figures import attach_figures
-from riskloom.operators.ranking import global_row_number, top_k
+from riskloom.operators.ranking import global_row_number, tiers, top_k
 
 
 def _rows(n, seed=7):
@@ -56,3 +58,26 @@ def test_attach_figures_zero_fills_and_null_key_gets_zero(spark):
     figs = spark.createDataFrame([("a", 3), (None, 9)], "g string, n long")
     got = {r.g: r.n for r in attach_figures(spine, "g", [figs]).collect()}
     assert got == {"a": 3, "b": 0, None: 0}
+
+
+ROWS = st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.text("ab", max_size=2)), max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, parts=st.integers(1, 9))
+def test_row_numbers_follow_the_order_for_any_partitioning(spark, rows, parts):
+    df = spark.createDataFrame(rows, "a int, k string")
+    got = global_row_number(df, [F.col("a").desc_nulls_last(), F.col("k").asc()], "n", num_partitions=parts)
+    ordered = [(r.a, r.k) for r in sorted(got.collect(), key=lambda r: r.n)]
+    assert sorted(r.n for r in got.collect()) == list(range(1, len(rows) + 1))
+    assert ordered == sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(n=st.integers(1, 40))
+def test_tiers_sizes_for_any_count(spark, n):
+    df = spark.range(n).select(F.col("id").cast("int").alias("s"))
+    sizes = {r.t: r["count"] for r in tiers(df, [F.col("s")], ["a", "b", "c"], "t").groupBy("t").count().collect()}
+    base, extra = divmod(n, 3)
+    expected = {lab: base + (1 if i < extra else 0) for i, lab in enumerate("abc")}
+    assert sizes == {k: v for k, v in expected.items() if v}
