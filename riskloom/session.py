@@ -1,15 +1,13 @@
 """Spark session settings and the shared work folder.
 
 Jobs that write tables (exports, intake, streams) put them under a folder
-that every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; the library reads it from the session and only
-falls back to a fresh local folder when the setting is absent, which is the
-case in single-machine runs such as tests.
+that every executor can reach: the one named by ``spark.checkpoint.dir``.
+Only a single-machine session without that setting gets a fresh local folder.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -49,8 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, a new local folder is made and registered; that is only
-    suitable for single-machine runs.
+    neither is set and Spark runs on this machine alone, a new local folder is
+    made and registered.  On a cluster a missing setting is an error: other
+    machines could not read what is written to a local folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -61,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="riskloom-")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)
@@ -68,12 +69,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder name for one run of ``job`` under the shared folder.
-
-    The folder itself is created by the first write into it; plain local
-    paths are also created here so that local tools can list them.
-    """
-    path = f"{shared_dir(spark)}/riskloom/{job}/{uuid.uuid4().hex}"
-    if ":" not in path.split("/", 1)[0]:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name for one run of ``job`` under the shared folder; the first write creates it."""
+    return f"{shared_dir(spark)}/riskloom/{job}/{uuid.uuid4().hex}"
