@@ -62,15 +62,24 @@ def small_set_boundary(most: int = MAX_SUBSETS) -> int:
     return size
 
 
-def keys_of(ranked: np.ndarray, boundary: int) -> np.ndarray:
-    """Keys by which a set, rarest shingle first, meets every set that is similar to it."""
+def keys_of(ranked: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys by which a set, rarest shingle first, meets every set that is similar to it.
+
+    Returns the keys and, for each, the largest partner it can lead to.  Where two similar sets share
+    their first shingle, all that they share lies at or behind it, so a late position leaves room for
+    small partners only.
+    """
     n = len(ranked)
-    keys = [ranked[:n - -(-3 * n // 4) + 1]] if n > boundary else []
+    keys, reach = [np.zeros(0, _U64)], [np.zeros(0, np.int64)]
+    if n > boundary:
+        keys.append(ranked[:n - -(-3 * n // 4) + 1])
+        reach.append(7 * (n - np.arange(len(keys[-1]))) // 3 - n)
     if 3 * n <= 4 * boundary:
         ordered = np.sort(ranked)
         for k in subset_sizes(n, boundary):
             keys.append(mix(np.array([np.sum(mix(np.array(s))) for s in combinations(ordered, k)], _U64) + _U64(k)))
-    return np.concatenate(keys) if keys else ranked
+            reach.append(np.full(len(keys[-1]), 4 * n // 3))
+    return np.concatenate(keys), np.concatenate(reach)
 
 
 def _set_id(shingle_set: np.ndarray) -> int:
@@ -171,7 +180,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     boundary = small_set_boundary()
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keys of each distinct set of a batch, packed by bucket: one row for each bucket."""
+        """Keys of each distinct set of a batch, packed by bucket: one row for each bucket.
+
+        ``sizes`` holds the set's size in the upper half and the key's reach in the lower.
+        """
         for batch in batches:
             packed, seen = [], set()
             for _, data, offsets in text_blocks(batch.column(0)):
@@ -179,8 +191,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     if len(s) and (name := _set_id(s)) not in seen:
                         seen.add(name)
                         rank = counts.value[(s % _U64(COUNTERS)).astype(np.int64)].astype(_U64)
-                        keys = keys_of(s[np.argsort((np.minimum(rank, _U64(2**32 - 1)) << _U64(32)) | (s >> _U64(32)))], boundary)
-                        packed.append(np.stack([keys, np.full(len(keys), name, np.int64).view(_U64), np.full(len(keys), len(s), _U64)]))
+                        order = np.argsort((np.minimum(rank, _U64(2**32 - 1)) << _U64(32)) | (s >> _U64(32)), kind="stable")
+                        keys, reach = keys_of(s[order], boundary)
+                        sizes = (_U64(len(s)) << _U64(32)) | reach.astype(_U64)
+                        packed.append(np.stack([keys, np.full(len(keys), name, np.int64).view(_U64), sizes]))
             if packed:
                 rows = np.concatenate(packed, axis=1)
                 bucket = (mix(rows[0]) % _U64(buckets)).astype(np.int64)
@@ -189,27 +203,34 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 parts = [np.ascontiguousarray(p) for p in np.split(rows[:, order], starts[1:], axis=1)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(names), pa.array([p[0].tobytes() for p in parts]), pa.array([p[1].tobytes() for p in parts]),
-                    pa.array([p[2].astype(np.uint32).tobytes() for p in parts])], ["bucket", "keys", "sets", "sizes"])
+                    pa.array([p[2].tobytes() for p in parts])], ["bucket", "keys", "sets", "sizes"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sets that share a key with one of a fitting size, with the first set of that key's list."""
         columns: list[list[np.ndarray]] = [[], [], []]
         for batch in batches:
-            for column, kind, into in zip(batch.columns[1:], (_U64, np.int64, np.uint32), columns):
+            for column, kind, into in zip(batch.columns[1:], (_U64, np.int64, np.int64), columns):
                 into += [np.frombuffer(value.as_buffer(), kind) for value in column]
         if not columns[0]:
             return
         keys, names, sizes = (np.concatenate(c) for c in columns)
         order = np.lexsort((names, sizes, keys))
-        keys, names, sizes = keys[order], names[order], sizes[order].astype(np.int64)
+        keys, names, sizes = keys[order], names[order], sizes[order]
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])
-        keys, names, sizes = keys[fresh], names[fresh], sizes[fresh]
-        # Lists are in order of size; a gap too wide for any link starts a new list.
-        follows = np.zeros(len(keys), bool)
-        follows[1:] = (keys[1:] == keys[:-1]) & (3 * sizes[1:] <= 4 * sizes[:-1])
+        keys, names, sizes, reach = keys[fresh], names[fresh], sizes[fresh] >> 32, sizes[fresh] & (2**32 - 1)
+        heads = np.append(True, keys[1:] != keys[:-1])
+        lists = np.cumsum(heads) - 1
+        possible = reach >= sizes[heads][lists]
+        lists, names, sizes, reach = lists[possible], names[possible], sizes[possible], reach[possible]
+        if not len(lists):
+            return
+        # Lists are in order of size; where no smaller set reaches the next one, a new list starts.
+        furthest = np.maximum.accumulate((lists << 32) | reach)
+        follows = np.zeros(len(lists), bool)
+        follows[1:] = furthest[:-1] >= ((lists[1:] << 32) | sizes[1:])
         starts = np.flatnonzero(~follows)
-        first = np.repeat(np.minimum.reduceat(names, starts), np.diff(np.append(starts, len(keys))))
+        first = np.repeat(np.minimum.reduceat(names, starts), np.diff(np.append(starts, len(lists))))
         shares = follows | np.append(follows[1:], False)
         pairs = np.unique(np.stack([first[shares], names[shares]]), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["around", "set_id"])
