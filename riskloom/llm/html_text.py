@@ -191,12 +191,11 @@ def main_text(page: str, wrapper: str | None = None) -> str:
             return [node]
         return [found for kid in node.kids for found in articles(kid)]
 
-    blocks: list[list[str]] = [[]]
+    blocks: list[list[Node]] = [[]]
 
     def walk(node: Node, inside: bool) -> None:
         if node.tag == "#":
-            if id(node) not in template:
-                blocks[-1].append(node.text)
+            blocks[-1].append(node)
             return
         if node.tag in ASIDE or node.marks & MARKS or "hidden" in node.marks or not inside and (node.tag in OUTSIDE or "header" in node.marks):
             return
@@ -212,7 +211,9 @@ def main_text(page: str, wrapper: str | None = None) -> str:
         for kid in region.kids:
             walk(kid, bool(found))
         blocks.append([])
-    return " ".join(text for text in (" ".join("".join(block).split()) for block in blocks) if text)
+    # A block goes if all of its text is the template's; fixed words around a varying one stay.
+    kept = [block for block in blocks if any(node.text.strip() and id(node) not in template for node in block)]
+    return " ".join(" ".join("".join(node.text for node in block).split()) for block in kept)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -78,12 +78,13 @@ def candidate_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return docs.sparkSession.read.parquet(f"{folder}/spans")
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Learn both models from (token, secret) rows of printable ASCII tokens.
 
     Returns log P(next | character, random) - log P(next | character, ordinary) at 128 * character +
     next.  Each distinct token counts once, so copies of a document don't weigh more.  A side without
-    samples is taken to be uniform.
+    samples is taken to be uniform.  Rare transitions lean on how common the next character is by itself,
+    with the weight of ``smoothing`` observations.
     """
     pairs = F.zip_with(F.split("token", ""), F.split(F.substr("token", F.lit(2)), ""), lambda a, b: F.ascii(a) * ASCII + F.ascii(b))
     counts = (
@@ -94,16 +95,13 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     seen = [[0.0] * (ASCII * ASCII), [0.0] * (ASCII * ASCII)]
     for row in counts.collect():  # at most 128 * 128 pairs a side
         seen[row["secret"]][row["pair"]] = row["count"]
-    symbols = 65
-
-    def log_p(side: list[float], a: int, b: int, total: float) -> float:
-        return math.log((side[a * ASCII + b] + smoothing) / (total + smoothing * symbols))
-
-    ratios = []
-    for a in range(ASCII):
-        totals = [sum(side[a * ASCII:(a + 1) * ASCII]) for side in seen]
-        ratios += [log_p(seen[1], a, b, totals[1]) - log_p(seen[0], a, b, totals[0]) for b in range(ASCII)]
-    return ratios
+    logs = []
+    for side in seen:
+        common = [sum(side[b::ASCII]) + 0.5 for b in range(ASCII)]
+        share = [n / sum(common) for n in common]
+        after = [sum(side[a * ASCII:(a + 1) * ASCII]) for a in range(ASCII)]
+        logs.append([math.log((side[a * ASCII + b] + smoothing * share[b]) / (after[a] + smoothing)) for a in range(ASCII) for b in range(ASCII)])
+    return [random - ordinary for ordinary, random in zip(*logs)]
 
 
 def mean_log_ratio(token: Column, ratios: list[float]) -> Column:
