@@ -74,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
         runs.risk_reporting_refresh(spark, args.data, args.as_of, store=args.store).show(truncate=False)
     elif args.command == "backfill":
         rows = runs.as_of_backfill(spark, args.data, args.start, args.end, store=args.store)
-        rows.groupBy("as_of").count().orderBy("as_of").show(100, truncate=False)
+        by_date = rows.groupBy("as_of").count().orderBy("as_of")
+        by_date.show(max(1, by_date.count()), truncate=False)
     elif args.command == "intake":
         runs.register_intake(spark, args.data, args.out, args.format).show(truncate=False)
     return 0

@@ -117,13 +117,10 @@ def row_fingerprint(columns: list[str]) -> Column:
     """A 96-bit fingerprint of the whole row, used in place of the row in shuffles.
 
     Two independent hashes (xxHash64 and Murmur3) cover the values, and a
-    mask of which columns are NULL is hashed with them, because both hashes
-    skip NULLs.  Equal rows always agree; rows that differ collide with
+    flag for each column tells whether it is NULL, because both hashes skip
+    NULLs.  Equal rows always agree; rows that differ collide with
     negligible probability, and the fingerprint is only ever compared among
     rows that already share a key.  Long text columns stay out of the shuffle.
     """
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << (i % 63))).otherwise(F.lit(0)).cast("long")
-    values = [F.col(c) for c in columns] + [mask, F.lit(len(columns))]
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
     return F.struct(F.xxhash64(*values).alias("h64"), F.hash(*values).alias("h32"))

@@ -35,9 +35,11 @@ def backfill_summary(spark: SparkSession, registers: Registers, start: dt.date,
     All dates are computed in one pass over the registers.  The table is
     partitioned by ``as_of`` and written with dynamic partition overwrite,
     so re-running one month replaces only that month.  Returns the stored
-    rows of the requested range.
+    rows of the requested range, none if it has no month end.
     """
     dates = month_ends(start, end)
+    if not dates:
+        return executive_summary_over_dates(registers, [end], policy).select(*BACKFILL_COLUMNS).filter(F.lit(False))
     rows = executive_summary_over_dates(registers, dates, policy).select(*BACKFILL_COLUMNS)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(store))

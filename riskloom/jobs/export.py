@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from riskloom.plans import quality as Q
 from riskloom.plans import risks as R
 from riskloom.plans import scorecards as S
 from riskloom.plans import worklist as W
-from riskloom.sources.registers import Registers
+from riskloom.sources.registers import is_missing, Registers
 
 ReportFn = Callable[[Registers, dt.date], DataFrame]
 
@@ -142,7 +143,9 @@ def store_counts(spark: SparkSession, store: str, as_of: dt.date | None = None)
     for name in REPORTS:
         try:
             table = read_report(spark, store, name, as_of)
-        except Exception:  # a report that has never had rows has no files yet
+        except AnalysisException as error:  # a report that has never had rows has no files yet
+            if not is_missing(error):
+                raise
             continue
         part = table.groupBy("as_of").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "as_of", "row_count")

@@ -81,14 +81,15 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
                .join(risk_fields, "risk_id", "left")
                .select(*keep, "business_unit", "application_name"))
 
-    ct_actions = actions.filter(st == P.SOURCE_CONTROL_TEST).withColumn("_test_key", test_key(link))
-    wanted = ct_actions.select("_test_key").filter(F.col("_test_key").isNotNull()).distinct()
+    # Links that are no test number can't match and stay out of the joins.
+    test_actions = actions.filter(st == P.SOURCE_CONTROL_TEST).withColumn("_test_key", test_key(link))
+    ct_actions = test_actions.filter(F.col("_test_key").isNotNull())
+    wanted = ct_actions.select("_test_key").distinct()
     tests = (control_tests.select(F.col("test_id").alias("_test_key"), "control_id")
              .join(wanted, "_test_key", "left_semi"))
     ctl = controls.select("control_id", "risk_id")
-    by_test = (ct_actions.join(tests, "_test_key", "left")
-               .join(ctl, "control_id", "left")
-               .join(risk_fields, "risk_id", "left")
+    placed = tests.join(ctl, "control_id", "left").join(risk_fields, "risk_id", "left")
+    by_test = (ct_actions.join(placed, "_test_key", "left")
                .select(*keep, "business_unit", "application_name"))
 
     inc = incidents.select(F.col("incident_id").alias("_inc_key"), "application_id")
@@ -98,7 +99,8 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
                    .select(*keep, "business_unit", "application_name"))
 
     routed = (P.SOURCE_RISK, P.SOURCE_CONTROL_TEST, P.SOURCE_INCIDENT)
-    other = actions.filter(~st.isin(*routed) | st.isNull()).select(
+    unrouted = actions.filter(~st.isin(*routed) | st.isNull())
+    other = unrouted.unionByName(test_actions.filter(F.col("_test_key").isNull()).drop("_test_key")).select(
         *keep, F.lit(None).cast("string").alias("business_unit"),
         F.lit(None).cast("string").alias("application_name"))
 

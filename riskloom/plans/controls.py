@@ -100,9 +100,9 @@ def control_effectiveness_distinct_tests(controls: DataFrame, control_tests: Dat
     Copies are found by a fingerprint of the whole row, and only the columns
     the summary needs travel with it, so long notes are never shuffled.
     """
-    needed = ["control_id", "test_result", "failed_samples", "test_date"]
+    needed = ["test_id", "control_id", "test_result", "failed_samples", "test_date"]
     distinct = (control_tests.select(*needed, row_fingerprint(control_tests.columns).alias("_fp"))
-                .dropDuplicates(["_fp"]).drop("_fp"))
+                .dropDuplicates(["test_id", "_fp"]).drop("_fp"))
     return control_effectiveness(controls, distinct, base, policy)
 
 

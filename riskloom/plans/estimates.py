@@ -81,6 +81,6 @@ def overdue_owner_heavy_hitters(actions: DataFrame, as_of: dt.date = P.DEFAULT_A
     total is a scalar subquery evaluated by Spark, not on the driver.
     """
     overdue = overdue_actions(actions, as_of).select("action_owner")
-    total = overdue.select(F.count(F.lit(1))).scalar()
     counts = overdue.groupBy("action_owner").agg(F.count(F.lit(1)).alias("estimated_actions"))
+    total = counts.select(F.sum("estimated_actions")).scalar()
     return counts.filter(F.col("estimated_actions") * 100 >= total * min_share_pct)

@@ -118,18 +118,19 @@ WEIGHT_GRID = {
 
 
 def exposure_threshold_calibration(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF,
-                                   prev_as_of: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+                                   prev_as_of: dt.date | None = None) -> DataFrame:
     """Search weights and thresholds whose fixed ratings stay meaningful as units grow.
 
     Scores are taken per 100 open risks of the unit, so a unit does not turn
     red only by being large.  For each candidate weighting, the red and amber
     thresholds are the upper and lower thirds of the units' scores at
-    ``prev_as_of``; the same thresholds then rate the units at ``as_of``.
+    ``prev_as_of`` (by default 92 days before ``as_of``); the same thresholds then rate the units at ``as_of``.
     Candidates are ranked by how many units keep their rating (stable
     thresholds stay meaningful over time), then by how evenly the ratings
     spread.  The candidate grid is fixed and small, so it travels with each
     unit row as an array rather than through a join.
     """
+    prev_as_of = prev_as_of or as_of - dt.timedelta(days=92)
     figures = executive_summary_over_dates(r, [prev_as_of, as_of])
     names = list(WEIGHT_GRID)
     combos = list(itertools.product(*WEIGHT_GRID.values()))

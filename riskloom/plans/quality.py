@@ -70,21 +70,19 @@ def blank_value_profile(r: Registers) -> DataFrame:
 def duplicate_key_report(r: Registers) -> DataFrame:
     """Repeated keys per register, telling exact re-deliveries from conflicting records.
 
-    Rows are first collapsed to distinct records, identified by key and row
-    fingerprint, with their copy counts; only those two columns are shuffled.
+    Records under one key conflict when their smallest and largest row
+    fingerprints differ, so one aggregation per register is enough.
     """
     out = None
     for name, df in r.items():
         key = key_column(name)
-        records = (df.select(key, row_fingerprint(df.columns).alias("_fp")).groupBy(key, "_fp")
-                   .agg(F.count(F.lit(1)).alias("_copies")))
-        per_key = records.groupBy(key).agg(
-            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
+        per_key = df.select(key, row_fingerprint(df.columns).alias("_fp")).groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"), F.min("_fp").alias("_least"), F.max("_fp").alias("_most"))
         summary = per_key.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
             count_where(F.col("_rows") > 1).alias("repeated_keys"),
-            count_where(F.col("_variants") > 1).alias("conflicting_keys"),
+            count_where(F.col("_least") != F.col("_most")).alias("conflicting_keys"),
         ).select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "total_rows",
                  "distinct_keys", "repeated_keys",
                  (F.col("total_rows") - F.col("distinct_keys")).alias("surplus_rows"), "conflicting_keys")
@@ -92,15 +90,21 @@ def duplicate_key_report(r: Registers) -> DataFrame:
     return out
 
 
+def _total(cond: Column) -> Column:
+    """Rows behind the counted references where ``cond`` holds."""
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
+
 def _link_counts(child: DataFrame, name: str, ref: Column, target: DataFrame) -> DataFrame:
     """child_rows, NULL references and references matching no target key, for one link."""
-    keyed = child.select(ref.alias("_ref"))
+    # Counting each reference first leaves one row of a common one, or of NULL, to join.
+    keyed = child.groupBy(ref.alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
     targets = target.filter(F.col("_ref").isNotNull()).distinct()
     flagged = keyed.join(targets.withColumn("_hit", F.lit(True)), "_ref", "left")
     return flagged.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        count_where(F.col("_ref").isNull()).alias("null_refs"),
-        count_where(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("dangling_refs"),
+        _total(F.lit(True)).alias("child_rows"),
+        _total(F.col("_ref").isNull()).alias("null_refs"),
+        _total(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("dangling_refs"),
     ).select(F.lit(name).alias("link_name"), "child_rows", "null_refs", "dangling_refs")
 
 
@@ -148,8 +152,9 @@ def orphan_link_report(r: Registers) -> DataFrame:
     risk_hit = r.risks.select(F.col("risk_id").alias("_rk")).distinct().withColumn("_r", F.lit(True))
     test_hit = r.control_tests.select(F.col("test_id").alias("_tk")).distinct().withColumn("_t", F.lit(True))
     inc_hit = r.incidents.select(F.col("incident_id").alias("_ik")).distinct().withColumn("_i", F.lit(True))
-    keyed = acts.select(
-        "source_type", "linked_record_id",
+    # One row for each distinct link, so that common and NULL links don't pile up in the joins.
+    keyed = acts.groupBy("source_type", "linked_record_id").agg(F.count(F.lit(1)).alias("_n")).select(
+        "source_type", "linked_record_id", "_n",
         F.when(st == P.SOURCE_RISK, link).alias("_rk"),
         F.when(st == P.SOURCE_CONTROL_TEST, test_key(link)).alias("_tk"),
         F.when(st == P.SOURCE_INCIDENT, link).alias("_ik"))
@@ -157,8 +162,8 @@ def orphan_link_report(r: Registers) -> DataFrame:
                .join(inc_hit, "_ik", "left"))
     linked = F.coalesce(F.col("_r"), F.col("_t"), F.col("_i"), F.lit(False))
     out = flagged.groupBy("source_type").agg(
-        F.count(F.lit(1)).alias("actions"),
-        count_where(link.isNull()).alias("null_links"),
-        count_where(linked).alias("linked"))
+        _total(F.lit(True)).alias("actions"),
+        _total(link.isNull()).alias("null_links"),
+        _total(linked).alias("linked"))
     return out.select("source_type", "actions", "null_links", "linked",
                       (F.col("actions") - F.col("null_links") - F.col("linked")).alias("unlinked"))

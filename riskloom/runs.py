@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom import policy as P
+from riskloom.functions.columns import date_lit
 from riskloom.plans import actions as A
 from riskloom.plans import controls as C
 from riskloom.plans import dashboard as D
@@ -227,7 +229,8 @@ def monthly_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_testing_currency(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
     r, base = _base(spark, data_dir, as_of)
-    return C.control_testing_currency(r.controls, C.test_summary(r.control_tests), base, as_of)
+    tests = r.control_tests.filter(F.col("test_date") <= date_lit(as_of))
+    return C.control_testing_currency(r.controls, C.test_summary(tests), base, as_of)
 
 
 def key_control_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import count_where, first_match, is_blank, row_fingerprint
-from riskloom.sources.registers import conform, read_raw, register_path, require_columns
+from riskloom.sources.registers import MALFORMED, conform, exact_cast, read_raw, register_path, require_columns
 from riskloom.sources.schemas import REGISTER_NAMES, REGISTER_SCHEMAS, key_column
 
 
@@ -21,10 +21,12 @@ def quarantine_reason(raw: DataFrame, table: str) -> Column:
     key = key_column(table)
     rules = [(is_blank(F.col(key).cast("string")), F.lit(f"blank {key}"))]
     types = dict(raw.dtypes)
+    if MALFORMED in types:
+        rules.insert(0, (F.col(MALFORMED).isNotNull(), F.lit("wrong number of fields")))
     for field in REGISTER_SCHEMAS[table].fields:
         if types[field.name] != field.dataType.simpleString():
             raw_value = F.col(field.name)
-            unreadable = raw_value.isNotNull() & raw_value.try_cast(field.dataType).isNull()
+            unreadable = raw_value.isNotNull() & exact_cast(raw_value, types[field.name], field.dataType, False).isNull()
             rules.append((unreadable, F.lit(f"unreadable {field.name} as {field.dataType.simpleString()}")))
     return first_match(rules, None)
 
@@ -34,14 +36,14 @@ def intake_register(spark: SparkSession, in_dir: str, table: str, out_dir: str,
     raw = read_raw(spark, register_path(in_dir, table, fmt), fmt)
     require_columns(raw, table)
     declared = [f.name for f in REGISTER_SCHEMAS[table].fields]
-    raw = raw.select(*declared)
+    raw = raw.select(*declared, *[c for c in raw.columns if c == MALFORMED])
     flagged = raw.withColumn("_reason", quarantine_reason(raw, table))
 
     good = conform(flagged.filter(F.col("_reason").isNull()).drop("_reason"), table, strict=False)
     good.write.mode("overwrite").parquet(f"{out_dir}/registers/{table}")
     bad = flagged.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("register"), F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in declared])).alias("raw_row"))
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("raw_row"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
 
     written = spark.read.parquet(f"{out_dir}/registers/{table}").agg(F.count(F.lit(1)).alias("rows_written"))
@@ -50,7 +52,7 @@ def intake_register(spark: SparkSession, in_dir: str, table: str, out_dir: str,
     key = key_column(table)
     # Collapse to distinct whole rows (key and row fingerprint) with their copy counts;
     # both repeat figures follow from that, and only two columns are shuffled.
-    records = (raw.select(key, row_fingerprint(declared).alias("_fp")).groupBy(key, "_fp")
+    records = (raw.select(key, row_fingerprint(raw.columns).alias("_fp")).groupBy(key, "_fp")
                .agg(F.count(F.lit(1)).alias("_copies")))
     per_key = records.groupBy(key).agg(F.sum("_copies").alias("_rows"))
     repeats = records.agg(
@@ -73,6 +75,8 @@ def intake_register(spark: SparkSession, in_dir: str, table: str, out_dir: str,
 
 def register_intake(spark: SparkSession, in_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Intake all six registers; one counts row per register, in register order."""
+    for table in REGISTER_NAMES:  # before anything is written
+        require_columns(read_raw(spark, register_path(in_dir, table, fmt), fmt), table)
     out = None
     for table in REGISTER_NAMES:
         row = intake_register(spark, in_dir, table, out_dir, fmt)

@@ -9,12 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.sources.schemas import REGISTER_NAMES, REGISTER_SCHEMAS
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet, not because it is damaged."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class MissingColumnError(ValueError):
     """A register lacks a column of its declared schema."""
 
@@ -42,14 +49,26 @@ def register_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}.{suffix}"
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a register without applying its schema (CSV values stay text)."""
+#: Where a CSV read keeps a line that doesn't have the header's number of fields.
+MALFORMED = "_malformed"
+
+
+def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Read a register without applying its schema (CSV values stay text).
+
+    CSV fields may be quoted, with quotes inside doubled.  A line with too many or too few fields is
+    kept whole in the column ``_malformed``.  Set ``multi_line`` if fields hold line breaks; Spark then
+    can't split files.
+    """
     if fmt == "csv":
         # Values are kept exactly as delivered, without trimming; an empty field, quoted
         # or not, reads as NULL (CSV cannot tell an empty string from a missing value).
-        return (spark.read.option("header", True).option("inferSchema", False)
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("mode", "PERMISSIVE").csv(path))
+        reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                  .option("columnPruning", False).option("columnNameOfCorruptRecord", MALFORMED))
+        header = reader.option("inferSchema", False).csv(path).columns
+        fields = ", ".join(f"`{name}` STRING" for name in [*header, MALFORMED])
+        return reader.option("mode", "PERMISSIVE").schema(fields).csv(path)
     return spark.read.parquet(path)
 
 
@@ -59,6 +78,15 @@ def require_columns(df: DataFrame, table: str) -> None:
         raise MissingColumnError(f"register {table!r} lacks required columns {missing}")
 
 
+def exact_cast(value: Column, source: str, target: T.DataType, strict: bool) -> Column:
+    """Cast without changing the value: a fraction doesn't fit a whole-number type."""
+    cast = value.cast(target) if strict else value.try_cast(target)
+    if isinstance(target, T.IntegralType) and source.startswith(("double", "float", "decimal")):
+        refused = F.raise_error(F.concat(F.lit("not a whole number: "), value.cast("string"))) if strict else F.lit(None)
+        return F.when(value.isNull() | (value == F.floor(value)), cast).otherwise(refused.cast(target))
+    return cast
+
+
 def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     """Project ``df`` onto the declared schema of ``table``.
 
@@ -72,7 +100,7 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     for field in REGISTER_SCHEMAS[table].fields:
         c = F.col(field.name)
         if types[field.name] != field.dataType.simpleString():
-            c = c.cast(field.dataType) if strict else c.try_cast(field.dataType)
+            c = exact_cast(c, types[field.name], field.dataType, strict)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
@@ -80,15 +108,15 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
 def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one register from ``folder`` with its declared column names and types.
 
-    Parquet is read with the declared schema, so no job is spent inferring
-    it and only the declared columns are ever looked up.  The intake job
-    (``riskloom.sources.intake``) is where registers are validated: it reads
-    the files' own schemas and fails on missing columns.
+    A missing column is an error in either format, as is a value that doesn't
+    fit its type or a CSV line of the wrong width; the intake job
+    (``riskloom.sources.intake``) sets such rows aside instead.
     """
-    path = register_path(folder, table, fmt)
-    if fmt == "csv":
-        return conform(read_raw(spark, path, fmt), table)
-    return spark.read.schema(REGISTER_SCHEMAS[table]).parquet(path)
+    raw = read_raw(spark, register_path(folder, table, fmt), fmt)
+    if MALFORMED in raw.columns:
+        refused = F.raise_error(F.concat(F.lit(f"malformed line in {table}: "), F.col(MALFORMED)))
+        raw = raw.where(F.when(F.col(MALFORMED).isNotNull(), refused.cast("boolean")).otherwise(True))
+    return conform(raw, table)
 
 
 def load_registers(spark: SparkSession, folder: str, fmt: str = "parquet") -> Registers:

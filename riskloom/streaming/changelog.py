@@ -16,9 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources.registers import is_missing
+
 
 def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
@@ -33,7 +36,9 @@ def newest_snapshot(spark: SparkSession, path: str) -> int | None:
     """The last batch id covered by the newest snapshot, if there is one."""
     try:
         snapshots = spark.read.parquet(_snapshot_path(path))
-    except Exception:  # no snapshot written yet
+    except AnalysisException as error:  # no snapshot written yet
+        if not is_missing(error):
+            raise
         return None
     return snapshots.agg(F.max("upto").alias("m")).first()["m"]
 

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.sources.registers import is_missing
 from riskloom.functions.columns import count_where
 
 STATE_SCHEMA = T.StructType([
@@ -26,9 +28,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("high_mark", T.TimestampNTZType()),
 ])
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
 def ntz_lit(value: dt.datetime):
     """A timestamp literal without time zone, independent of the session clock."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -43,24 +42,28 @@ def _ensure_state(spark: SparkSession, target: str) -> None:
     path = f"{target}/_state"
     try:
         spark.read.schema(STATE_SCHEMA).parquet(path).limit(1).collect()
-    except Exception:  # no state folder yet
+    except AnalysisException as error:  # no state folder yet
+        if not is_missing(error):
+            raise
         spark.createDataFrame([], STATE_SCHEMA).write.mode("append").parquet(path)
 
 
-def high_water_mark(spark: SparkSession, target: str) -> dt.datetime:
-    """The newest committed cutoff (the epoch before the first run)."""
+def high_water_mark(spark: SparkSession, target: str) -> dt.datetime | None:
+    """The newest committed cutoff (None before the first run)."""
     _ensure_state(spark, target)
     row = _state(spark, target).agg(F.max("high_mark").alias("m")).first()
-    return row["m"] or EPOCH
+    return row["m"]
 
 
 def load_increment(spark: SparkSession, source: DataFrame, target: str, cutoff: dt.datetime) -> str | None:
-    """Append rows with mark < loaded_at <= cutoff to ``target``; returns the batch name, if any."""
+    """Append rows with loaded_at after the last cutoff (any, in the first run) up to this one to ``target``; returns the batch name, if any."""
     low = high_water_mark(spark, target)
-    if cutoff <= low:
+    if low is not None and cutoff <= low:
         return None
-    batch = low.strftime("%Y%m%dT%H%M%S%f")
-    rows = source.filter((F.col("loaded_at") > ntz_lit(low)) & (F.col("loaded_at") <= ntz_lit(cutoff)))
+    batch = low.strftime("%Y%m%dT%H%M%S%f") if low else "first"
+    rows = source.filter(F.col("loaded_at") <= ntz_lit(cutoff))
+    if low is not None:
+        rows = rows.filter(F.col("loaded_at") > ntz_lit(low))
     (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{target}/data"))
     commit = spark.createDataFrame([(batch, low, cutoff)], STATE_SCHEMA)

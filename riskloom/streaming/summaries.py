@@ -10,6 +10,7 @@ overwritten, so no row is lost or counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from riskloom.functions.columns import count_where
 from riskloom.plans.controls import TEST_COUNT_COLUMNS, result_counts
 from riskloom.sources.schemas import CONTROL_TESTS, INCIDENTS
 from riskloom.streaming.changelog import compact_changelog, latest_rows, write_changelog
+from riskloom.sources.registers import is_missing
 
 # Rows arriving this long after midnight of their test date are late.
 LATENESS_DAYS = 30
@@ -171,8 +173,9 @@ def emit_closed_weeks(spark: SparkSession, sink: str, batch_id: int) -> None:
         earlier = (spark.read.parquet(closed_path).filter(F.col("emitted_batch") < batch_id)
                    .select("week_start"))
         final = final.join(earlier, "week_start", "left_anti")
-    except Exception:  # nothing emitted yet
-        pass
+    except AnalysisException as error:  # nothing emitted yet
+        if not is_missing(error):
+            raise
     (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("emitted_batch").parquet(closed_path))
 
