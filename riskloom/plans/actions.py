@@ -62,7 +62,7 @@ def test_key(linked: Column) -> Column:
 
 
 def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, control_tests: DataFrame,
-                  incidents: DataFrame, applications: DataFrame) -> DataFrame:
+                  incidents: DataFrame, applications: DataFrame, by_control: bool = False) -> DataFrame:
     """Attach the business unit and application that own each action's source record.
 
     Each source type follows its own route of left joins, and the routes are
@@ -70,6 +70,9 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
     Incident PIR -> incident -> application.  One row per action and matched
     combination along its route, at least one per action.  Each of the two
     columns falls back on its own when the route does not reach it.
+
+    Some Control Test actions name the control instead of the test.  With
+    ``by_control`` those whose link is no test id follow control -> risk.
     """
     st = F.col("source_type")
     link = F.col("linked_record_id")
@@ -84,10 +87,15 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
     # Links that are no test number can't match and stay out of the joins.
     test_actions = actions.filter(st == P.SOURCE_CONTROL_TEST).withColumn("_test_key", test_key(link))
     ct_actions = test_actions.filter(F.col("_test_key").isNotNull())
+    no_test = test_actions.filter(F.col("_test_key").isNull())
     wanted = ct_actions.select("_test_key").distinct()
     tests = (control_tests.select(F.col("test_id").alias("_test_key"), "control_id")
              .join(wanted, "_test_key", "left_semi"))
     ctl = controls.select("control_id", "risk_id")
+    if by_control:
+        known = tests.select("_test_key").distinct()
+        no_test = no_test.unionByName(ct_actions.join(known, "_test_key", "left_anti"))
+        ct_actions = ct_actions.join(known, "_test_key", "left_semi")
     placed = tests.join(ctl, "control_id", "left").join(risk_fields, "risk_id", "left")
     by_test = (ct_actions.join(placed, "_test_key", "left")
                .select(*keep, "business_unit", "application_name"))
@@ -99,12 +107,17 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
                    .select(*keep, "business_unit", "application_name"))
 
     routed = (P.SOURCE_RISK, P.SOURCE_CONTROL_TEST, P.SOURCE_INCIDENT)
-    unrouted = actions.filter(~st.isin(*routed) | st.isNull())
-    other = unrouted.unionByName(test_actions.filter(F.col("_test_key").isNull()).drop("_test_key")).select(
+    other = actions.filter(~st.isin(*routed) | st.isNull())
+    traced = by_risk.unionByName(by_test).unionByName(by_incident)
+    if by_control:
+        traced = traced.unionByName(
+            no_test.withColumn("control_id", link).join(ctl, "control_id", "left").join(risk_fields, "risk_id", "left")
+            .select(*keep, "business_unit", "application_name"))
+    else:
+        other = other.unionByName(no_test.drop("_test_key"))
+    traced = traced.unionByName(other.select(
         *keep, F.lit(None).cast("string").alias("business_unit"),
-        F.lit(None).cast("string").alias("application_name"))
-
-    traced = by_risk.unionByName(by_test).unionByName(by_incident).unionByName(other)
+        F.lit(None).cast("string").alias("application_name")))
     return traced.withColumns({
         "business_unit": F.coalesce(F.col("business_unit"), F.lit(P.FALLBACK_UNIT)),
         "application_name": F.coalesce(F.col("application_name"), F.lit(P.FALLBACK_APPLICATION)),
@@ -112,10 +125,10 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
 
 
 def action_lineage(actions: DataFrame, base: DataFrame, controls: DataFrame, control_tests: DataFrame,
-                   incidents: DataFrame, applications: DataFrame) -> DataFrame:
+                   incidents: DataFrame, applications: DataFrame, by_control: bool = False) -> DataFrame:
     """Every action with the business unit and application of its source record."""
     slim = actions.select(*LINEAGE_COLUMNS[:7])
-    return trace_actions(slim, base, controls, control_tests, incidents, applications).select(*LINEAGE_COLUMNS)
+    return trace_actions(slim, base, controls, control_tests, incidents, applications, by_control).select(*LINEAGE_COLUMNS)
 
 
 def risk_linked_actions(actions: DataFrame, base: DataFrame) -> DataFrame:

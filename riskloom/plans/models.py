@@ -82,12 +82,12 @@ def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdou
     split = date_lit(as_of - dt.timedelta(days=holdout_days))
     train, holdout = rows.filter(F.col("test_date") < split), rows.filter(F.col("test_date") >= split)
 
-    indexers = [StringIndexer(inputCol=f"{c}_t", outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"{c}_t" for c in CATEGORICAL], outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(maxIter=30, regParam=0.01, labelCol="label", featuresCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
         model.transform(holdout))
 
@@ -108,6 +108,65 @@ def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdou
         F.lit(round(float(auc), 4)).alias("holdout_auc"))
 
 
+LATE_MODEL_NUMBERS = ["days_to_due", "days_open", "days_unchanged", "changes"]
+LATE_MODEL_LABELS = ["status", "severity"]
+
+
+def actions_due(changes: DataFrame, actions: DataFrame, dates: list[dt.date], horizon_days: int) -> DataFrame:
+    """Actions open at each of ``dates`` and due within the horizon, as the log knew them on that day.
+
+    A change counts from the first of the dates on which it was known.  One row for each action and date,
+    with the features of the model and ``closed_at``, the first closure after that date, if there is one.
+    """
+    severities = actions.groupBy("action_id").agg(F.first("severity").alias("severity"))
+    log = changes.select("action_id", "change_id", "changed_at", "status", "due_date").distinct()
+    known = F.filter(F.array(*map(date_lit, dates)), lambda d: d >= F.col("changed_at").cast("date"))
+    place = F.struct("changed_at", "change_id")
+    standing = (log.select("*", F.explode(known).alias("at")).groupBy("action_id", "at").agg(
+        F.max_by(F.struct("status", "due_date"), place).alias("s"), F.min("changed_at").cast("date").alias("raised"),
+        F.max("changed_at").cast("date").alias("changed"), F.count(F.lit(1)).cast("double").alias("changes")))
+    left = F.datediff("s.due_date", "at")
+    standing = standing.filter((F.col("s.status") != P.CLOSED) & left.between(1, horizon_days))
+    closures = log.filter(F.col("status") == P.CLOSED).select("action_id", F.col("changed_at").cast("date").alias("closed"))
+    later = standing.select("action_id", "at").join(closures, "action_id").filter("closed > at").groupBy("action_id", "at").agg(
+        F.min("closed").alias("closed_at"))
+    return standing.join(later, ["action_id", "at"], "left").join(severities, "action_id", "left").select(
+        "action_id", "at", F.col("s.due_date").alias("due_date"), "closed_at", F.col("s.status").alias("status"),
+        F.coalesce("severity", F.lit("unknown")).alias("severity"), left.cast("double").alias("days_to_due"),
+        F.datediff("at", "raised").cast("double").alias("days_open"), F.datediff("at", "changed").cast("double").alias("days_unchanged"), "changes")
+
+
+def late_action_model(changes: DataFrame, actions: DataFrame, as_of: dt.date, horizon_days: int = 90, lessons: int = 6) -> DataFrame:
+    """The chance that each open action due within the horizon is not closed by its due date.
+
+    Learns from how actions stood at ``lessons`` earlier dates, 30 days apart, the last of them a horizon
+    before ``as_of``, so that it is known how each ended.  Later changes are never read.  Without earlier
+    examples of both outcomes every chance is the share that was late, or 0.5.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    known = changes.filter(F.col("changed_at") < date_lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    dates = [as_of - dt.timedelta(days=horizon_days + 30 * i) for i in range(lessons)]
+    late = F.coalesce(F.col("closed_at") > F.col("due_date"), F.lit(True)).cast("double")
+    examples = actions_due(known, actions, dates, horizon_days).withColumn("label", late)
+    examples = examples.groupBy(*LATE_MODEL_NUMBERS, *LATE_MODEL_LABELS, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    current = actions_due(known, actions, [as_of], horizon_days)
+    shares = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+    if shares in (None, 0.0, 1.0):
+        return current.select("action_id", "due_date", F.lit(0.5 if shares is None else shares).alias("late_probability"))
+    indexed, encoded = [f"{c}_i" for c in LATE_MODEL_LABELS], [f"{c}_v" for c in LATE_MODEL_LABELS]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=LATE_MODEL_LABELS, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*LATE_MODEL_NUMBERS, *encoded], outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.001, weightCol="weight"),
+    ]).fit(examples)
+    return model.transform(current).select("action_id", "due_date", vector_to_array("probability")[1].alias("late_probability"))
+
+
 # Candidate weights searched by the calibration: each combination of these values.
 WEIGHT_GRID = {
     "w_high_risk": (3, 5, 8),

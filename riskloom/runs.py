@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from riskloom import policy as P
 from riskloom.functions.columns import date_lit
 from riskloom.plans import actions as A
+from riskloom.plans import assurance as AS
 from riskloom.plans import controls as C
 from riskloom.plans import dashboard as D
 from riskloom.plans import estimates as E
+from riskloom.plans import history as H
 from riskloom.plans import profiles as PR
 from riskloom.plans import quality as Q
 from riskloom.plans import risks as R
 from riskloom.plans import scorecards as S
 from riskloom.plans import worklist as W
-from riskloom.sources.registers import load_registers
+from riskloom.sources.registers import load_registers, read_register
 
 AsOf = dt.date
 
@@ -134,6 +136,12 @@ def action_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.action_lineage(r.issues_actions, base, r.controls, r.control_tests, r.incidents, r.applications)
 
 
+def action_lineage_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action lineage that also follows links which name a control instead of one of its tests."""
+    r, base = _base(spark, data_dir)
+    return A.action_lineage(r.issues_actions, base, r.controls, r.control_tests, r.incidents, r.applications, by_control=True)
+
+
 def test_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     r, base = _base(spark, data_dir)
     return C.test_lineage(r.control_tests, r.controls, base)
@@ -273,6 +281,34 @@ def rag_change_report(spark: SparkSession, data_dir: str, prev_as_of: AsOf = dt.
     return S.rag_change_report(_regs(spark, data_dir), prev_as_of, as_of)
 
 
+# ---------------------------------------------------------------- history and assurance
+
+def action_closure_lag(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return H.action_closure_lag(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir), as_of)
+
+
+def action_due_date_slippage(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return H.action_due_date_slippage(read_register(spark, data_dir, "action_changes"), as_of)
+
+
+def incident_resolution_trend(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return H.incident_resolution_trend(_regs(spark, data_dir).incidents, read_register(spark, data_dir, "incident_changes"), as_of)
+
+
+def control_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AS.control_failure_streaks(_regs(spark, data_dir).control_tests)
+
+
+def incidents_after_failed_tests(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF, window_days: int = 90) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return AS.incidents_after_failed_tests(r.control_tests, r.controls, r.risks, r.incidents, as_of, window_days)
+
+
+def test_independence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return AS.test_independence_conflicts(r.control_tests, r.controls, r.risks)
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_unit_distinct_counts(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
@@ -305,8 +341,33 @@ def exposure_threshold_calibration(spark: SparkSession, data_dir: str, as_of: As
     return calibrate(_regs(spark, data_dir), as_of)
 
 
+def late_action_model(spark: SparkSession, data_dir: str, as_of: AsOf = dt.date(2026, 3, 1), horizon_days: int = 90) -> DataFrame:
+    """The chance that each open action due within the horizon misses its due date."""
+    from riskloom.plans.models import late_action_model as model
+
+    return model(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir).issues_actions, as_of, horizon_days)
+
+
 # ---------------------------------------------------------------- jobs that write tables
 
+def risk_dossiers(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON document per open high residual risk and return the documents."""
+    from riskloom.plans import dossiers
+    from riskloom.session import run_folder
+
+    return dossiers.write_dossiers(dossiers.risk_dossiers(_regs(spark, data_dir), as_of), out_dir or run_folder(spark, "risk_dossiers"))
+
+
+def action_backlog_history(spark: SparkSession, data_dir: str, start: AsOf = dt.date(2025, 1, 31),
+                           end: AsOf = dt.date(2026, 5, 31), store: str | None = None) -> DataFrame:
+    """Store the remediation backlog per business unit at every month end from ``start`` to ``end``."""
+    from riskloom.jobs.backfill import backfill_backlog
+    from riskloom.session import run_folder
+
+    store = store or run_folder(spark, "backlog_history")
+    return backfill_backlog(spark, read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir), start, end, store)
+
+
 def register_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Intake the six registers into typed tables and a quarantine under ``out_dir``."""
     from riskloom.session import run_folder

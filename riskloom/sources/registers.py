@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.sources.schemas import REGISTER_NAMES, REGISTER_SCHEMAS
+from riskloom.sources.schemas import REGISTER_NAMES, TABLE_SCHEMAS
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -73,7 +73,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: b
 
 
 def require_columns(df: DataFrame, table: str) -> None:
-    missing = [f.name for f in REGISTER_SCHEMAS[table].fields if f.name not in df.columns]
+    missing = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in df.columns]
     if missing:
         raise MissingColumnError(f"register {table!r} lacks required columns {missing}")
 
@@ -97,7 +97,7 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     require_columns(df, table)
     cols = []
     types = dict(df.dtypes)
-    for field in REGISTER_SCHEMAS[table].fields:
+    for field in TABLE_SCHEMAS[table].fields:
         c = F.col(field.name)
         if types[field.name] != field.dataType.simpleString():
             c = exact_cast(c, types[field.name], field.dataType, strict)
@@ -106,7 +106,7 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
 
 
 def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one register from ``folder`` with its declared column names and types.
+    """Read one register or change log from ``folder`` with its declared column names and types.
 
     A missing column is an error in either format, as is a value that doesn't
     fit its type or a CSV line of the wrong width; the intake job

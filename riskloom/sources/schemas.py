@@ -60,6 +60,14 @@ REGISTER_SCHEMAS: dict[str, T.StructType] = {
 
 REGISTER_NAMES = tuple(REGISTER_SCHEMAS)
 
+#: Logs that tell how records of a register came to their current state.
+CHANGE_LOG_SCHEMAS: dict[str, T.StructType] = {
+    "action_changes": _schema(("change_id", L), ("action_id", S), ("changed_at", TS), ("status", S), ("due_date", D)),
+    "incident_changes": _schema(("change_id", L), ("incident_id", S), ("changed_at", TS), ("state", S)),
+}
+
+TABLE_SCHEMAS = {**REGISTER_SCHEMAS, **CHANGE_LOG_SCHEMAS}
+
 
 def key_column(table: str) -> str:
     """The register's key: its first column."""

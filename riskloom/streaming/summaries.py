@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import policy as P
 from riskloom.functions.columns import count_where
 from riskloom.plans.controls import TEST_COUNT_COLUMNS, result_counts
-from riskloom.sources.schemas import CONTROL_TESTS, INCIDENTS
+from riskloom.sources.schemas import CHANGE_LOG_SCHEMAS, CONTROL_TESTS, INCIDENTS
 from riskloom.streaming.changelog import compact_changelog, latest_rows, write_changelog
 from riskloom.sources.registers import is_missing
 
@@ -112,6 +112,33 @@ def current_unit_incidents(spark: SparkSession, sink: str) -> DataFrame:
         F.sum("sla_rows").cast("long").alias("sla_breached_incidents"))
 
 
+# ---------------------------------------------------------------- current state of remediation actions
+
+def action_register_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                           max_files: int | None = None) -> StreamingQuery:
+    """Keep each action's last status and due date, and how often it changed, from its change log.
+
+    A change delivered again, in whatever batch, is dropped by its id.  The last change is the one with
+    the latest ``changed_at``, ties to the highest id, so a late older change never replaces a newer one.
+    """
+    changes = _source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files).dropDuplicates(["change_id"])
+    last = F.max_by(F.struct("status", "due_date", "changed_at"), F.struct("changed_at", "change_id")).alias("last")
+    return _run(changes.groupBy("action_id").agg(last, F.count(F.lit(1)).alias("changes")).select("action_id", "last.*", "changes"),
+                checkpoint, sink)
+
+
+ACTION_KEYS, ACTION_VALUES = ["action_id"], ["status", "due_date", "changed_at", "changes"]
+
+
+def current_actions(spark: SparkSession, sink: str) -> DataFrame:
+    return latest_rows(spark, sink, ACTION_KEYS, ACTION_VALUES)
+
+
+def compact_actions(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current actions so later reads skip older batches."""
+    return compact_changelog(spark, sink, ACTION_KEYS, ACTION_VALUES)
+
+
 # ---------------------------------------------------------------- weekly results with a lateness allowance
 
 def with_week_and_lateness(tests: DataFrame) -> DataFrame:

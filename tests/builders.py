@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from riskloom.sources.registers import Registers
-from riskloom.sources.schemas import REGISTER_SCHEMAS
+from riskloom.sources.schemas import REGISTER_SCHEMAS, TABLE_SCHEMAS
 
 AS_OF = dt.date(2026, 6, 1)
 
@@ -16,7 +16,7 @@ def day(offset: int) -> dt.date:
 
 
 def frame(spark, table: str, rows: list[dict]):
-    schema = REGISTER_SCHEMAS[table]
+    schema = TABLE_SCHEMAS[table]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
 
 
