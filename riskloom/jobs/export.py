@@ -1,14 +1,10 @@
-"""The scheduled reporting job: build the nine reports for a date and store them.
-
-Each report is its own table under ``store/<report>``, partitioned by
-``as_of``.  Writes use Spark's dynamic partition overwrite: files are staged
-and the date's partition is swapped in when the job commits, so a stopped
-run leaves the previous copy of that date in place, and other dates are
-never touched.  Stored rows carry the ``run_id`` of the run that wrote them,
-and a report with no rows for the date gets an empty partition.
-A run manifest (``store/_runs``), written last and also partitioned by date,
-records the nine row counts, so even a report with no rows has a row for
-its date.
+"""The scheduled reporting job: build the nine reports for a date and publish them.
+
+Each run writes its reports under ``store/<report>/as_of=.../run_id=...``, where nothing was before.  Its
+manifest (``store/_runs``), one small file written last, publishes them: readers use only the newest run
+that the manifest names for a date.  A stopped run therefore leaves readers on the complete earlier one,
+and no file that someone may be reading is ever replaced.  Runs that nobody reads any more can be removed
+by housekeeping.
 """
 
 from __future__ import annotations
@@ -25,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import count_where, date_lit
+from riskloom.functions.columns import date_lit
 from riskloom.plans import actions as A
 from riskloom.plans import controls as C
 from riskloom.plans import quality as Q
@@ -56,43 +52,38 @@ REPORTS: dict[str, tuple[str, ReportFn]] = {
 }
 
 MANIFEST = "_runs"
+MANIFEST_SCHEMA = "report_name string, row_count long, run_id string, run_number long, as_of date"
 
 
 def report_path(store: str, report: str) -> str:
     return f"{store.rstrip('/')}/{report}"
 
 
-def _write_partition(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> int:
-    """Replace the ``as_of`` partition of the table at ``path``; returns the rows this run wrote.
+def _write_run(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> int:
+    """Write one report of a run and return how many rows can be read back."""
+    stamped = df.withColumns({"as_of": date_lit(as_of), "run_id": F.lit(run_id)})
+    stamped.write.mode("append").partitionBy("as_of", "run_id").parquet(path)
+    stored = df.sparkSession.read.schema(stamped.schema).parquet(path)
+    return stored.filter((F.col("as_of") == date_lit(as_of)) & (F.col("run_id") == run_id)).count()
 
-    Rows carry the ``run_id`` of the run that wrote them.  Dynamic overwrite
-    only replaces partitions that receive rows, so after the write one small
-    read of the date's ``run_id`` column tells whether this run wrote any; if
-    it wrote none (an empty report) while rows of an earlier run remain, the
-    date's partition is replaced by an empty one.
-    """
-    stamped = df.withColumn("run_id", F.lit(run_id))
-    (stamped.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-    schema = T.StructType([*stamped.schema.fields, T.StructField("as_of", T.DateType())])
-    stored = (df.sparkSession.read.schema(schema).parquet(path)
-              .filter(F.col("as_of") == date_lit(as_of))
-              .agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("run_id") == run_id).alias("ours"))
-              .first())
-    if stored["ours"] == 0 and stored["rows"] > 0:
-        empty = df.sparkSession.createDataFrame([], stamped.schema)
-        empty.write.mode("overwrite").parquet(f"{path}/as_of={as_of.isoformat()}")
-    return int(stored["ours"])
+
+def published_runs(spark: SparkSession, store: str, as_of: dt.date | None = None) -> DataFrame:
+    """The manifest rows of each date's newest complete run: report, row count, run and date."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(report_path(store, MANIFEST))
+    except AnalysisException as error:  # no run has finished yet
+        if not is_missing(error):
+            raise
+        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+    if as_of is not None:
+        manifest = manifest.filter(F.col("as_of") == date_lit(as_of))
+    newest = manifest.groupBy("as_of").agg(F.max(F.struct("run_number", "run_id")).alias("run")).select("as_of", "run.*")
+    return manifest.join(newest, ["as_of", "run_number", "run_id"], "left_semi")
 
 
 def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, store: str,
                     reports: Sequence[str] | None = None) -> None:
-    """Compute and store the named reports (all nine by default) for ``as_of``.
-
-    Only the ``as_of`` partition of each report table is replaced, and every
-    stored row carries the run's ``run_id``.  The row counts are recorded in
-    the run manifest once every report has been written.
-    """
+    """Compute the named reports (all nine by default) for ``as_of`` and publish them together."""
     names = list(reports or REPORTS)
     # The test feed is the largest register and five reports need its per-control summary:
     # aggregate it once for the run and release it afterwards.
@@ -111,35 +102,38 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
         for name in names:
             report = prebuilt.get(name)
             report = REPORTS[name][1](shared, as_of) if report is None else report
-            counts.append((name, _write_partition(report, report_path(store, name), as_of, run_id)))
+            counts.append((name, _write_run(report, report_path(store, name), as_of, run_id)))
     finally:
         unit_summary.unpersist()
         summary.unpersist()
-    manifest = spark.createDataFrame(counts, "report_name string, row_count long")
-    _write_partition(manifest.coalesce(1), report_path(store, MANIFEST), as_of, run_id)
+    number = 1 + (published_runs(spark, store, as_of).agg(F.max("run_number")).first()[0] or 0)
+    manifest = [(name, rows, run_id, number, as_of) for name, rows in counts]
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(report_path(store, MANIFEST))
 
 
-def read_report(spark: SparkSession, store: str, report: str, as_of: dt.date | None = None,
-                schema: T.StructType | None = None) -> DataFrame:
-    """A stored report, optionally one date; the date filter prunes to that partition.
+def read_report(spark: SparkSession, store: str, report: str, as_of: dt.date | None = None) -> DataFrame:
+    """A published report, optionally of one date; partitions of other dates and runs are not read.
 
-    With ``schema`` a table that has no rows yet reads as empty.
+    Each row carries ``as_of`` and the ``run_id`` that wrote it.  A date that was never published has no rows.
     """
-    reader = spark.read.option("basePath", report_path(store, report))
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(report_path(store, report))
-    return df if as_of is None else df.filter(F.col("as_of") == date_lit(as_of))
+    # The dates' types are declared by the first write; run ids of digits alone must stay text.
+    fields = spark.read.parquet(report_path(store, report)).schema.fields
+    table = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) if f.name == "run_id" else f for f in fields])).parquet(
+        report_path(store, report))
+    runs = published_runs(spark, store, as_of).filter(F.col("report_name") == report)
+    if as_of is None:
+        return table.join(runs.select("as_of", "run_id"), ["as_of", "run_id"], "left_semi")
+    run = runs.first()
+    return table.filter((F.col("as_of") == date_lit(as_of)) & (F.col("run_id") == (run["run_id"] if run else "")))
 
 
 def store_counts(spark: SparkSession, store: str, as_of: dt.date | None = None) -> DataFrame:
-    """Rows per report and date found in the store, one row per manifest entry.
+    """Rows per report and date as readers find them in the store.
 
-    Counts are taken from the report tables themselves (a missing partition
-    counts 0), so they show what readers actually get.
+    Fails if a table holds other rows than its run wrote.
     """
-    manifest = read_report(spark, store, MANIFEST, as_of).select("report_name", "as_of")
-    actual = None
+    runs = published_runs(spark, store, as_of).select("report_name", "as_of", "row_count")
+    found = None
     for name in REPORTS:
         try:
             table = read_report(spark, store, name, as_of)
@@ -147,11 +141,11 @@ def store_counts(spark: SparkSession, store: str, as_of: dt.date | None = None)
             if not is_missing(error):
                 raise
             continue
-        part = table.groupBy("as_of").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "as_of", "row_count")
-        actual = part if actual is None else actual.unionByName(part)
-    if actual is None:
-        return manifest.withColumn("row_count", F.lit(0).cast("long"))
-    joined = manifest.join(actual, ["report_name", "as_of"], "left")
-    return joined.select("report_name", "as_of", F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
-                         .alias("row_count"))
+        part = table.groupBy("as_of").agg(F.count(F.lit(1)).alias("found")).select(F.lit(name).alias("report_name"), "as_of", "found")
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        found = runs.select("report_name", "as_of", F.lit(0).alias("found")).limit(0)
+    counted = F.coalesce("found", F.lit(0))
+    damaged = F.raise_error(F.concat(F.lit("stored rows are missing or repeated in "), "report_name")).cast("long")
+    return runs.join(found, ["report_name", "as_of"], "left").select(
+        "report_name", "as_of", F.when(counted == F.col("row_count"), F.col("row_count")).otherwise(damaged).alias("row_count"))

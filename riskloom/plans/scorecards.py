@@ -49,18 +49,21 @@ def is_high(policy: P.Policy) -> Column:
 # ---------------------------------------------------------------- rollups by group key
 
 def open_risk_rollup(risks: DataFrame, keys: Sequence[str], policy: P.Policy = P.DEFAULT_POLICY,
-                     distinct: bool = False) -> DataFrame:
+                     distinct: bool = False, unscored: Column | None = None) -> DataFrame:
     """Open-risk counts and mean residual score per group.
 
     With ``distinct`` the risks and applications are counted once each
     (the unit view); otherwise rows are counted (the theme view).
+    ``unscored`` is the mean of a group without any score, NULL by default.
     """
     counts = ([F.countDistinct("application_id").alias("applications_with_risks"),
                F.countDistinct("risk_id").alias("total_risks")] if distinct
               else [F.count(F.lit(1)).alias("total_risks")])
     return (risks.filter(is_open("risk_status", P.CLOSED)).groupBy(*keys)
             .agg(*counts, count_where(is_high(policy)).alias("high_residual_risks"),
-                 mean_2dp("residual_score").alias("avg_residual_score")))
+                 (mean_2dp("residual_score") if unscored is None else
+                  F.when(F.count("residual_score") == 0, unscored).otherwise(mean_2dp("residual_score")))
+                 .alias("avg_residual_score")))
 
 
 def control_rollup(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -182,16 +185,21 @@ def unit_figures(r: Registers, policy: P.Policy, fallback_unit: str = P.FALLBACK
     base = risk_base(r.risks, r.applications)
     spine = unit_spine(r.applications, fallback_unit)
     figures = [
-        unit_risk_rollup(base, policy),
+        open_risk_rollup(base, ["business_unit"], policy, distinct=True, unscored=no_score()),
         control_rollup(controls_in_risks(r, ["business_unit"], policy, base), ["business_unit"]),
         incident_rollup(r.incidents, r.applications),
     ]
     return spine, figures, open_traced_actions(r, base, fallback_unit)
 
 
+def no_score() -> Column:
+    return F.lit(0).cast("decimal(5,2)")
+
+
 def finish_summary(combined: DataFrame, policy: P.Policy) -> DataFrame:
+    """Scores and rating; a unit without risks averages 0.00, one beyond what the column holds stays NULL."""
     scored = combined.withColumn("avg_residual_score",
-                                 F.coalesce(F.col("avg_residual_score"), F.lit(0).cast("decimal(5,2)")))
+                                 F.when(F.col("total_risks") > 0, F.col("avg_residual_score")).otherwise(no_score()))
     scored = scored.withColumn("risk_exposure_score", exposure_score(policy))
     return scored.withColumn("executive_rag", fixed_rag(F.col("risk_exposure_score"), policy))
 

@@ -10,6 +10,8 @@ overwritten, so no row is lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +35,10 @@ def _source(spark: SparkSession, landing: str, schema, max_files: int | None) ->
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, checkpoint: str, sink: str, mode: str = "update", after_batch=None) -> StreamingQuery:
+def _run(df: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
     """Run until every file that has landed is processed, then stop."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, batch_id, sink)
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
-
-    query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(handle).trigger(availableNow=True).start())
+    query = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda batch, batch_id: write_changelog(batch, batch_id, sink)).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
@@ -150,15 +147,15 @@ def with_week_and_lateness(tests: DataFrame) -> DataFrame:
 
 
 def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str,
-                               max_files: int | None = None) -> StreamingQuery:
+                               max_files: int | None = None, complete_to: dt.datetime | None = None) -> StreamingQuery:
     """Weekly on-time results and late-row counts per test week, kept as they arrive.
 
     A row is on time when it lands within the allowance after its test date;
     only on-time rows feed a week's figures, so late rows are recorded apart
-    and never reopen the week.  The newest arrival time per week is kept
-    too: after each micro-batch, weeks whose allowance has passed by the
-    newest arrival are emitted once to ``<sink>_closed`` with their final
-    on-time figures (see ``emit_closed_weeks``).
+    and never reopen the week.  ``complete_to`` states that everything which
+    arrived before that moment has landed.  Once all landed files are read,
+    weeks whose allowance had passed by then are emitted with their final
+    figures (see ``emit_closed_weeks``); without it no week is closed.
     """
     tests = with_week_and_lateness(_source(spark, landing, CONTROL_TESTS, max_files))
     on_time = ~F.col("late")
@@ -168,13 +165,15 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
         count_where(on_time & (r == P.RESULT_PASS)).alias("passed"),
         count_where(on_time & (r == P.RESULT_FAIL)).alias("failed"),
         count_where(on_time & (r == P.RESULT_PARTIAL)).alias("partial"),
-        count_where(F.col("late")).alias("late_rows"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    return _run(weekly, checkpoint, sink,
-                after_batch=lambda session, batch_id: emit_closed_weeks(session, sink, batch_id))
+        count_where(F.col("late")).alias("late_rows"))
+    query = _run(weekly, checkpoint, sink)
+    if complete_to is not None:
+        emit_closed_weeks(spark, sink, complete_to)
+    return query
 
 
-WEEKLY_COLUMNS = ["tests", "passed", "failed", "partial", "late_rows", "last_loaded_at"]
+WEEKLY_FIGURES = ["tests", "passed", "failed", "partial"]
+WEEKLY_COLUMNS = [*WEEKLY_FIGURES, "late_rows"]
 
 
 def compact_weekly_results(spark: SparkSession, sink: str) -> int | None:
@@ -183,48 +182,36 @@ def compact_weekly_results(spark: SparkSession, sink: str) -> int | None:
 
 
 def current_weekly_results(spark: SparkSession, sink: str) -> DataFrame:
+    """Every week so far: closed ones with the figures they were emitted with, others as they stand."""
     weeks = latest_rows(spark, sink, ["week_start"], WEEKLY_COLUMNS)
-    return weeks.select("week_start", "tests", "passed", "failed", "partial", "late_rows")
+    closed = emitted_weeks(spark, sink).select("week_start", F.struct(*WEEKLY_FIGURES).alias("final"))
+    return weeks.join(closed, "week_start", "left").select(
+        "week_start", *[F.coalesce(f"final.{c}", c).alias(c) for c in WEEKLY_FIGURES], "late_rows")
 
 
-def emit_closed_weeks(spark: SparkSession, sink: str, batch_id: int) -> None:
-    """Append the weeks that became final with this batch to ``<sink>_closed``.
+def emit_closed_weeks(spark: SparkSession, sink: str, complete_to: dt.datetime) -> None:
+    """Emit the weeks whose lateness allowance had passed by ``complete_to``, each once.
 
-    Weeks emitted by earlier batches are skipped, so each week is emitted
-    once; the output is stored under this batch id with dynamic overwrite,
-    so replaying the batch after a restart rewrites the same rows.
+    They are stored under that moment with dynamic overwrite, so a run that
+    was stopped here and is repeated emits the same rows again in their place.
     """
-    closed_path = f"{sink}_closed"
-    final = closed_weeks(spark, sink).withColumn("emitted_batch", F.lit(batch_id).cast("long"))
+    closes = (F.col("week_start") + F.lit(7 + LATENESS_DAYS)).cast("timestamp_ntz")
+    closed = (latest_rows(spark, sink, ["week_start"], WEEKLY_COLUMNS).select("week_start", *WEEKLY_FIGURES)
+              .filter(closes <= F.lit(complete_to.isoformat(sep=" ")).cast("timestamp_ntz"))
+              .join(emitted_weeks(spark, sink), "week_start", "left_anti"))
+    (closed.withColumn("complete_to", F.lit(complete_to.strftime("%Y%m%dT%H%M%S%f"))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("complete_to").parquet(f"{sink}_closed"))
+
+
+def emitted_weeks(spark: SparkSession, sink: str) -> DataFrame:
+    """Weeks emitted as final, with the figures they were closed with."""
+    schema = "week_start date, " + ", ".join(f"{c} long" for c in WEEKLY_FIGURES)
     try:
-        earlier = (spark.read.parquet(closed_path).filter(F.col("emitted_batch") < batch_id)
-                   .select("week_start"))
-        final = final.join(earlier, "week_start", "left_anti")
+        return spark.read.schema(schema).parquet(f"{sink}_closed")
     except AnalysisException as error:  # nothing emitted yet
         if not is_missing(error):
             raise
-    (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("emitted_batch").parquet(closed_path))
-
-
-def emitted_weeks(spark: SparkSession, sink: str) -> DataFrame:
-    """Weeks emitted as final, with the on-time figures they were closed with."""
-    return spark.read.parquet(f"{sink}_closed")
-
-
-def closed_weeks(spark: SparkSession, sink: str) -> DataFrame:
-    """Weeks whose lateness allowance has passed by the newest arrival seen so far.
-
-    A week closes once the feed has delivered a row later than the week's
-    last day plus the allowance; its on-time figures are then final.
-    """
-    weeks = latest_rows(spark, sink, ["week_start"], WEEKLY_COLUMNS)
-    # Each week's newest row carries the latest arrival seen for it, so their maximum is the
-    # newest arrival in the whole feed.
-    newest = weeks.agg(F.max("last_loaded_at").alias("_hwm"))
-    closes = (F.col("week_start") + F.lit(7 + LATENESS_DAYS)).cast("timestamp_ntz")
-    return (weeks.filter(closes <= newest.scalar())
-            .select("week_start", "tests", "passed", "failed", "partial", "late_rows"))
+        return spark.createDataFrame([], schema)
 
 
 WEEKLY_TEST_RESULTS_SQL = """

@@ -1,9 +1,11 @@
 """Writing jobs: per-date partition replacement, views, backfill reruns and register intake."""
 
+import dataclasses
 import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import AS_OF, day, registers
 from riskloom.jobs.backfill import backfill_summary, month_ends
@@ -47,6 +49,22 @@ def test_refresh_replaces_only_its_date(spark, scratch):
     assert counts[("overdue_actions", AS_OF)] == 0 and counts[("risk_base", AS_OF)] == 1
 
 
+def test_a_stopped_run_leaves_readers_on_the_complete_one(spark, scratch):
+    refresh_reports(spark, _sample(spark), AS_OF, scratch)
+    regs = _sample(spark, overdue_days=50)
+    stopped = F.when(F.col("action_id") == "A1", F.raise_error(F.lit("run stopped"))).otherwise(F.col("action_id"))
+    broken = dataclasses.replace(regs, issues_actions=regs.issues_actions.withColumn("action_id", stopped))
+    with pytest.raises(Exception, match="run stopped"):
+        refresh_reports(spark, broken, AS_OF, scratch)
+    assert len({read_report(spark, scratch, name, AS_OF).first()["run_id"] for name in ("risk_base", "overdue_actions")}) == 1
+    assert read_report(spark, scratch, "risk_base").count() == 1
+    # Rows lost from a stored table are an error, not a smaller count.
+    read_report(spark, scratch, "risk_base").limit(0).drop("as_of", "run_id").write.mode("overwrite").parquet(
+        os.path.join(scratch, "risk_base", f"as_of={AS_OF}", "run_id=" + read_report(spark, scratch, "risk_base").first()["run_id"]))
+    with pytest.raises(Exception, match="missing or repeated in risk_base"):
+        store_counts(spark, scratch, AS_OF).collect()
+
+
 def test_views_are_queryable_and_replaced(spark):
     names = publish_report_views(spark, _sample(spark), AS_OF)
     assert names == [v for v, _ in REPORTS.values()]

@@ -50,11 +50,10 @@ def test_summary_stream_survives_restart(spark, scratch):
     assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
 
 
-def test_weekly_stream_keeps_late_rows_apart(spark, scratch):
+def test_weekly_stream_emits_each_week_once_with_final_figures(spark, scratch):
+    """Files of one period are read one by one, with a restart between periods."""
     tests = _tests(spark)
     landing, ck, sink = (os.path.join(scratch, p) for p in ("landing", "ck", "sink"))
-    _land(tests, landing, 5)
-    S.weekly_test_results_stream(spark, landing, ck, sink, max_files=2)
     weekly = S.with_week_and_lateness(tests)
     on_time = ~F.col("late")
     expected = weekly.groupBy("week_start").agg(
@@ -63,17 +62,22 @@ def test_weekly_stream_keeps_late_rows_apart(spark, scratch):
         F.count_if(on_time & (F.col("test_result") == "Fail")).cast("long").alias("failed"),
         F.count_if(on_time & (F.col("test_result") == "Partial")).cast("long").alias("partial"),
         F.count_if(F.col("late")).cast("long").alias("late_rows"))
+    final = {r.week_start: (r.tests, r.passed, r.failed, r.partial) for r in expected.collect()}
+    edges = [dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 20), dt.datetime(2025, 3, 20), dt.datetime(2026, 1, 1)]
+    for start, end in zip(edges, edges[1:]):
+        period = tests.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        for half in (1, 0):  # the later rows of a week can lie in the file read first
+            part = period.filter(F.col("test_id") % 2 == half).coalesce(1)
+            part.write.mode("append").parquet(landing)
+        S.weekly_test_results_stream(spark, landing, ck, sink, max_files=1, complete_to=end)
+        S.weekly_test_results_stream(spark, landing, ck, sink, max_files=1, complete_to=end)
+        emitted = S.emitted_weeks(spark, sink).collect()
+        due = {w for w in final if dt.datetime.combine(w, dt.time()) + dt.timedelta(days=37) <= end}
+        assert sorted(r.week_start for r in emitted) == sorted(due)
+        assert all((r.tests, r.passed, r.failed, r.partial) == final[r.week_start] for r in emitted)
     assert _sorted(S.current_weekly_results(spark, sink)) == _sorted(expected)
     S.compact_weekly_results(spark, sink)
     assert _sorted(S.current_weekly_results(spark, sink)) == _sorted(expected)
-    closed = {r.week_start for r in S.closed_weeks(spark, sink).collect()}
-    newest = max(r.loaded_at for r in tests.collect())
-    assert closed == {w for w in (r.week_start for r in expected.collect())
-                      if dt.datetime.combine(w, dt.time()) + dt.timedelta(days=37) <= newest}
-    emitted = S.emitted_weeks(spark, sink).collect()
-    assert sorted(r.week_start for r in emitted) == sorted(closed)  # each final week emitted once
-    on_time = {r.week_start: (r.tests, r.passed, r.failed, r.partial) for r in expected.collect()}
-    assert all((r.tests, r.passed, r.failed, r.partial) == on_time[r.week_start] for r in emitted)
 
 
 def test_incident_stream_counts_repeats_once(spark, scratch):
