@@ -245,3 +245,13 @@ def test_corrupt_scores_do_not_fail_the_scorecards(spark):
     themes = {r.risk_category: r for r in S.risk_themes(regs, AS_OF).collect()}
     assert themes["Access"].avg_residual_score is None and themes["Access"].high_residual_risks == 2
     assert float(themes["Backup"].avg_residual_score) == 12.0
+
+
+def test_only_units_without_scores_average_zero(spark):
+    units = ["Scored", "Beyond", "Unscored", "Empty"]
+    scores = {"Scored": 4, "Beyond": 1000, "Unscored": None}
+    regs = registers(
+        spark, applications=[{"application_id": u, "business_unit": u} for u in units],
+        risks=[{"risk_id": u, "application_id": u, "risk_status": "Open", "residual_score": s} for u, s in scores.items()])
+    averages = {r.business_unit: r.avg_residual_score for r in S.executive_summary(regs, AS_OF).collect()}
+    assert averages == {"Scored": 4, "Beyond": None, "Unscored": 0, "Empty": 0, "Enterprise / Audit": 0}
