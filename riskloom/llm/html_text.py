@@ -35,7 +35,7 @@ OUTSIDE = frozenset(["header"])
 #: Words in an element's class, id or role that mark it as no part of the article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social "
+    "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 DEEPEST = 150
 RUN_ENDS = 3
@@ -56,11 +56,13 @@ def _marks(attributes: str) -> frozenset:
         return frozenset()
     words: set[str] = set()
     for name, a, b, c, hidden, aria in ATTRIBUTE.findall(attributes):
-        value = (a or b or c).lower()
-        if hidden or aria or name.lower() == "style" and re.search(r"display\s*:\s*none", value):
+        value = a or b or c
+        if hidden or aria or name.lower() == "style" and re.search(r"display\s*:\s*none", value, re.I):
             words.add("hidden")
         elif name.lower() != "style":
-            words.update(re.findall(r"[a-z]+", value))
+            # Names such as has-sidebar tell what else the page holds, not what the element is.
+            own = [part for part in value.split() if not re.match(r"(has|no|with|without)[-_]", part, re.I)]
+            words.update(word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", " ".join(own)))
     return frozenset(words)
 
 

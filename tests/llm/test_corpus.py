@@ -161,3 +161,9 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "T3 Body 3 & more so one word word word 23757"
     assert (got[20], got[21], got[22]) == ("A b c", "", "")
+
+
+def test_element_names_tell_what_is_no_article():
+    page = ("<body class='home with-sidebar'><div id=siteHeader>Site</div><div class='content has-sidebar'><p>Body</p><ul><li>one<li>two</ul>"
+            "<div id='userComments'><p>Nice!</p></div></div><div class='leftNav'>Menu</div><p hidden>x</p><p style='Display:None'>y</p>")
+    assert html_text.main_text(page) == "Body one two"
