@@ -59,9 +59,10 @@ def _control_attributes(r: Registers) -> DataFrame:
 def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdout_days: int = 120) -> DataFrame:
     """Train a failure classifier on test history and score every control's next test.
 
-    Each past test is a training row labelled by whether it failed, with
-    features from the control, its risk and the control's results in the
-    months before the test.  Tests in the last ``holdout_days`` before
+    Past tests are labelled by whether they failed, with features from the
+    control, its risk and the control's results in the months before the
+    test.  Tests of one control and month that ended alike have the same
+    features, so they are counted and train the model as one weighted row.  Tests in the last ``holdout_days`` before
     ``as_of`` are held out to measure ranking quality (area under ROC),
     reported on every output row.  Scores use the full history to ``as_of``.
     """
@@ -73,23 +74,21 @@ def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdou
     tests = r.control_tests.filter(F.col("test_date") < date_lit(as_of))
     history = monthly_history(tests)
     attrs = _control_attributes(r)
-    rows = (tests.select("control_id", "test_result", "test_date",
-                         F.trunc("test_date", "month").alias("month"))
-            .join(history, ["control_id", "month"], "left")
-            .join(attrs, "control_id", "left")
-            .withColumn("label", F.coalesce(F.col("test_result") == P.RESULT_FAIL, F.lit(False)).cast("double")))
-    rows = _features(rows.fillna(0, ["prior_tests", "prior_fails", "prior_partials"]))
+    failed = F.coalesce(F.col("test_result") == P.RESULT_FAIL, F.lit(False)).cast("double")
     split = date_lit(as_of - dt.timedelta(days=holdout_days))
-    train, holdout = rows.filter(F.col("test_date") < split), rows.filter(F.col("test_date") >= split)
+    counted = tests.groupBy("control_id", F.trunc("test_date", "month").alias("month"), failed.alias("label"),
+                            (F.col("test_date") >= split).alias("held_out")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = counted.join(history, ["control_id", "month"], "left").join(attrs, "control_id", "left")
+    rows = _features(rows.fillna(0, ["prior_tests", "prior_fails", "prior_partials"]))
+    train, holdout = rows.filter(~F.col("held_out")), rows.filter("held_out")
 
     indexer = StringIndexer(inputCols=[f"{c}_t" for c in CATEGORICAL], outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
-    lr = LogisticRegression(maxIter=30, regParam=0.01, labelCol="label", featuresCol="features")
+    lr = LogisticRegression(maxIter=30, regParam=0.01, weightCol="weight")
     model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(holdout))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(model.transform(holdout))
 
     totals = tests.groupBy("control_id").agg(
         F.count(F.lit(1)).alias("prior_tests"),

@@ -95,16 +95,20 @@ def _total(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
 
 
-def _link_counts(child: DataFrame, name: str, ref: Column, target: DataFrame) -> DataFrame:
-    """child_rows, NULL references and references matching no target key, for one link."""
-    # Counting each reference first leaves one row of a common one, or of NULL, to join.
-    keyed = child.groupBy(ref.alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+def _link_counts(child: DataFrame, name: str, ref: str, target: DataFrame, key: Column | None = None) -> DataFrame:
+    """child_rows, NULL references and references matching no target key, for one link.
+
+    ``key`` turns a reference into the target's type; it is NULL where no target can match.
+    """
+    # Counting by key first leaves one row of a common reference, and at most two without a key, to join.
+    keyed = child.groupBy((F.col(ref) if key is None else key).alias("_ref"), F.col(ref).isNull().alias("_empty")).agg(
+        F.count(F.lit(1)).alias("_n"))
     targets = target.filter(F.col("_ref").isNotNull()).distinct()
     flagged = keyed.join(targets.withColumn("_hit", F.lit(True)), "_ref", "left")
     return flagged.agg(
         _total(F.lit(True)).alias("child_rows"),
-        _total(F.col("_ref").isNull()).alias("null_refs"),
-        _total(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("dangling_refs"),
+        _total(F.col("_empty")).alias("null_refs"),
+        _total(~F.col("_empty") & F.col("_hit").isNull()).alias("dangling_refs"),
     ).select(F.lit(name).alias("link_name"), "child_rows", "null_refs", "dangling_refs")
 
 
@@ -117,14 +121,15 @@ def referential_integrity_checks(r: Registers) -> DataFrame:
     acts = r.issues_actions
     st = F.col("source_type")
     parts = [
-        _link_counts(r.risks, "risks.application_id", F.col("application_id"), app_keys),
-        _link_counts(r.controls, "controls.risk_id", F.col("risk_id"), risk_keys),
-        _link_counts(r.control_tests, "control_tests.control_id", F.col("control_id"), control_keys),
-        _link_counts(r.incidents, "incidents.application_id", F.col("application_id"), app_keys),
-        _link_counts(acts.filter(st == P.SOURCE_RISK), "issues_actions Risk", F.col("linked_record_id"), risk_keys),
-        _test_link_counts(acts.filter(st == P.SOURCE_CONTROL_TEST), r.control_tests),
+        _link_counts(r.risks, "risks.application_id", "application_id", app_keys),
+        _link_counts(r.controls, "controls.risk_id", "risk_id", risk_keys),
+        _link_counts(r.control_tests, "control_tests.control_id", "control_id", control_keys),
+        _link_counts(r.incidents, "incidents.application_id", "application_id", app_keys),
+        _link_counts(acts.filter(st == P.SOURCE_RISK), "issues_actions Risk", "linked_record_id", risk_keys),
+        _link_counts(acts.filter(st == P.SOURCE_CONTROL_TEST), "issues_actions Control Test", "linked_record_id",
+                     r.control_tests.select(F.col("test_id").alias("_ref")), test_key(F.col("linked_record_id"))),
         _link_counts(acts.filter(st == P.SOURCE_INCIDENT), "issues_actions Incident PIR",
-                     F.col("linked_record_id"), incident_keys),
+                     "linked_record_id", incident_keys),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -132,38 +137,22 @@ def referential_integrity_checks(r: Registers) -> DataFrame:
     return out
 
 
-def _test_link_counts(child: DataFrame, tests: DataFrame) -> DataFrame:
-    """Control Test links: a link hits when it is exactly a test id in decimal digits."""
-    keyed = child.select(F.col("linked_record_id").alias("_link"),
-                         test_key(F.col("linked_record_id")).alias("_ref"))
-    targets = tests.select(F.col("test_id").alias("_ref")).distinct()
-    flagged = keyed.join(targets.withColumn("_hit", F.lit(True)), "_ref", "left")
-    return flagged.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        count_where(F.col("_link").isNull()).alias("null_refs"),
-        count_where(F.col("_link").isNotNull() & F.col("_hit").isNull()).alias("dangling_refs"),
-    ).select(F.lit("issues_actions Control Test").alias("link_name"), "child_rows", "null_refs", "dangling_refs")
-
-
 def orphan_link_report(r: Registers) -> DataFrame:
     """Per source type: actions, NULL links, links that reach their first target, and the rest."""
-    acts = r.issues_actions.select("source_type", "linked_record_id")
-    st, link = F.col("source_type"), F.col("linked_record_id")
-    risk_hit = r.risks.select(F.col("risk_id").alias("_rk")).distinct().withColumn("_r", F.lit(True))
-    test_hit = r.control_tests.select(F.col("test_id").alias("_tk")).distinct().withColumn("_t", F.lit(True))
-    inc_hit = r.incidents.select(F.col("incident_id").alias("_ik")).distinct().withColumn("_i", F.lit(True))
-    # One row for each distinct link, so that common and NULL links don't pile up in the joins.
-    keyed = acts.groupBy("source_type", "linked_record_id").agg(F.count(F.lit(1)).alias("_n")).select(
-        "source_type", "linked_record_id", "_n",
-        F.when(st == P.SOURCE_RISK, link).alias("_rk"),
-        F.when(st == P.SOURCE_CONTROL_TEST, test_key(link)).alias("_tk"),
-        F.when(st == P.SOURCE_INCIDENT, link).alias("_ik"))
-    flagged = (keyed.join(risk_hit, "_rk", "left").join(test_hit, "_tk", "left")
-               .join(inc_hit, "_ik", "left"))
-    linked = F.coalesce(F.col("_r"), F.col("_t"), F.col("_i"), F.lit(False))
+    keys = ["source_type", "linked_record_id"]
+
+    def targets(source_type: str, records: DataFrame, key: str) -> DataFrame:
+        return records.select(F.lit(source_type).alias(keys[0]), F.col(key).cast("string").alias(keys[1])).distinct()
+
+    reachable = (targets(P.SOURCE_RISK, r.risks, "risk_id")
+                 .unionByName(targets(P.SOURCE_CONTROL_TEST, r.control_tests, "test_id"))
+                 .unionByName(targets(P.SOURCE_INCIDENT, r.incidents, "incident_id")))
+    # Type and link together are the key: types without a target are spread by their links.
+    links = r.issues_actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = links.join(reachable.withColumn("_hit", F.lit(True)), keys, "left")
     out = flagged.groupBy("source_type").agg(
         _total(F.lit(True)).alias("actions"),
-        _total(link.isNull()).alias("null_links"),
-        _total(linked).alias("linked"))
+        _total(F.col("linked_record_id").isNull()).alias("null_links"),
+        _total(F.col("_hit")).alias("linked"))
     return out.select("source_type", "actions", "null_links", "linked",
                       (F.col("actions") - F.col("null_links") - F.col("linked")).alias("unlinked"))
