@@ -2,6 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, documents, folder) and returns what the next one
 gets; all but the last return the columns of documents.  ``run`` applies them to the documents of a folder.
+A document without an id passes every step unchanged, as no decision can be tied to it.
 """
 
 from __future__ import annotations

@@ -42,7 +42,7 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first:
     array of (word, bits), where bit b of word w stands for line 64 * w + b; words without a bit
     set are left out.  With ``keep_first`` the first occurrence of a line, by document id and
     position, stays.  Lines without any visible character are never marked.  Rows that share an id
-    count as one document.
+    count as one document, and so do rows without one, which never lose lines.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line-dedup")

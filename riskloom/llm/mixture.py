@@ -73,7 +73,8 @@ def sample(docs: DataFrame, targets: Targets, tokens: Column, keep: float = 0.8,
     ``targets`` gives for each column the share of each value; values it doesn't list, and null, count as
     ``OTHER``.  ``keep`` is the part of all tokens to sample.  Adds ``n_tokens``, ``probability`` and
     ``sampled`` to ``docs``.  The choice depends only on the id and ``seed``, so it is the same each time.
-    A document without tokens is sampled like the others of its kind.
+    A document without tokens is sampled like the others of its kind.  Documents without an id are taken or
+    left together within a kind.
     """
     cells = {f"_mix_{i}": (column, list(shares)) for i, (column, shares) in enumerate(targets.items())}
     counted = docs.withColumn("n_tokens", tokens).withColumns({
@@ -89,6 +90,7 @@ def sample(docs: DataFrame, targets: Targets, tokens: Column, keep: float = 0.8,
     parts = rake(sums["n"].fillna(0).to_numpy(float), groups, shares, keep) if len(sums) else np.zeros(0)
     rows = [(*map(str, row), float(part)) for row, part in zip(sums[names].itertuples(index=False), parts)]
     # One row for each combination of listed values: its size is set by the targets.
-    kept = docs.sparkSession.createDataFrame(rows, ", ".join(f"{name} string" for name in names) + ", probability double")
+    kept = docs.sparkSession.createDataFrame(rows, ", ".join(f"{name} string" for name in names) + ", _mix_part double")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / float(2**53)
-    return counted.join(F.broadcast(kept), names).withColumn("sampled", chance < F.col("probability")).drop(*names)
+    return counted.join(F.broadcast(kept), names).withColumn("probability", F.col("_mix_part")).withColumn(
+        "sampled", chance < F.col("probability")).drop("_mix_part", *names)

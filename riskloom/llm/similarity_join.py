@@ -157,7 +157,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns one row for each input row: the id, ``n_shingles`` and ``component_id``, the smallest id in
     its group.  A text without words, or null, is linked with nothing.  One with fewer than five words
-    has its whole word sequence as its only shingle.  Ids must be whole numbers.
+    has its whole word sequence as its only shingle.  Ids must be whole numbers.  A row without an id belongs to
+    the group of the documents that have its shingles, or to none (null), and links no others.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "similar")

@@ -136,7 +136,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
 
     Components become floor(scale * x), so scores are whole numbers.  Returns (query_id, rank, id, score);
     ties go to the smaller id, and a query has fewer rows only if there are fewer vectors.  Vectors that
-    are null, empty or hold a null or non-finite component take no part.  Shorter vectors are filled up
+    are null, empty, without an id or hold a null or non-finite component take no part.  Shorter vectors are filled up
     with zeros.
     """
     spark = vectors.sparkSession
@@ -147,7 +147,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         return spark.read.parquet(f"{folder}/{name}")
 
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (F.size(vector_col) > 0)
+    usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (F.size(vector_col) > 0) & F.col(id_col).isNotNull()
     points = written(vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), is_query.alias("asks"), whole.alias("v")), "points")
     width, largest = points.agg(F.max(F.size("v")), F.max(F.greatest(F.array_max("v"), -F.array_min("v")))).first()
     result = "query_id long, rank int, id long, score long"
