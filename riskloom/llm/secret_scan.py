@@ -11,6 +11,7 @@ Positions count code points, and ends are exclusive.
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ MIN_ASSIGNED = 6
 #: Words of which an assignment has one, to spare most texts the slow pattern.
 ASSIGNMENT_WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ASCII = 128
+#: Characters that tell random strings from names; separators between words and in rules tell nothing.
+ALPHABET = string.ascii_lowercase + string.digits
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -84,35 +87,40 @@ def train(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     Returns log P(next | character, random) - log P(next | character, ordinary) at 128 * character +
     next.  Each distinct token counts once, so copies of a document don't weigh more.  A side without
     samples is taken to be uniform.  Rare transitions lean on how common the next character is by itself,
-    with the weight of ``smoothing`` observations.
+    with the weight of ``smoothing`` observations.  Half of the random model is even over ``ALPHABET``,
+    as secrets of other kinds than the samples may use all of it.  Case is ignored: a name in capitals is as
+    ordinary as in small letters.
     """
     pairs = F.zip_with(F.split("token", ""), F.split(F.substr("token", F.lit(2)), ""), lambda a, b: F.ascii(a) * ASCII + F.ascii(b))
     counts = (
-        samples.select("token", F.col("secret").cast("int").alias("secret")).distinct()
+        samples.select(F.lower("token").alias("token"), F.col("secret").cast("int").alias("secret")).distinct()
         .select("secret", F.explode(F.slice(pairs, F.lit(1), F.length("token") - 1)).alias("pair"))
         .groupBy("secret", "pair").count()
     )
     seen = [[0.0] * (ASCII * ASCII), [0.0] * (ASCII * ASCII)]
     for row in counts.collect():  # at most 128 * 128 pairs a side
         seen[row["secret"]][row["pair"]] = row["count"]
-    logs = []
+    models = []
     for side in seen:
         common = [sum(side[b::ASCII]) + 0.5 for b in range(ASCII)]
         share = [n / sum(common) for n in common]
         after = [sum(side[a * ASCII:(a + 1) * ASCII]) for a in range(ASCII)]
-        logs.append([math.log((side[a * ASCII + b] + smoothing * share[b]) / (after[a] + smoothing)) for a in range(ASCII) for b in range(ASCII)])
-    return [random - ordinary for ordinary, random in zip(*logs)]
+        models.append([(side[a * ASCII + b] + smoothing * share[b]) / (after[a] + smoothing) for a in range(ASCII) for b in range(ASCII)])
+    telling = [chr(a) in ALPHABET and chr(b) in ALPHABET for a in range(ASCII) for b in range(ASCII)]
+    return [math.log((random + 1 / len(ALPHABET)) / 2) - math.log(ordinary) if tells else 0.0
+            for ordinary, random, tells in zip(*models, telling)]
 
 
 def mean_log_ratio(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of a token's character transitions; above 0, it looks more random than ordinary."""
+    token = F.lower(token)
     table = F.from_json(F.lit("[" + ",".join(f"{r:.5f}" for r in ratios) + "]"), "array<double>")
     steps = F.zip_with(F.split(token, ""), F.split(F.substr(token, F.lit(2)), ""), lambda a, b: F.get(table, F.ascii(a) * ASCII + F.ascii(b)))
     total = F.aggregate(steps, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
     return total / (F.length(token) - 1)
 
 
-def scan(docs: DataFrame, min_ratio: float = 0.5, ratios: list[float] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, min_ratio: float = 1.0, ratios: list[float] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the secrets of each text.
 
     Returns one row for each input row: the id and ``found``, an array of (start, kind, end, secret) in

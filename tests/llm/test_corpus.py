@@ -114,6 +114,18 @@ def test_secrets(spark):
     assert found[61] == found[62] == []
 
 
+def test_secrets_of_another_alphabet_than_the_samples(spark):
+    # Made-up tokens: the samples are hexadecimal, the secrets looked for are not.
+    random = np.random.default_rng(4)
+    names = [a + b + c for a in ("international", "configuration", "parameter") for b in ("management", "description") for c in ("handler", "service", "table")]
+    samples = [(f"{random.integers(2**62):016x}", True) for _ in range(100)] + [(name, False) for name in names]
+    ratios = secret_scan.train(spark.createDataFrame(samples, "token string, secret boolean"))
+    secrets = ["".join(random.choice(list(string.ascii_letters + string.digits), 24)) for _ in range(30)]
+    plain = ["-" * 30, "=" * 20, "INTERNATIONAL_TABLE", "description/management/table", "ParameterTableService"]
+    found = secret_scan.scan(documents(spark, secrets + plain), ratios=ratios).collect()
+    assert {r.doc_id for r in found if r.found} == set(range(30))
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
