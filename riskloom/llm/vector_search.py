@@ -26,6 +26,8 @@ MAX_LEAVES = 128
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 4096
 EXACT = 2.0**53
+#: Sorts after every negated score.
+LAST = 2**62
 
 
 @dataclass
@@ -135,7 +137,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     """The ``k`` rows with the highest inner product for each row where ``is_query`` holds, itself left out.
 
     Components become floor(scale * x), so scores are whole numbers.  Returns (query_id, rank, id, score);
-    ties go to the smaller id, and a query has fewer rows only if there are fewer vectors.  Vectors that
+    ties go to the smaller id, and a query has fewer rows only if there are fewer vectors.  Repeated rows of a
+    query ask once, and none of them is its neighbour; if their vectors differ, the smallest asks.  Vectors that
     are null, empty, without an id or hold a null or non-finite component take no part.  Shorter vectors are filled up
     with zeros.
     """
@@ -173,6 +176,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     for leaf in leaves:
         leaf.radius = sizes[leaf.leaf]["radius"] if leaf.leaf in sizes else 0.0
     _measure(root)
+    queries = written(tree.where("asks").groupBy("id").agg(F.min(F.struct("v", "leaf")).alias("first")).select("id", "first.*"), "queries")
     query_blocks = 1 + sum(r["queries"] for r in sizes.values()) // QUERY_BLOCK_ROWS
     data_blocks = spark.createDataFrame([(leaf, 1 + r["n"] // BLOCK_ROWS) for leaf, r in sizes.items()], "leaf long, blocks long")
 
@@ -184,9 +188,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
             asked, q = queries["id"].to_numpy(), _vectors(queries["v"].combine_chunks()).astype(number)
             for at in range(0, len(q), 256):
                 scores = q[at:at + 256] @ d.T
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
+                own = asked[at:at + 256][:, None] == ids
+                # However often the query's own row is repeated, its copies come last and take no other row's place.
+                order = np.argsort(np.where(own, np.array(LAST, number), -scores), axis=1, kind="stable")[:, :k]
                 rows = np.arange(len(order))[:, None]
-                mine = asked[at:at + 256][:, None] != ids[order]
+                mine = ~own[rows, order]
                 for into, values in zip(out, (np.broadcast_to(asked[at:at + 256][:, None], order.shape), ids[order], scores[rows, order])):
                     into.append(values[mine].astype(np.int64))
         return pa.table([pa.array(np.concatenate(c) if c else [], pa.int64()) for c in out], ["query_id", "id", "score"])
@@ -195,7 +201,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         """Score the queries of one leaf with the data of another, for each pair of leaves."""
         wanted = spark.createDataFrame(pairs, "query_leaf long, leaf long").join(F.broadcast(data_blocks), "leaf")
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-        asking = tree.where("asks").select("id", "v", F.col("leaf").alias("query_leaf")).join(F.broadcast(wanted), "query_leaf").select(
+        asking = spark.read.parquet(f"{folder}/queries").select("id", "v", F.col("leaf").alias("query_leaf")).join(F.broadcast(wanted), "query_leaf").select(
             "id", "v", "leaf", every_block, F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("part"))
         every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("part")
         data = spark.read.parquet(f"{folder}/tree").join(F.broadcast(wanted.select("leaf", "blocks").distinct()), "leaf").select(
@@ -208,7 +214,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     own = scored([(leaf, leaf) for leaf in sizes], "own").withColumn("rank", ranked).where(F.col("rank") <= k)
     kth = own.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
-    worst = {r["leaf"]: r["worst"] for r in tree.where("asks").join(kth, "id", "left").groupBy("leaf").agg(
+    worst = {r["leaf"]: r["worst"] for r in queries.join(kth, "id", "left").groupBy("leaf").agg(
         F.min(F.coalesce(F.col("score").cast("double"), F.lit(float("-inf")))).alias("worst")).collect()}
     pairs = [(q, d) for q, d in surviving_pairs(root, worst, set(sizes)) if q != d]
     found = own.drop("rank")

@@ -153,6 +153,12 @@ def test_top_k(spark, spread):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_top_k_of_a_repeated_query(spark):
+    rows = [(0, [9.0, 1.0])] * 4 + [(i, [float(i), 0.0]) for i in range(1, 8)]
+    got = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
+
+
 def test_quality_on_held_out_documents(spark):
     random = np.random.default_rng(3)
     words = ["alpha", "beta", "gamma", "delta", "is", "of", "the"]
