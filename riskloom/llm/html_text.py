@@ -32,11 +32,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: Elements that never hold main text, and those that don't outside the article.
 ASIDE = frozenset("nav footer aside form button dialog menu input".split())
 OUTSIDE = frozenset(["header"])
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words that mark an element as no part of the article if they are or end its class, id or role.
 MARKS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split())
+    "sponsor sponsored subscribe toolbar".split())
+#: Names that do so only as a whole: page builders put every piece of text in a something-widget.
+WHOLE_MARKS = frozenset(["widget", "hidden"])
+#: Words that mark the article itself, wherever they stand in a name.
+MAIN = frozenset(["main", "article"])
+#: Stands for an element that its own attributes hide; no class has this name.
+HIDDEN = "[hidden]"
 DEEPEST = 150
 RUN_ENDS = 3
 
@@ -58,11 +64,14 @@ def _marks(attributes: str) -> frozenset:
     for name, a, b, c, hidden, aria in ATTRIBUTE.findall(attributes):
         value = a or b or c
         if hidden or aria or name.lower() == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            words.add("hidden")
+            words.add(HIDDEN)
         elif name.lower() != "style":
             # Names such as has-sidebar tell what else the page holds, not what the element is.
-            own = [part for part in value.split() if not re.match(r"(has|no|with|without)[-_]", part, re.I)]
-            words.update(word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", " ".join(own)))
+            for part in value.split():
+                if not re.match(r"(has|no|with|without)[-_]", part, re.I):
+                    own = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", part)]
+                    words.update(own[-1:] if len(own) == 1 else [word for word in own[-1:] if word not in WHOLE_MARKS])
+                    words.update(MAIN.intersection(own))
     return frozenset(words)
 
 
@@ -186,10 +195,23 @@ def main_text(page: str, wrapper: str | None = None) -> str:
     if wrapper:
         template = {id(y) for x, y in match(_wrapper(wrapper), root)[1] if x.text.split() == y.text.split()}
 
+    def written(node: Node, inside: bool = False) -> int:
+        """Length of the text in paragraphs."""
+        inside = inside or node.tag == "p"
+        return len(node.text.strip()) * inside + sum(written(kid, inside) for kid in node.kids)
+
+    everything = written(root)
+
+    def left_out(node: Node, marks: frozenset = MARKS | WHOLE_MARKS) -> bool:
+        """Whether an element is no part of the article; a name alone never takes the page's main text away."""
+        if node.tag in ASIDE or HIDDEN in node.marks:
+            return True
+        return bool(node.marks & marks) and node.tag not in ("article", "main") and 2 * written(node) <= everything
+
     def articles(node: Node) -> list[Node]:
-        if node.tag in ASIDE or node.marks & MARKS or "hidden" in node.marks:
+        if left_out(node):
             return []
-        if node.tag in ("article", "main") or node.marks & {"main", "article"} and node.tag in ("div", "section"):
+        if node.tag in ("article", "main") or node.marks & MAIN and node.tag in ("div", "section"):
             return [node]
         return [found for kid in node.kids for found in articles(kid)]
 
@@ -199,7 +221,7 @@ def main_text(page: str, wrapper: str | None = None) -> str:
         if node.tag == "#":
             blocks[-1].append(node)
             return
-        if node.tag in ASIDE or node.marks & MARKS or "hidden" in node.marks or not inside and (node.tag in OUTSIDE or "header" in node.marks):
+        if left_out(node) or not inside and (node.tag in OUTSIDE or left_out(node, OUTSIDE)):
             return
         if node.tag not in INLINE:
             blocks.append([])

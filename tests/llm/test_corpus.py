@@ -185,3 +185,11 @@ def test_element_names_tell_what_is_no_article():
     page = ("<body class='home with-sidebar'><div id=siteHeader>Site</div><div class='content has-sidebar'><p>Body</p><ul><li>one<li>two</ul>"
             "<div id='userComments'><p>Nice!</p></div></div><div class='leftNav'>Menu</div><p hidden>x</p><p style='Display:None'>y</p>")
     assert html_text.main_text(page) == "Body one two"
+
+
+def test_names_do_not_take_the_main_text_away():
+    for tag in ("article class='post category-social'", "div class='content sidebar-right'", "div class='site-notice'", "div class='overflow-hidden'"):
+        page = f"<{tag}><p>The whole story</p></{tag.split()[0]}><div class='share'><p>Tell</p></div>"
+        assert html_text.main_text(page).startswith("The whole story") and "Tell" not in html_text.main_text(page), tag
+    built = "".join(f"<div class='elementor-widget elementor-widget-text'><div class='elementor-widget-container'><p>Part {i}</p></div></div>" for i in range(3))
+    assert html_text.main_text(built + "<div class=widget>Clock</div>") == "Part 0 Part 1 Part 2"
