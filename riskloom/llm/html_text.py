@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,6 +46,10 @@ MAIN = frozenset(["main", "article"])
 HIDDEN = "[hidden]"
 DEEPEST = 150
 RUN_ENDS = 3
+#: Elements whose end tag may be left out: those that the next one ends, and how far out these are looked for.
+CELLS = frozenset(["td", "th"])
+ENDED = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
+         "td": CELLS, "th": CELLS, "tr": frozenset(["tr"])}
 
 
 class Node:
@@ -76,37 +81,56 @@ def _marks(attributes: str) -> frozenset:
 
 
 def parse(page: str) -> Node:
-    """The page's tree.  Unclosed elements end where their parents do or, for p and li, where the next block starts."""
+    """The page's tree.  Unclosed elements end where their parents do or, as for p, li or td, where the next one starts.
+
+    What lies deeper than ``DEEPEST`` becomes children of the element at that depth.
+    """
     root = Node("html")
     stack, at = [root], 0
+    opened: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            stack[-1].kids.append(Node("#", text=html.unescape(page[at:token.start()])))
+            stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:token.start()])))
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
         if token[2]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth].tag in ("article", "main") and tag in INLINE:
                     break
             continue
-        if tag not in INLINE and tag not in VOID:
+        if tag not in INLINE and tag not in VOID and opened["p"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == "p" or tag == "li" and stack[depth].tag == "li":
-                    del stack[depth:]
+                if stack[depth].tag == "p":
+                    close(depth)
                     break
                 if stack[depth].tag not in INLINE:
                     break
+        ended = ENDED.get(tag, ())
+        if any(opened[name] for name in ended):
+            for depth in range(len(stack) - 1, 0, -1):
+                outer = stack[depth].tag
+                if outer in ended:
+                    close(depth)
+                    break
+                if outer == "table" or outer == "tr" and tag in CELLS or tag not in CELLS and tag != "tr" and outer not in INLINE and outer not in ("div", "p"):
+                    break
         node = Node(tag, _marks(token[4]))
-        stack[-1].kids.append(node)
-        if tag not in VOID and not token[4].endswith("/") and len(stack) < DEEPEST:
+        stack[min(len(stack), DEEPEST) - 1].kids.append(node)
+        if tag not in VOID and not token[4].endswith("/"):
             stack.append(node)
+            opened[tag] += 1
     if at < len(page):
-        stack[-1].kids.append(Node("#", text=html.unescape(page[at:])))
+        stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:])))
     return root
 
 

@@ -193,3 +193,12 @@ def test_names_do_not_take_the_main_text_away():
         assert html_text.main_text(page).startswith("The whole story") and "Tell" not in html_text.main_text(page), tag
     built = "".join(f"<div class='elementor-widget elementor-widget-text'><div class='elementor-widget-container'><p>Part {i}</p></div></div>" for i in range(3))
     assert html_text.main_text(built + "<div class=widget>Clock</div>") == "Part 0 Part 1 Part 2"
+
+
+def test_end_tags_left_out_in_long_tables_and_deep_pages():
+    rows = "".join(f"<tr><td><div>a{i}</div><td>b{i}" for i in range(200))
+    page = "<div><article><table>" + rows + "</table><p>Last words</p></article></div><div>Outside</div>"
+    assert html_text.main_text(page) == " ".join(f"a{i} b{i}" for i in range(200)) + " Last words"
+    deep = "<article>" + "<div>" * 300 + "deep" + "</div>" * 300 + "<p>Last words</p></article>Outside"
+    assert html_text.main_text(deep) == "deep Last words"
+    assert html_text.main_text("<dl><dt>a<dd>b<dl><dt>c</dl><dt>d</dl>") == "a b c d"
