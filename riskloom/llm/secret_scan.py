@@ -30,6 +30,8 @@ KINDS = list(PATTERNS)
 MIN_ASSIGNED = 6
 #: Words of which an assignment has one, to spare most texts the slow pattern.
 ASSIGNMENT_WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
+SHORTEST = 16
+SEPARATORS = "=/_-"
 ASCII = 128
 #: Characters that tell random strings from names; separators between words and in rules tell nothing.
 ALPHABET = string.ascii_lowercase + string.digits
@@ -49,8 +51,8 @@ def _matches(text: Column, kind: str) -> Column:
 def candidate_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every pattern match of every text, and every token long enough to be a secret.
 
-    Returns (row, id, kind, start, end, hit, known): ``kind`` is a position in ``KINDS``; ``known`` tells
-    that a token overlaps a pattern's match.  A text without candidates has one row of nulls.
+    Returns (row, id, kind, gap, start, end, hit, known): ``kind`` is a position in ``KINDS``; ``gap`` is the length
+    of the text since the last match of that kind; ``known`` tells that a token overlaps a pattern's match.  A text without candidates has one row of nulls.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lowered = F.lower(text)
@@ -77,7 +79,7 @@ def candidate_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     end_before = F.max(F.when(patterned, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
     start_after = F.min(F.when(patterned, F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
     known = F.coalesce(end_before > F.col("start"), F.lit(False)) | F.coalesce(start_after < F.col("end"), F.lit(False))
-    spans.withColumn("known", known).select("row", "id", "kind", "start", "end", "hit", "known").write.parquet(f"{folder}/spans")
+    spans.withColumn("known", known).select("row", "id", "kind", "gap", "start", "end", "hit", "known").write.parquet(f"{folder}/spans")
     return docs.sparkSession.read.parquet(f"{folder}/spans")
 
 
@@ -120,6 +122,40 @@ def mean_log_ratio(token: Column, ratios: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
+def random_stretch(token: Column, ratios: list[float], min_ratio: float) -> Column:
+    """(from, to) of the part of a token that looks random, or null.
+
+    That is what follows an equals sign, else the whole token, else the run of parts between separators
+    that exceeds ``min_ratio`` by most in sum.  So a name before a secret doesn't hide it.
+    """
+    table = F.from_json(F.lit("[" + ",".join(f"{r:.5f}" for r in ratios) + "]"), "array<double>")
+    lowered = F.lower(token)
+    steps = F.zip_with(F.split(lowered, ""), F.split(F.substr(lowered, F.lit(2)), ""), lambda a, b: F.struct(a.alias("a"), F.coalesce(b, F.lit("")).alias("b")))
+
+    def state(at: Column, begin: Column, total: Column, best: Column, start: Column, end: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), begin.cast("int").alias("begin"), total.cast("double").alias("total"),
+                        best.cast("double").alias("best"), start.cast("int").alias("from"), end.cast("int").alias("to"))
+
+    def follow(s: Column, step: Column) -> Column:
+        ends = (step["b"] == "") | step["b"].isin(*SEPARATORS)
+        better = ends & (s["at"] + 1 - s["begin"] >= SHORTEST) & (s["total"] >= 0) & (s["total"] > s["best"])
+        total = s["total"] + F.coalesce(F.get(table, F.ascii(step["a"]) * ASCII + F.ascii(step["b"])), F.lit(0.0)) - min_ratio
+        anew = step["a"].isin(*SEPARATORS) & (total <= 0)
+        return state(s["at"] + 1, F.when(anew, s["at"] + 1).otherwise(s["begin"]), F.when(anew, 0.0).otherwise(total),
+                     F.when(better, s["total"]).otherwise(s["best"]), F.when(better, s["begin"]).otherwise(s["from"]),
+                     F.when(better, s["at"] + 1).otherwise(s["to"]))
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.cast("int").alias("from"), end.cast("int").alias("to"))
+
+    value = F.regexp_extract(token, "^[^=]*=([^=].*)$", 1)
+    run = F.aggregate(steps, state(*map(F.lit, (0, 0, 0.0, -1.0, 0, 0))), follow, lambda s: F.when(s["best"] >= 0, span(s["from"], s["to"])))
+    return F.coalesce(
+        F.when((F.length(value) >= SHORTEST) & (mean_log_ratio(value, ratios) >= min_ratio), span(F.length(token) - F.length(value), F.length(token))),
+        F.when(mean_log_ratio(token, ratios) >= min_ratio, span(F.lit(0), F.length(token))),
+        F.when(token.rlike(f"[{SEPARATORS}]"), run))
+
+
 def scan(docs: DataFrame, min_ratio: float = 1.0, ratios: list[float] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the secrets of each text.
 
@@ -132,7 +168,9 @@ def scan(docs: DataFrame, min_ratio: float = 1.0, ratios: list[float] | None = N
     tokens = F.col("kind") == KINDS.index("random")
     if ratios is None:
         ratios = train(spans.where(tokens).select(F.col("hit").alias("token"), F.col("known").alias("secret")))
-    random = tokens & ~F.col("known") & (mean_log_ratio(F.col("hit"), ratios) >= min_ratio)
-    reported = (F.col("kind") < KINDS.index("random")) | random
-    span = F.when(reported, F.struct("start", "kind", "end", F.col("hit").alias("secret")))
+    spans = spans.withColumn("part", F.when(tokens & ~F.col("known"), random_stretch(F.col("hit"), ratios, min_ratio)))
+    span = F.when(F.col("kind") < KINDS.index("random"), F.struct("start", "kind", "end", F.col("hit").alias("secret"))).when(
+        F.col("part").isNotNull(), F.struct(
+            (F.col("start") + F.col("part.from")).alias("start"), "kind", (F.col("start") + F.col("part.to")).alias("end"),
+            F.substr("hit", F.col("part.from") + 1, F.col("part.to") - F.col("part.from")).alias("secret")))
     return spans.groupBy("row", F.col("id").alias(id_col)).agg(F.sort_array(F.collect_list(span)).alias("found")).drop("row")
