@@ -31,6 +31,9 @@ MIN_ASSIGNED = 6
 #: Words of which an assignment has one, to spare most texts the slow pattern.
 ASSIGNMENT_WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 SHORTEST = 16
+#: A word is ordinary if it is found so often.  In long tokens, it must be in different texts that are no copies.
+COMMON = 3
+SHORTEST_WORD = 5
 SEPARATORS = "=/_-"
 ASCII = 128
 #: Characters that tell random strings from names; separators between words and in rules tell nothing.
@@ -83,6 +86,21 @@ def candidate_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return docs.sparkSession.read.parquet(f"{folder}/spans")
 
 
+def ordinary_words(texts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Words (``token``) known to be ordinary: common ones of the texts and of (row, gap, hit) tokens, and plain numbers.
+
+    Random strings don't recur from text to text, so however many there are, they are no samples.  Words of
+    the texts are shorter than any secret, so copies of a text can't make its secrets common.
+    """
+    spoken = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}0-9]+")).alias("token"))
+    spoken = spoken.where(F.col("token").rlike(f"^[a-z]{{{SHORTEST_WORD},{SHORTEST - 1}}}$")).groupBy("token").count().where(F.col("count") >= COMMON)
+    words = tokens.select("row", F.xxhash64("hit", "gap").alias("context"), F.explode(F.split(F.lower("hit"), "[^a-z0-9]+")).alias("token"))
+    words = words.where(F.length("token") >= SHORTEST_WORD)
+    contexts = words.groupBy("token", "row").agg(F.min("context").alias("context")).select("token", "context").distinct()
+    common = contexts.groupBy("token").count().where((F.col("count") >= COMMON) | F.col("token").rlike("^[0-9]+$"))
+    return common.union(spoken).select("token")
+
+
 def train(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Learn both models from (token, secret) rows of printable ASCII tokens.
 
@@ -162,12 +180,14 @@ def scan(docs: DataFrame, min_ratio: float = 1.0, ratios: list[float] | None = N
     Returns one row for each input row: the id and ``found``, an array of (start, kind, end, secret) in
     order, where ``kind`` is a position in ``KINDS``.  A null or empty text has none.  Without ``ratios``
     the models are trained on the texts themselves: tokens inside pattern matches are samples of random
-    strings, all others of ordinary identifiers.
+    strings, words common in the texts of ordinary identifiers.
     """
     spans = candidate_spans(docs, id_col, text_col)
     tokens = F.col("kind") == KINDS.index("random")
     if ratios is None:
-        ratios = train(spans.where(tokens).select(F.col("hit").alias("token"), F.col("known").alias("secret")))
+        secrets = spans.where(tokens & F.col("known")).select(F.col("hit").alias("token"), F.lit(True).alias("secret"))
+        ordinary = ordinary_words(docs.select(F.col(text_col).alias("text")), spans.where(tokens & ~F.col("known")))
+        ratios = train(secrets.union(ordinary.select("token", F.lit(False))))
     spans = spans.withColumn("part", F.when(tokens & ~F.col("known"), random_stretch(F.col("hit"), ratios, min_ratio)))
     span = F.when(F.col("kind") < KINDS.index("random"), F.struct("start", "kind", "end", F.col("hit").alias("secret"))).when(
         F.col("part").isNotNull(), F.struct(

@@ -126,6 +126,22 @@ def test_secrets_of_another_alphabet_than_the_samples(spark):
     assert {r.doc_id for r in found if r.found} == set(range(30))
 
 
+def test_secrets_among_many_random_strings_and_behind_names(spark):
+    # Made-up credentials and tokens: most long tokens are random strings that no pattern finds.
+    random = np.random.default_rng(6)
+    made = ["".join(random.choice(list(string.ascii_letters + string.digits), 40)) for _ in range(400)]
+    names = [a + "_" + b + "_" + c for a in ("international", "configuration", "parameter", "secret") for b in ("management", "description", "access")
+             for c in ("handler", "service", "table")]
+    modules = (exact_dedup, html_text, line_dedup, mixture, pieces, quality, secret_scan, similarity_join, token_counts, vector_search)
+    prose = sorted({word for module in modules for word in re.findall("[a-z]{5,15}", module.__doc__.lower())})
+    texts = [f"{' '.join(random.permutation(prose))} {names[i % len(names)]} and {key}" for i, key in enumerate(made[:-2])]
+    texts += [f"AWS_SECRET_ACCESS_KEY={made[-2]}", f"international_configuration_management_description/{made[-1][:24]}"]
+    texts += [f"password: {key[::-1]}" for key in made[:100]]
+    found = {r.doc_id: [s.secret for s in r.found] for r in secret_scan.scan(documents(spark, texts)).collect()}
+    assert sum(found[i] == [key] for i, key in enumerate(made[:-2])) >= 396
+    assert (found[398], found[399]) == ([made[-2]], [made[-1][:24]])
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
