@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, html_text, line_dedup, mixture, pieces, quality, secret_scan, similarity_join, token_counts, vector_search
+from riskloom.llm import exact_dedup, html_text, line_dedup, mixture, pieces, quality, repetition, secret_scan, similarity_join, token_counts, token_files, vector_search
 from riskloom.session import run_folder
 
 LINE_DOCUMENTS = 10
 MIXTURE_POWER = 0.9
 MIXTURE_KEEP = 0.7
+END_ID = 1
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +97,22 @@ def distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = exact_dedup.DigestIndex(spark, run_folder(spark, "digest-index"), buckets)
     return exact_dedup.deduplicate(_table(spark, folder, "documents"), index)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words of each document: how many, the longest, and digests of all runs and of the text without the repeats."""
+    found = repetition.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.less"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, read these back and tell where each document's ids lie."""
+    stored = run_folder(spark, "token-files")
+    token_files.write_ids(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"], stored, END_ID)
+    return token_files.read_ids(spark, stored).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -18,7 +18,8 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
-_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=_U64) * _U64(2) + _U64(1)
+_CASED = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=_U64) * _U64(2) + _U64(1)
+_VALUES = _CASED.copy()
 _VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 _powers = [np.ones(1, _U64), np.ones(1, _U64)]
 
@@ -56,8 +57,8 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every word of a run of texts.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every word of a run of texts; if ``cased``, A-Z differ from a-z.
 
     Returns (hashes, lengths in bytes, first): the words of text i are first[i] to first[i + 1].
     """
@@ -71,7 +72,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[offsets[1:][offsets[1:] > 0] - 1] = True
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
     running = np.zeros(len(data) + 1, _U64)
-    np.cumsum(_VALUES[data] * powers[:len(data)], out=running[1:])
+    np.cumsum((_CASED if cased else _VALUES)[data] * powers[:len(data)], out=running[1:])
     hashes = mix((running[ends] - running[starts]) * inverses[starts])
     return hashes, ends - starts, np.searchsorted(starts, offsets)
 
