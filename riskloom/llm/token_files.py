@@ -6,8 +6,8 @@ documents, in order of their document ids:
 * blocks of ``BLOCK_IDS`` ids, the last one shorter, lowest bit first, filled up to a whole byte;
 * a table: document ids, where each document's ids end (counted from the file's first id) and where each
   block starts (in bytes), as signed 64-bit integers;
-* the six numbers of ``TRAILER``: place of the file's first id in the whole corpus, number of documents, of
-  those without a document id (they come first), of blocks and of ids, and bits of an id.
+* the six numbers of ``TRAILER``: place of the file among all, number of documents, of those without a document
+  id (they come first), of blocks and of ids, and bits of an id.
 
 All numbers are little-endian.  Spark's text writer stores the files, so that any file system that Spark knows
 can hold them and a task that runs twice leaves one copy.  It ends each block and the trailer with a line break.
@@ -17,24 +17,26 @@ from __future__ import annotations
 
 import io
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import run_folder
-
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 16
-TRAILER = ("start", "documents", "unnamed", "blocks", "ids", "width")
+TRAILER = ("number", "documents", "unnamed", "blocks", "ids", "width")
 #: Words whose ids a Python process remembers, and ids in a batch of rows that are read.
 KNOWN_WORDS = 500_000
-BATCH_IDS = 1 << 21
-_ENDS_LINE = b"\n"
+BATCH_IDS = 1 << 19
+#: A full stop or comma behind a word, which always is a token of its own.
+MARK = re.compile(rb"(?<=[A-Za-z])([.,])(?=\s)")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -58,7 +60,7 @@ class TokenFile:
         size = 8 * len(TRAILER)
         file.seek(-size - 1, os.SEEK_END)
         end = file.tell()
-        self.start, documents, unnamed, blocks, self.n_ids, self.width = np.frombuffer(file.read(size), "<i8").tolist()
+        self.number, documents, unnamed, blocks, self.n_ids, self.width = np.frombuffer(file.read(size), "<i8").tolist()
         file.seek(end - 8 * (2 * documents + blocks))
         table = np.frombuffer(file.read(8 * (2 * documents + blocks)), "<i8")
         self.doc_ids = [None] * unnamed + table[unnamed:documents].tolist()
@@ -84,7 +86,8 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words met before.
 
-    For tokenizers that drop white space, so that no token reaches from one word into the next.
+    For tokenizers that drop white space and part letters from punctuation, so that no token reaches from one
+    word into the next or into a mark behind it.
     """
 
     def __init__(self, path: str):
@@ -92,18 +95,19 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.width = max(self.tokenizer.get_vocab().values()).bit_length()
-        self.kind = np.dtype("<u2" if self.width <= 16 else "<u4")
+        self.kind = "H" if self.width <= 16 else "I"
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        """Ids of each text as bytes of ``kind``, with ``end`` behind them."""
-        words = [(text or "").encode().split() for text in texts]
+    def encode(self, texts: list[str | None], end: list[int]) -> list[np.ndarray]:
+        """Ids of each text, with ``end`` behind them."""
+        words = [MARK.sub(rb" \1", (text or "").encode()).split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(set().union(*words) - self.known.keys())
         found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update(zip(new, [np.array(word.ids, self.kind).tobytes() for word in found]))
-        return [b"".join(map(self.known.__getitem__, text)) + end for text in words]
+        self.known.update(zip(new, [array(self.kind, word.ids).tobytes() for word in found]))
+        last = array(self.kind, end).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)) + last, self.kind) for text in words]
 
 
 @lru_cache(2)
@@ -112,83 +116,75 @@ def load_encoder(path: str) -> WordEncoder:
     return WordEncoder(os.path.join(path, TOKENIZER_FILE) if os.path.isdir(path) else path)
 
 
-def _file_of_rows(batches: Iterator[pa.RecordBatch], starts: list[int], width: int, kind: np.dtype) -> Iterator[pa.RecordBatch]:
-    """One file, as the rows that Spark's text writer puts into it."""
-    names, ends, offsets = [], [], []
-    waiting, n_waiting, total, at, start, unnamed = [], 0, 0, 0, 0, 0
+def _place(cuts: list[int], column: Column) -> Column:
+    """How many of the rising ``cuts`` are below a value; none for null."""
+    table = F.lit(cuts)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+
+    def further(at: Column, step: Column) -> Column:
+        return F.when((at + step <= len(cuts)) & (F.get(table, at + step - 1) < column), at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), further) if cuts else F.lit(0)
 
-    def row(data: bytes) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
-    for batch in batches:
-        if not len(batch):
-            continue
-        start = starts[batch.column(0)[0].as_py()]
-        unnamed += batch.column(1).null_count
-        names.append(batch.column(1).fill_null(0).to_numpy())
-        parts = [np.frombuffer(value.as_buffer(), kind) for value in batch.column(2)]
-        ends.append(total + np.cumsum([len(part) for part in parts]))
+def file_rows(documents: Iterator[tuple[pa.Array, list[np.ndarray]]], number: int, width: int) -> Iterator[bytes]:
+    """The parts of one file, without the line breaks, from document ids and the documents' token ids."""
+    names, ends, offsets, waiting = [], [], [], [np.zeros(0, np.uint32)]
+    total, packed, at, unnamed = 0, 0, 0, 0
+    for doc_ids, tokens in documents:
+        unnamed += doc_ids.null_count
+        names.append(doc_ids.fill_null(0).to_numpy())
+        ends.append(total + np.cumsum([len(ids) for ids in tokens]))
         total = int(ends[-1][-1])
-        waiting += parts
-        n_waiting += sum(map(len, parts))
-        if n_waiting >= BLOCK_IDS:
+        waiting += tokens
+        if total - packed >= BLOCK_IDS:
             ids = np.concatenate(waiting)
-            for first in range(0, n_waiting - BLOCK_IDS + 1, BLOCK_IDS):
+            while total - packed >= BLOCK_IDS:
                 offsets.append(at)
-                data = pack(ids[first:first + BLOCK_IDS], width)
-                at += len(data) + len(_ENDS_LINE)
-                yield row(data)
-            waiting = [ids[n_waiting // BLOCK_IDS * BLOCK_IDS:]]
-            n_waiting = len(waiting[0])
-    if not names:
-        return
-    if n_waiting:
-        offsets.append(at)
-        yield row(pack(np.concatenate(waiting), width))
-    trailer = [start, sum(map(len, names)), unnamed, len(offsets), total, width]
-    yield row(np.concatenate([*names, *ends, offsets, trailer]).astype("<i8").tobytes())
-
-
-def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = None, documents_per_file: int = 25_000,
+                data = pack(ids[:BLOCK_IDS], width)
+                at, packed, ids = at + len(data) + 1, packed + BLOCK_IDS, ids[BLOCK_IDS:]
+                yield data
+            waiting = [ids]
+    if names:
+        if total > packed:
+            offsets.append(at)
+            yield pack(np.concatenate(waiting), width)
+        trailer = [number, sum(map(len, names)), unnamed, len(offsets), total, width]
+        yield np.concatenate([*names, *ends, offsets, trailer]).astype("<i8").tobytes()
+
+
+def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = None, documents_per_file: int = 10_000,
               id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode each text and write all ids to files in a new ``folder``, in ascending order of the document ids.
 
-    ``tokenizer`` is a tokenizer file, or a folder with one, that every executor can open; white space must not
-    matter to it.  Special tokens are not added, but ``end_id`` closes each document if given.  A null or empty
-    text has no other ids.  Document ids must be whole numbers; rows without one come first, and rows with equal
-    ones are ordered by their tokens.  No documents give no files.
+    ``tokenizer`` is a tokenizer file, or a folder with one, that every executor can open, of the kind that
+    ``WordEncoder`` takes.  Special tokens are not added, but ``end_id`` closes each document if given.  A null or
+    empty text has no other ids.  Document ids must be whole numbers; rows without one come first, and rows with
+    equal ones are ordered by their texts.  No documents give no files.
 
-    A file holds about ``documents_per_file`` documents, and is read as a whole by one task.
+    A file holds about ``documents_per_file`` documents, and is written and read as a whole by one task.
     """
-    spark = docs.sparkSession
-    encoder = load_encoder(tokenizer)
-    width, kind = encoder.width, encoder.kind
-    end = b"" if end_id is None else np.array([end_id], kind).tobytes()
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    files = -(-docs.count() // documents_per_file)
+    files = max(1, -(-docs.count() // documents_per_file))
+    shares = [i / files for i in range(1, files)]
     # One number for each file, whatever the number of documents.
-    cuts = [] if files < 2 else docs.agg(F.percentile_approx("id", [i / files for i in range(1, files)], max(10_000, 20 * files))).first()[0] or []
+    cuts = docs.agg(F.percentile_approx("id", shares, max(10_000, 20 * files))).first()[0] if shares else None
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = load_encoder(tokenizer)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                data = words.encode(part.column(1).to_pylist(), end)
-                ids = part.column(0).fill_null(-2**63).to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.searchsorted(cuts, ids), pa.int32()), part.column(0), pa.array(data, pa.binary())], ["file", "id", "ids"])
-
-    stored = run_folder(spark, "token-ids")
-    docs.mapInArrow(encoded, "file int, id long, ids binary").write.parquet(stored)
-    table = spark.read.parquet(stored)
-    starts, total = [0] * max(1, files), 0
-    for row in table.groupBy("file").agg(F.sum(F.octet_length("ids")).alias("size")).orderBy("file").collect():
-        starts[row["file"]] = total
-        total += row["size"] // kind.itemsize
-    rows = table.repartitionById(max(1, files), "file").sortWithinPartitions("id", "ids").mapInArrow(
-        lambda batches: _file_of_rows(batches, starts, width, kind), "value binary")
+        encoder = load_encoder(tokenizer)
+
+        def documents() -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+            for batch in batches:
+                for first in range(0, len(batch), 500):
+                    part = batch.slice(first, 500)
+                    yield part.column(0), encoder.encode(part.column(1).to_pylist(), [] if end_id is None else [end_id])
+
+        for row in file_rows(documents(), TaskContext.get().partitionId(), encoder.width):
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.binary())], ["value"])
+
+    sorted_docs = docs.withColumn("file", _place(cuts or [], F.col("id"))).repartitionById(files, "file").sortWithinPartitions("id", "text")
     # Spark keeps the bytes of a binary value as they are when it takes them for text.
+    rows = sorted_docs.select("id", "text").mapInArrow(encoded, "value binary")
     rows.select(F.col("value").cast("string")).write.option("compression", "none").text(folder)
 
 
@@ -198,23 +194,29 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` is the number of ids in front of the document's in the whole corpus.  ``token_ids`` holds unsigned
     32-bit integers, for ``numpy.frombuffer(token_ids, "<u4")``.
     """
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
+    size = 8 * len(TRAILER)
+    trailers = [np.frombuffer(row[0], "<i8") for row in files.select(F.substring("content", -size - 1, size)).collect()]
+    starts, total = {}, 0
+    for trailer in sorted(trailers, key=lambda numbers: numbers[0]):
+        starts[int(trailer[0])] = total
+        total += int(trailer[TRAILER.index("ids")])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
                 file = TokenFile(io.BytesIO(content.as_buffer()))
-                first = 0
+                start, first = starts[file.number], 0
                 while first < len(file.ends):
                     before = int(file.ends[first - 1]) if first else 0
                     last = max(first + 1, int(np.searchsorted(file.ends, before + BATCH_IDS, "right")))
                     ends = file.ends[first:last] - before
-                    starts = np.concatenate(([0], ends[:-1]))
+                    sizes = np.diff(ends, prepend=0)
                     data = pa.py_buffer(file.ids(before, before + int(ends[-1])).tobytes())
                     offsets = pa.py_buffer(np.concatenate(([0], 4 * ends)).astype(np.int32).tobytes())
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(file.doc_ids[first:last], pa.int64()), pa.array(file.start + before + starts), pa.array(ends - starts),
+                        pa.array(file.doc_ids[first:last], pa.int64()), pa.array(start + before + ends - sizes), pa.array(sizes),
                         pa.Array.from_buffers(pa.binary(), last - first, [None, offsets, data])], ["doc_id", "start", "n_tokens", "token_ids"])
                     first = last
 
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
     return files.mapInArrow(documents, "doc_id long, start long, n_tokens long, token_ids binary")

@@ -4,6 +4,7 @@ import io
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import token_files
@@ -44,18 +45,17 @@ def test_files_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch):
         with open(os.path.join(folder, name), "rb") as file:
             one = token_files.TokenFile(file)
             last = len(one.doc_ids) - 1
-            assert one.document(last).tolist() == dict(zip([r.start for r in got], [ids for _, ids in found]))[one.start + int(one.ends[last - 1])]
-            assert one.ids(2, 5).tolist() == everything[one.start + 2:one.start + 5].tolist()
+            row = next(row for row in got if row.doc_id == one.doc_ids[last])
+            assert one.document(last).tolist() == np.frombuffer(row.token_ids, "<u4").tolist()
+            start = row.start - int(one.ends[last - 1])
+            assert one.ids(2, 5).tolist() == everything[start + 2:start + 5].tolist()
 
 
 def test_blocks_are_read_alone():
     ids = np.arange(3 * token_files.BLOCK_IDS + 10) % 50_000
-    import pyarrow as pa
-
-    batch = pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([5], pa.int64()), pa.array([ids.astype("<u2").tobytes()])], ["file", "id", "ids"])
-    rows = token_files._file_of_rows(iter([batch]), [77], 16, np.dtype("<u2"))
-    file = token_files.TokenFile(io.BytesIO(b"".join(row.column(0)[0].as_py() + b"\n" for row in rows)))
-    assert (file.start, file.doc_ids, len(file.offsets)) == (77, [5], 4)
+    rows = token_files.file_rows(iter([(pa.array([5]), [ids])]), 3, 16)
+    file = token_files.TokenFile(io.BytesIO(b"".join(row + b"\n" for row in rows)))
+    assert (file.number, file.doc_ids, len(file.offsets)) == (3, [5], 4)
     for first, last in ((0, 1), (65_530, 65_545), (131_072, 131_072), (190_000, len(ids))):
         assert (file.ids(first, last) == ids[first:last]).all()
 
