@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 from typing import BinaryIO
 
 import numpy as np
@@ -83,6 +84,18 @@ class TokenFile:
         return self.ids(int(self.ends[number - 1]) if number else 0, int(self.ends[number]))
 
 
+class _KnownWords(dict):
+    """Token ids of words, as bytes.  A new word gets room for them and is noted."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytearray:
+        self.new.append(word)
+        self[word] = ids = bytearray()
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words met before.
 
@@ -93,21 +106,31 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the other cores busy
         self.tokenizer = Tokenizer.from_file(path)
         self.width = max(self.tokenizer.get_vocab().values()).bit_length()
         self.kind = "H" if self.width <= 16 else "I"
-        self.known: dict[bytes, bytes] = {}
+        self.known = _KnownWords()
+        # Words of the letters A to Z can go to the model at once if preparing them only puts them in lower case.
+        prepared = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str(ascii_letters)
+        parts = self.tokenizer.pre_tokenizer and prepared and self.tokenizer.pre_tokenizer.pre_tokenize_str(prepared)
+        self.letters_only_lowered = bool(parts) and [part for part, _ in parts] == [ascii_letters.lower()]
 
     def encode(self, texts: list[str | None], end: list[int]) -> list[np.ndarray]:
         """Ids of each text, with ``end`` behind them."""
-        words = [MARK.sub(rb" \1", (text or "").encode()).split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update(zip(new, [array(self.kind, word.ids).tobytes() for word in found]))
+            self.known = _KnownWords()
+        found = [list(map(self.known.__getitem__, MARK.sub(rb" \1", (text or "").encode()).split())) for text in texts]
+        new, self.known.new = self.known.new, []
+        if self.letters_only_lowered:
+            tokenize = self.tokenizer.model.tokenize
+            for word in filter(bytes.isalpha, new):
+                self.known[word] += array(self.kind, [token.id for token in tokenize(word.lower().decode())]).tobytes()
+            new = [word for word in new if not word.isalpha()]
+        for word, ids in zip(new, self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)):
+            self.known[word] += array(self.kind, ids.ids).tobytes()
         last = array(self.kind, end).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)) + last, self.kind) for text in words]
+        return [np.frombuffer(b"".join(words) + last, self.kind) for words in found]
 
 
 @lru_cache(2)
