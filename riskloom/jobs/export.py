@@ -1,25 +1,22 @@
 """The scheduled reporting job: build the nine reports for a date and publish them.
 
-Each run writes its reports under ``store/<report>/as_of=.../run_id=...``, where nothing was before.  Its
-manifest (``store/_runs``), one small file written last, publishes them: readers use only the newest run
-that the manifest names for a date.  A stopped run therefore leaves readers on the complete earlier one,
-and no file that someone may be reading is ever replaced.  Runs that nobody reads any more can be removed
-by housekeeping.
+Each run writes its reports to tables of its own, ``store/<run_id>/<report>``, so a table never mixes runs.
+The manifest (``store/_runs``), to which a run adds one small file at its end, publishes them: readers use
+only the newest run that it names for a date.  A stopped run therefore leaves readers on the complete earlier
+one, and no file that someone may be reading is ever replaced.  Folders of runs that nobody reads any more can
+be removed by housekeeping.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.functions.columns import date_lit
 from riskloom.plans import actions as A
@@ -55,22 +52,20 @@ MANIFEST = "_runs"
 MANIFEST_SCHEMA = "report_name string, row_count long, run_id string, run_number long, as_of date"
 
 
-def report_path(store: str, report: str) -> str:
-    return f"{store.rstrip('/')}/{report}"
+def report_path(store: str, run_id: str, report: str) -> str:
+    return f"{store.rstrip('/')}/{run_id}/{report}"
 
 
 def _write_run(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> int:
     """Write one report of a run and return how many rows can be read back."""
-    stamped = df.withColumns({"as_of": date_lit(as_of), "run_id": F.lit(run_id)})
-    stamped.write.mode("append").partitionBy("as_of", "run_id").parquet(path)
-    stored = df.sparkSession.read.schema(stamped.schema).parquet(path)
-    return stored.filter((F.col("as_of") == date_lit(as_of)) & (F.col("run_id") == run_id)).count()
+    df.withColumns({"as_of": date_lit(as_of), "run_id": F.lit(run_id)}).write.parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def published_runs(spark: SparkSession, store: str, as_of: dt.date | None = None) -> DataFrame:
     """The manifest rows of each date's newest complete run: report, row count, run and date."""
     try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(report_path(store, MANIFEST))
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store.rstrip('/')}/{MANIFEST}")
     except AnalysisException as error:  # no run has finished yet
         if not is_missing(error):
             raise
@@ -88,7 +83,7 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
     # The test feed is the largest register and five reports need its per-control summary:
     # aggregate it once for the run and release it afterwards.
     summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
-    shared = dataclasses.replace(registers, control_summary=summary)
+    shared = registers.with_summary(summary)
     # The ranked summary only re-tiers the executive summary: compute the figures once
     # (one row per unit) and derive both reports from them.
     unit_summary = S.executive_summary(shared, as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -102,29 +97,29 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
         for name in names:
             report = prebuilt.get(name)
             report = REPORTS[name][1](shared, as_of) if report is None else report
-            counts.append((name, _write_run(report, report_path(store, name), as_of, run_id)))
+            counts.append((name, _write_run(report, report_path(store, run_id, name), as_of, run_id)))
     finally:
         unit_summary.unpersist()
         summary.unpersist()
     number = 1 + (published_runs(spark, store, as_of).agg(F.max("run_number")).first()[0] or 0)
     manifest = [(name, rows, run_id, number, as_of) for name, rows in counts]
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(report_path(store, MANIFEST))
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{store.rstrip('/')}/{MANIFEST}")
 
 
 def read_report(spark: SparkSession, store: str, report: str, as_of: dt.date | None = None) -> DataFrame:
-    """A published report, optionally of one date; partitions of other dates and runs are not read.
+    """A published report, optionally of one date; tables of other dates and runs are not read.
 
-    Each row carries ``as_of`` and the ``run_id`` that wrote it.  A date that was never published has no rows.
+    Each row carries ``as_of`` and the ``run_id`` that wrote it.  A date that was never published has no rows;
+    a report that never was raises LookupError.
     """
-    # The dates' types are declared by the first write; run ids of digits alone must stay text.
-    fields = spark.read.parquet(report_path(store, report)).schema.fields
-    table = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) if f.name == "run_id" else f for f in fields])).parquet(
-        report_path(store, report))
-    runs = published_runs(spark, store, as_of).filter(F.col("report_name") == report)
-    if as_of is None:
-        return table.join(runs.select("as_of", "run_id"), ["as_of", "run_id"], "left_semi")
-    run = runs.first()
-    return table.filter((F.col("as_of") == date_lit(as_of)) & (F.col("run_id") == (run["run_id"] if run else "")))
+    # One row for each date.
+    runs = published_runs(spark, store).filter(F.col("report_name") == report).select("as_of", "run_id").collect()
+    if not runs:
+        raise LookupError(f"{report} has not been published in {store}")
+    wanted = [run for run in runs if as_of in (None, run["as_of"])]
+    table = spark.read.parquet(*(report_path(store, run["run_id"], report) for run in wanted or runs[:1]))
+    return table if wanted else table.limit(0)
 
 
 def store_counts(spark: SparkSession, store: str, as_of: dt.date | None = None) -> DataFrame:
@@ -133,18 +128,10 @@ def store_counts(spark: SparkSession, store: str, as_of: dt.date | None = None)
     Fails if a table holds other rows than its run wrote.
     """
     runs = published_runs(spark, store, as_of).select("report_name", "as_of", "row_count")
-    found = None
-    for name in REPORTS:
-        try:
-            table = read_report(spark, store, name, as_of)
-        except AnalysisException as error:  # a report that has never had rows has no files yet
-            if not is_missing(error):
-                raise
-            continue
-        part = table.groupBy("as_of").agg(F.count(F.lit(1)).alias("found")).select(F.lit(name).alias("report_name"), "as_of", "found")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = runs.select("report_name", "as_of", F.lit(0).alias("found")).limit(0)
+    found = spark.createDataFrame([], "report_name string, as_of date, found long")
+    for name in sorted(row[0] for row in runs.select("report_name").distinct().collect()):
+        table = read_report(spark, store, name, as_of)
+        found = found.unionByName(table.groupBy("as_of").agg(F.count(F.lit(1)).alias("found")).withColumn("report_name", F.lit(name)))
     counted = F.coalesce("found", F.lit(0))
     damaged = F.raise_error(F.concat(F.lit("stored rows are missing or repeated in "), "report_name")).cast("long")
     return runs.join(found, ["report_name", "as_of"], "left").select(

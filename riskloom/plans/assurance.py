@@ -84,3 +84,38 @@ def test_independence_conflicts(control_tests: DataFrame, controls: DataFrame, r
     conflict = first_match([(owns_control & owns_risk, "both"), (owns_control, "control owner"), (owns_risk, "risk owner")], None)
     return joined.select("test_id", "control_id", "test_date", "test_result", "tester", conflict.alias("conflict")).filter(
         F.col("conflict").isNotNull()).distinct()
+
+
+def failure_rate_shifts(control_tests: DataFrame, controls: DataFrame, risks: DataFrame, least_g: float = 20.0) -> DataFrame:
+    """The day from which on a risk theme's tests failed at the most different rate, and whether that is more than chance.
+
+    Each day splits a theme's tests in two.  The likelihood-ratio statistic ``g`` tells how badly one failure rate
+    fits both sides; the day with the greatest one is reported, as a shift if it is ``least_g`` or more.  As the best
+    of many days is taken, this asks for more than the usual 3.84.  Tests are counted per control and day before any join.
+    """
+    tests = control_tests.filter(F.col("test_result").isin(*RATED)).select("test_id", "control_id", "test_date", "test_result").distinct()
+    counted = tests.groupBy("control_id", "test_date").agg(
+        F.count(F.lit(1)).alias("tests"), count_where(F.col("test_result") == P.RESULT_FAIL).alias("failed"))
+    themes = controls.select("control_id", "risk_id").distinct().join(risks.select("risk_id", "risk_category").distinct(), "risk_id")
+    days = counted.join(themes, "control_id", "left").groupBy("risk_category", "test_date").agg(
+        F.sum("tests").alias("tests"), F.sum("failed").alias("failed"))
+
+    theme = Window.partitionBy("risk_category")
+    earlier = theme.orderBy("test_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("risk_category", "test_date", F.sum("tests").over(earlier).alias("before"), F.sum("failed").over(earlier).alias("failed_before"),
+                       F.sum("tests").over(theme).alias("tests"), F.sum("failed").over(theme).alias("failed"))
+    before, failed_before, tests, failed = map(F.col, ("before", "failed_before", "tests", "failed"))
+    after, failed_after = tests - before, failed - failed_before
+
+    def term(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * tests / (row * column))).otherwise(0.0)
+
+    g = 2 * (term(failed_before, before, failed) + term(before - failed_before, before, tests - failed)
+             + term(failed_after, after, failed) + term(after - failed_after, after, tests - failed))
+    splits = days.withColumn("g", F.when((before > 0) & (failed > 0) & (failed < tests), g))
+    splits = splits.withColumn("greatest", F.max("g").over(theme))
+    split = F.struct("test_date", "g", (failed_before / before).alias("rate_before"), (failed_after / after).alias("rate_after"))
+    return splits.groupBy("risk_category").agg(
+        F.first("tests").alias("tests"), F.min(F.when(F.col("g") >= F.col("greatest") - 1e-9, split)).alias("s"),
+    ).select("risk_category", "tests", F.col("s.test_date").alias("shift_date"), "s.rate_before", "s.rate_after", "s.g",
+             F.coalesce(F.col("s.g") >= least_g, F.lit(False)).alias("shifted"))

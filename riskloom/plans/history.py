@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy as P
 from riskloom.functions.columns import count_where, date_lit, days_between, is_open, rounded_ratio_2dp
-from riskloom.plans.actions import trace_actions
+from riskloom.plans.actions import test_key, trace_actions
 from riskloom.plans.risks import risk_base
 from riskloom.sources.registers import Registers
 
@@ -35,15 +35,19 @@ def action_units(r: Registers, *columns: str) -> DataFrame:
     return traced.select("action_id", *columns, "business_unit").distinct()
 
 
+def in_final_run(key: str, state: str, value: str) -> Column:
+    """Whether a change belongs to the unbroken run of changes to ``value`` that its record ends with."""
+    last_other = F.max(F.when(~F.col(state).eqNullSafe(value), place())).over(Window.partitionBy(key))
+    return (F.col(state) == value) & (last_other.isNull() | (place() > last_other))
+
+
 def final_run_start(changes: DataFrame, key: str, state: str, value: str) -> DataFrame:
     """(key, ``since``) for records whose last change has the state ``value``.
 
     ``since`` is when the unbroken run of such changes that ends there began, so a record that was
     reopened counts from its last closure.
     """
-    last_other = F.max(F.when(~F.col(state).eqNullSafe(value), place())).over(Window.partitionBy(key))
-    return (changes.select(key, state, "changed_at", "change_id").withColumn("last_other", last_other)
-            .filter((F.col(state) == value) & (F.col("last_other").isNull() | (place() > F.col("last_other"))))
+    return (changes.select(key, state, "changed_at", "change_id").withColumn("final", in_final_run(key, state, value)).filter("final")
             .groupBy(key).agg(F.min("changed_at").alias("since")))
 
 
@@ -126,3 +130,98 @@ def action_due_date_slippage(changes: DataFrame, as_of: dt.date = P.DEFAULT_AS_O
         F.sum(F.greatest("moved", F.lit(0))).alias("days_extended"))
     hidden = is_open("status", P.CLOSED) & (F.col("first_due_date") < date_lit(as_of)) & (F.col("current_due_date") >= date_lit(as_of))
     return per_action.filter("extensions > 0").withColumn("hidden_overdue", F.coalesce(hidden, F.lit(False)))
+
+
+def action_applications(r: Registers) -> DataFrame:
+    """(action_id, application_id) for actions whose source record names an application, registered or not.
+
+    Risk actions belong to the application of their risk, Control Test actions to that of the tested control's
+    risk, and Incident PIR actions to that of their incident.
+    """
+    source = F.col("source_type")
+    actions = r.issues_actions.select("action_id", "source_type", F.col("linked_record_id").alias("link")).filter(F.col("link").isNotNull())
+    risks = r.risks.select("risk_id", "application_id").filter(F.col("application_id").isNotNull())
+    of_risks = actions.filter(source == P.SOURCE_RISK).select("action_id", F.col("link").alias("risk_id"))
+    of_tests = actions.filter(source == P.SOURCE_CONTROL_TEST).select("action_id", test_key(F.col("link")).alias("test_id")).filter("test_id IS NOT NULL")
+    # Only the tests that actions name meet the controls.
+    tests = r.control_tests.select("test_id", "control_id").join(of_tests.distinct(), "test_id")
+    of_tests = tests.join(r.controls.select("control_id", "risk_id"), "control_id").select("action_id", "risk_id")
+    of_incidents = actions.filter(source == P.SOURCE_INCIDENT).select("action_id", F.col("link").alias("incident_id")).join(
+        r.incidents.select("incident_id", "application_id").filter(F.col("application_id").isNotNull()), "incident_id")
+    linked = of_risks.union(of_tests).join(risks, "risk_id").select("action_id", "application_id")
+    return linked.union(of_incidents.select("action_id", "application_id")).distinct()
+
+
+def open_actions_at_incident(changes: DataFrame, r: Registers) -> DataFrame:
+    """For each incident, the actions of its application that were open, and overdue, just before it began.
+
+    Each state of an action adds one to its application when it begins to be open, or overdue, and takes one away
+    when it ends.  Incidents lie on the same time line and read the running sums, so none meets the actions one by
+    one.  Each day of an application is summed by itself, from what the days before it left over.
+    """
+    at, until = F.col("changed_at"), F.col("until")
+    following = F.lead("changed_at").over(Window.partitionBy("action_id").orderBy("changed_at", "change_id"))
+    late = F.date_add("due_date", 1).cast("timestamp_ntz")
+    # At one moment a due date passes first, then incidents are read, then changes take effect.
+    passes, reads, changes_at = 0, 1, 2
+
+    def step(moment: Column, order: Column | int, open_: int, overdue: int) -> Column:
+        return F.struct(moment.alias("at"), F.lit(order).alias("order"), F.lit(open_).alias("open"), F.lit(overdue).alias("overdue"))
+
+    is_late = F.coalesce(late <= until, F.col("due_date").isNotNull())
+    states = changes.select("action_id", "changed_at", "status", "due_date", following.alias("until")).filter(is_open("status", P.CLOSED))
+    steps = F.array(
+        step(at, changes_at, 1, 0), F.when(until.isNotNull(), step(until, changes_at, -1, 0)),
+        F.when(is_late, step(F.greatest(late, at), F.when(late > at, passes).otherwise(changes_at), 0, 1)),
+        F.when(is_late & until.isNotNull(), step(until, changes_at, 0, -1)))
+    steps = states.join(action_applications(r), "action_id").select("application_id", F.explode(F.array_compact(steps)).alias("s")).select("application_id", "s.*")
+
+    incidents = r.incidents.select("incident_id", "application_id", "severity", "opened_at").distinct()
+    placed = incidents.filter(F.col("application_id").isNotNull())
+    line = steps.unionByName(placed.select("*", F.col("opened_at").alias("at"), F.lit(reads).alias("order")), allowMissingColumns=True)
+    line = line.withColumn("day", F.col("at").cast("date"))
+    per_day = line.groupBy("application_id", "day").agg(F.sum("open").alias("open"), F.sum("overdue").alias("overdue"), F.count("incident_id").alias("incidents"))
+    earlier = Window.partitionBy("application_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    left_over = per_day.select("application_id", "day", F.sum("open").over(earlier).alias("open"), F.sum("overdue").over(earlier).alias("overdue"), "incidents")
+    line = line.unionByName(left_over.filter("incidents > 0").drop("incidents").withColumn("order", F.lit(-1)), allowMissingColumns=True)
+    so_far = Window.partitionBy("application_id", "day").orderBy(F.col("order") >= 0, "at", "order")
+    columns = ["incident_id", "application_id", "severity", "opened_at"]
+    known = line.select(*columns, *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(f"{c}_actions") for c in ("open", "overdue"))).filter("incident_id IS NOT NULL")
+    unplaced = incidents.filter(F.col("application_id").isNull())
+    return known.unionByName(unplaced.withColumns({f"{c}_actions": F.lit(0).cast("long") for c in ("open", "overdue")}))
+
+
+def action_closure_survival(changes: DataFrame, actions: DataFrame, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+    """Share of actions still open after so many days, per severity, for each number of days after which one closed.
+
+    This is the Kaplan-Meier estimate: an action that is still open at ``as_of`` counts among those at risk for as
+    long as it has been watched, and is never taken as closed.  An action that was reopened closes when it did so
+    for the last time.
+    """
+    final = in_final_run("action_id", "status", P.CLOSED)
+    spans = changes.filter(up_to("changed_at", as_of)).select("action_id", "changed_at", final.alias("final")).groupBy("action_id").agg(
+        F.min("changed_at").cast("date").alias("start"), F.min(F.when(F.col("final"), F.col("changed_at"))).cast("date").alias("closed"))
+    spans = actions.select("action_id", "severity").distinct().join(spans, "action_id")
+    days = days_between("start", F.coalesce("closed", date_lit(as_of)))
+    counts = spans.groupBy("severity", days.alias("days")).agg(F.count(F.lit(1)).alias("actions"), F.count("closed").alias("closed_actions"))
+    longer = Window.partitionBy("severity").orderBy(F.desc("days"))
+    counts = counts.withColumn("at_risk", F.sum("actions").over(longer)).filter("closed_actions > 0")
+    share = F.product(1 - F.col("closed_actions") / F.col("at_risk")).over(Window.partitionBy("severity").orderBy("days"))
+    return counts.select("severity", "days", "at_risk", "closed_actions", share.alias("share_open"))
+
+
+def incident_state_paths(changes: DataFrame) -> DataFrame:
+    """Sequences of states that incidents go through, how many take each, and the mean hours in each of its steps.
+
+    Changes to the state that an incident already has begin no step, so a change delivered twice counts once.
+    """
+    state = F.coalesce("state", F.lit("(none)"))
+    before = F.lag("state").over(Window.partitionBy("incident_id").orderBy("changed_at", "change_id"))
+    steps = changes.select("incident_id", "changed_at", "change_id", state.alias("state")).withColumn("before", before)
+    steps = steps.filter(~F.col("before").eqNullSafe(F.col("state"))).groupBy("incident_id").agg(
+        F.sort_array(F.collect_list(F.struct("changed_at", "change_id", "state"))).alias("steps"))
+    path = F.array_join("steps.state", " > ")
+    hours = (F.get("steps", F.col("place") + 1)["changed_at"] - F.col("at")["changed_at"]).cast("interval second").cast("decimal(20,6)").cast("double") / 3600
+    return (steps.select(path.alias("path"), "steps", F.posexplode("steps").alias("place", "at"))
+            .groupBy("path", (F.col("place") + 1).alias("step"), F.col("at.state").alias("state"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.avg(hours).alias("avg_hours")))

@@ -291,10 +291,27 @@ def action_due_date_slippage(spark: SparkSession, data_dir: str, as_of: AsOf = P
     return H.action_due_date_slippage(read_register(spark, data_dir, "action_changes"), as_of)
 
 
+def open_actions_at_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.open_actions_at_incident(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir))
+
+
+def action_closure_survival(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return H.action_closure_survival(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir).issues_actions, as_of)
+
+
+def incident_state_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.incident_state_paths(read_register(spark, data_dir, "incident_changes"))
+
+
 def incident_resolution_trend(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
     return H.incident_resolution_trend(_regs(spark, data_dir).incidents, read_register(spark, data_dir, "incident_changes"), as_of)
 
 
+def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return AS.failure_rate_shifts(r.control_tests, r.controls, r.risks)
+
+
 def control_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return AS.control_failure_streaks(_regs(spark, data_dir).control_tests)
 

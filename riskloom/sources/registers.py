@@ -1,13 +1,14 @@
 """Typed reads of the six registers from Parquet or header CSV.
 
-``load_registers`` returns lazy DataFrames.  Each is a scan followed by a
-projection onto the declared schema, so Catalyst prunes unused columns and
-pushes report filters down into the Parquet reader.
+``load_registers`` opens a register when a report first asks for it.  Each is a
+scan followed by a projection onto the declared schema, so Catalyst prunes
+unused columns and pushes report filters down into the Parquet reader.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,12 @@ class MissingColumnError(ValueError):
     """A register lacks a column of its declared schema."""
 
 
-@dataclass(frozen=True)
 class Registers:
-    """The six registers a reporting run reads."""
+    """The six registers a reporting run reads, as attributes.
+
+    Registers are given as DataFrames, or come from ``load`` (name to DataFrame) on first use.
+    ``control_summary`` is an optional per-control test summary, computed once and shared by several reports.
+    """
 
     applications: DataFrame
     risks: DataFrame
@@ -36,12 +40,28 @@ class Registers:
     control_tests: DataFrame
     incidents: DataFrame
     issues_actions: DataFrame
-    # Optional per-control test summary computed once and shared by several reports.
-    control_summary: DataFrame | None = None
+
+    def __init__(self, load: Callable[[str], DataFrame] | None = None, control_summary: DataFrame | None = None, **tables: DataFrame):
+        missing = set() if load else set(REGISTER_NAMES) - tables.keys()
+        if missing or tables.keys() - set(REGISTER_NAMES):
+            raise TypeError(f"expected the registers {REGISTER_NAMES}, got {tuple(tables)}")
+        self._load = load
+        self.control_summary = control_summary
+        self.__dict__.update(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in REGISTER_NAMES:
+            raise AttributeError(name)
+        table = self.__dict__[name] = self._load(name)
+        return table
 
     def items(self) -> list[tuple[str, DataFrame]]:
         """The six registers by name (shared summaries excluded)."""
-        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in REGISTER_NAMES]
+        return [(name, getattr(self, name)) for name in REGISTER_NAMES]
+
+    def with_summary(self, control_summary: DataFrame) -> Registers:
+        """The same registers with a shared per-control test summary."""
+        return Registers(control_summary=control_summary, **dict(self.items()))
 
 
 def register_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -105,6 +125,20 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
+@lru_cache(1000)
+def _schema_of(spark: SparkSession, path: str, changed: int) -> T.StructType:
+    return spark.read.parquet(path).schema
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table whose columns are looked up once per session, and again once it has changed."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return spark.read.parquet(path)
+    return spark.read.schema(_schema_of(spark, path, files.getFileStatus(place).getModificationTime())).parquet(path)
+
+
 def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one register or change log from ``folder`` with its declared column names and types.
 
@@ -112,7 +146,8 @@ def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parq
     fit its type or a CSV line of the wrong width; the intake job
     (``riskloom.sources.intake``) sets such rows aside instead.
     """
-    raw = read_raw(spark, register_path(folder, table, fmt), fmt)
+    path = register_path(folder, table, fmt)
+    raw = read_raw(spark, path, fmt) if fmt == "csv" else read_stored(spark, path)
     if MALFORMED in raw.columns:
         refused = F.raise_error(F.concat(F.lit(f"malformed line in {table}: "), F.col(MALFORMED)))
         raw = raw.where(F.when(F.col(MALFORMED).isNotNull(), refused.cast("boolean")).otherwise(True))
@@ -120,5 +155,5 @@ def read_register(spark: SparkSession, folder: str, table: str, fmt: str = "parq
 
 
 def load_registers(spark: SparkSession, folder: str, fmt: str = "parquet") -> Registers:
-    """Read all six registers stored as ``<folder>/<table>.parquet`` (or ``.csv``)."""
-    return Registers(**{t: read_register(spark, folder, t, fmt) for t in REGISTER_NAMES})
+    """The six registers stored as ``<folder>/<table>.parquet`` (or ``.csv``), each read on first use."""
+    return Registers(lambda table: read_register(spark, folder, table, fmt))

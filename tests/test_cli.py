@@ -1,8 +1,10 @@
 """The command line writes reports and runs the scheduled refresh."""
 
+import datetime as dt
 import os
 
 from riskloom.__main__ import main
+from riskloom.jobs.export import read_report
 
 
 def test_report_and_refresh_from_the_command_line(spark, data_root, scratch):
@@ -13,6 +15,4 @@ def test_report_and_refresh_from_the_command_line(spark, data_root, scratch):
     assert [r.rank_no for r in rows] == list(range(1, 21))
     store = os.path.join(scratch, "store")
     assert main(["--local", "refresh", "--data", folder, "--store", store, "--as-of", "2026-06-01"]) == 0
-    assert "as_of=2026-06-01" in os.listdir(os.path.join(store, "risk_base"))
-    stored = spark.read.parquet(os.path.join(store, "risk_base"))
-    assert stored.count() == spark.read.parquet(os.path.join(folder, "risks.parquet")).count()
+    assert read_report(spark, store, "risk_base", dt.date(2026, 6, 1)).count() == spark.read.parquet(os.path.join(folder, "risks.parquet")).count()

@@ -1,6 +1,7 @@
 """Reports from change logs and on test assurance, with rows and results worked out by hand."""
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from riskloom.plans import assurance, dossiers, history
 from riskloom.plans.actions import action_lineage
 from riskloom.plans.models import late_action_model
 from riskloom.plans.risks import risk_base
+from riskloom.sources.registers import Registers
 from riskloom.streaming import summaries
 
 
@@ -72,6 +74,76 @@ def test_due_dates_moved_later(spark):
     assert rows(history.action_due_date_slippage(log.unionByName(log))) == [("x", "Open", day("2026-05-01"), day("2026-07-06"), 2, 71, True)]
 
 
+def test_open_actions_when_incidents_began(spark, owned):
+    """Reopened, moved and repeated changes; an unregistered application; and incidents at the moment of a change."""
+    log = changes(spark, ("x", "2025-01-05", "Open", "2025-01-09"), ("x", "2025-01-12T10:00", "Closed", "2025-01-09"), ("x", "2025-01-20", "Overdue", "2025-01-09"),
+                  ("y", "2025-01-10", "Open", None), ("y", "2025-01-11", None, "2025-01-01"), ("y", "2025-01-12", "Open", "2025-01-12"),
+                  ("z", "2025-01-01", "Open", "2025-01-01"), ("lost", "2025-01-01", "Open", "2025-01-01"))
+    moments = ["2025-01-05", "2025-01-05T00:00:01", "2025-01-09T23:59", "2025-01-10", "2025-01-10T12:00", "2025-01-12T10:00", "2025-01-12T11:00", "2025-01-13", "2026-02-01"]
+    incidents = [{"incident_id": moment, "application_id": "A", "opened_at": dt.datetime.fromisoformat(moment)} for moment in moments]
+    other = [{"incident_id": i, "application_id": a, "opened_at": dt.datetime(2025, 2, 1)} for i, a in (("none", None), ("unregistered", "B"), ("quiet", "C"))]
+    tables = dict(owned.items())
+    tables["incidents"] = frame(spark, "incidents", [*incidents, *incidents, *other])
+    tables["issues_actions"] = owned.issues_actions.unionByName(frame(
+        spark, "issues_actions", [{"action_id": "z", "source_type": "Incident PIR", "linked_record_id": "unregistered"}, {"action_id": "y", "source_type": "Control Test", "linked_record_id": "7"},
+                                  {"action_id": "lost", "source_type": "risk", "linked_record_id": "R"}]))
+    got = history.open_actions_at_incident(log.unionByName(log), Registers(**tables)).collect()
+    assert {r.incident_id: (r.open_actions, r.overdue_actions) for r in got} == {
+        **dict(zip(moments, [(0, 0), (1, 0), (1, 0), (1, 1), (2, 1), (2, 1), (1, 0), (1, 1), (2, 2)])), "none": (0, 0), "unregistered": (1, 1), "quiet": (0, 0)}
+    assert len(got) == 12
+
+
+def test_survival_counts_unfinished_actions(spark):
+    """Twenty actions: those still open leave the estimate when they stop being watched."""
+    closed, watched = [2, 2, 5, 5, 5, 9, 12], [1, 2, 2, 4, 5, 8, 9, 10, 11, 12, 12, 13, 20]
+    as_of = dt.date(2026, 6, 1)
+    log, actions = [], []
+    for i, days in enumerate(closed):
+        log += [(f"c{i}", "2026-01-01T23:00", "Open", None), (f"c{i}", (dt.date(2026, 1, 1) + dt.timedelta(days=days)).isoformat(), "Closed", None), (f"c{i}", "2026-03-01", "Closed", None)]
+    for i, days in enumerate(watched):
+        log += [(f"w{i}", (as_of - dt.timedelta(days=days)).isoformat(), "Closed", None), (f"w{i}", as_of.isoformat(), None if i % 2 else "closed", None), (f"w{i}", "2026-06-02", "Closed", None)]
+    actions = frame(spark, "issues_actions", [{"action_id": a, "severity": "High"} for a in {a for a, *_ in log}] * 2)
+    share, expected = 1.0, []
+    for days in (2, 5, 9, 12):
+        at_risk = sum(d >= days for d in closed + watched)
+        share *= 1 - closed.count(days) / at_risk
+        expected.append(("High", days, at_risk, closed.count(days), pytest.approx(share)))
+    assert expected[0][2:4] == (19, 2) and expected[3][2:4] == (5, 1)
+    got = history.action_closure_survival(changes(spark, *log), actions, as_of).orderBy("days").collect()
+    assert [tuple(r) for r in got] == expected
+
+
+def test_last_open_action_ends_the_survival(spark):
+    log = changes(spark, ("a", "2026-01-01", "Open", None), ("a", "2026-01-04", "Closed", None))
+    assert rows(history.action_closure_survival(log, frame(spark, "issues_actions", [{"action_id": "a"}, {"action_id": "never changed"}]))) == [(None, 3, 1, 1, 0.0)]
+
+
+def test_paths_of_incidents(spark):
+    start = dt.datetime(2026, 1, 1)
+    log = [("a", 0, "Assigned"), ("a", 2, "Resolved"), ("a", 3, "Assigned"), ("a", 9, "Resolved"), ("b", 0, "Assigned"), ("b", 1, "Assigned"), ("b", 4.5, "Resolved"),
+           ("b", 5, "Assigned"), ("b", 5, "Resolved"), ("c", 0, None), ("c", 1, "resolved")]
+    log = frame(spark, "incident_changes", [{"change_id": i, "incident_id": k, "changed_at": start + dt.timedelta(hours=h), "state": s} for i, (k, h, s) in enumerate(log)])
+    reopened = "Assigned > Resolved > Assigned > Resolved"
+    assert rows(history.incident_state_paths(log.unionByName(log).repartition(3))) == sorted([
+        (reopened, 1, "Assigned", 2, 3.25), (reopened, 2, "Resolved", 2, 0.75), (reopened, 3, "Assigned", 2, 3.0), (reopened, 4, "Resolved", 2, None),
+        ("(none) > resolved", 1, "(none)", 1, 1.0), ("(none) > resolved", 2, "resolved", 1, None)], key=str)
+
+
+def test_failure_rates_that_shift(spark, owned):
+    """The rate rises from a tenth to a half on day 40; without that, chance alone is no shift."""
+    def tested(control, rate):
+        return [(control, day("2026-01-01") + dt.timedelta(days=i // 10), "Fail" if i % 10 < 10 * rate(i // 10) else ("Partial", "Pass")[i % 2]) for i in range(800)]
+
+    log = tested("C", lambda d: 0.5 if d >= 40 else 0.1) + tested("unknown", lambda d: 0.2) + [("even", day("2026-01-01"), "Fail"), ("C", day("2026-01-01"), "fail")]
+    tests = frame(spark, "control_tests", [{"test_id": i, "control_id": c, "test_date": d, "test_result": t} for i, (c, d, t) in enumerate(log)])
+    controls = owned.controls.unionByName(frame(spark, "controls", [{"control_id": "even", "risk_id": "E"}]))
+    risks = owned.risks.unionByName(frame(spark, "risks", [{"risk_id": "E", "risk_category": "Even"}]))
+    got = {r.risk_category: tuple(r)[1:] for r in assurance.failure_rate_shifts(tests.unionByName(tests), controls, risks).collect()}
+    assert got["Access"] == (800, day("2026-02-10"), 0.1, 0.5, pytest.approx(2 * (40 * math.log(1 / 3) + 360 * math.log(9 / 7) + 200 * math.log(5 / 3) + 200 * math.log(5 / 7))), True)
+    assert got["Even"] == (1, None, None, None, None, False)
+    assert got[None][0] == 800 and got[None][4] == pytest.approx(0, abs=1e-9) and not got[None][5]
+
+
 def test_incident_trend(spark):
     opened = dt.datetime(2026, 4, 30, 12)
     incidents = frame(spark, "incidents", [{"incident_id": i, "severity": None, "sla_breached": s, "opened_at": opened} for i, s in (("a", 1), ("a", 1), ("b", None))])

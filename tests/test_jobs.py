@@ -1,6 +1,5 @@
 """Writing jobs: per-date partition replacement, views, backfill reruns and register intake."""
 
-import dataclasses
 import datetime as dt
 import os
 
@@ -13,7 +12,7 @@ from riskloom.jobs.export import REPORTS, read_report, refresh_reports, store_co
 from riskloom.jobs.views import publish_report_views, publish_store_views, view_row_counts
 from riskloom.plans.scorecards import executive_summary_ranked
 from riskloom.sources.intake import register_intake
-from riskloom.sources.registers import MissingColumnError, read_register
+from riskloom.sources.registers import MissingColumnError, Registers, read_register
 
 
 def _sample(spark, overdue_days=5):
@@ -53,14 +52,18 @@ def test_a_stopped_run_leaves_readers_on_the_complete_one(spark, scratch):
     refresh_reports(spark, _sample(spark), AS_OF, scratch)
     regs = _sample(spark, overdue_days=50)
     stopped = F.when(F.col("action_id") == "A1", F.raise_error(F.lit("run stopped"))).otherwise(F.col("action_id"))
-    broken = dataclasses.replace(regs, issues_actions=regs.issues_actions.withColumn("action_id", stopped))
+    broken = Registers(**{**dict(regs.items()), "issues_actions": regs.issues_actions.withColumn("action_id", stopped)})
     with pytest.raises(Exception, match="run stopped"):
         refresh_reports(spark, broken, AS_OF, scratch)
     assert len({read_report(spark, scratch, name, AS_OF).first()["run_id"] for name in ("risk_base", "overdue_actions")}) == 1
     assert read_report(spark, scratch, "risk_base").count() == 1
+    # A repeated run has tables of its own, so each table has every row once, however it is read.
+    refresh_reports(spark, regs, AS_OF, scratch)
+    tables = [os.path.join(scratch, run, "risk_base") for run in os.listdir(scratch) if run != "_runs"]
+    assert [spark.read.parquet(table).count() for table in tables if os.path.exists(os.path.join(table, "_SUCCESS"))] == [1, 1, 1]
     # Rows lost from a stored table are an error, not a smaller count.
-    read_report(spark, scratch, "risk_base").limit(0).drop("as_of", "run_id").write.mode("overwrite").parquet(
-        os.path.join(scratch, "risk_base", f"as_of={AS_OF}", "run_id=" + read_report(spark, scratch, "risk_base").first()["run_id"]))
+    run_id = read_report(spark, scratch, "risk_base").first()["run_id"]
+    read_report(spark, scratch, "risk_base").limit(0).write.mode("overwrite").parquet(os.path.join(scratch, run_id, "risk_base"))
     with pytest.raises(Exception, match="missing or repeated in risk_base"):
         store_counts(spark, scratch, AS_OF).collect()
 

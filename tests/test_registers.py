@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.sources.intake import intake_register
-from riskloom.sources.registers import MissingColumnError, read_register
+from riskloom.sources.registers import MissingColumnError, load_registers, read_register
 from riskloom.sources.schemas import REGISTER_SCHEMAS
 
 CONTROLS = "control_id,risk_id,control_name,control_type,frequency,control_owner,control_status,key_control\n"
@@ -35,3 +35,20 @@ def test_fractions_and_missing_columns(spark, tmp_path):
     spark.createDataFrame(rows, schema).drop("risk_status").write.parquet(str(tmp_path / "less/risks.parquet"))
     with pytest.raises(MissingColumnError):
         read_register(spark, str(tmp_path / "less"), "risks")
+
+
+def test_registers_are_read_on_first_use(spark, tmp_path):
+    def delivered(names):
+        rows = spark.createDataFrame([("R1",)], "risk_id string").selectExpr(*(f"CAST({'risk_id' if n == 'risk_id' else 'NULL'} AS {t}) AS {n}" for n, t in names))
+        rows.write.mode("overwrite").parquet(str(tmp_path / "risks.parquet"))
+
+    columns = [(f.name, f.dataType.simpleString()) for f in REGISTER_SCHEMAS["risks"].fields]
+    delivered(columns)
+    found = load_registers(spark, str(tmp_path))  # no other register is there
+    assert found.risks is found.risks and found.risks.first().risk_id == "R1"
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        found.controls
+    # A later delivery is looked at anew.
+    delivered(columns[:-1])
+    with pytest.raises(MissingColumnError):
+        load_registers(spark, str(tmp_path)).risks
