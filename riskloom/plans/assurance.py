@@ -119,3 +119,21 @@ def failure_rate_shifts(control_tests: DataFrame, controls: DataFrame, risks: Da
         F.first("tests").alias("tests"), F.min(F.when(F.col("g") >= F.col("greatest") - 1e-9, split)).alias("s"),
     ).select("risk_category", "tests", F.col("s.test_date").alias("shift_date"), "s.rate_before", "s.rate_after", "s.g",
              F.coalesce(F.col("s.g") >= least_g, F.lit(False)).alias("shifted"))
+
+
+def retest_sample(control_tests: DataFrame, controls: DataFrame, risks: DataFrame, per_theme: int = 25, seed: int = 1) -> DataFrame:
+    """Tests for an independent reviewer to repeat: ``per_theme`` of each risk theme, or all if there are fewer.
+
+    They are drawn one by one without replacement, with chances in proportion to the residual score of the risk.
+    Each test gets an exponential waiting time with its score as the rate, and the shortest ones are taken, which
+    gives that very order of drawing.  The times follow from ``seed`` and the test's id alone, so a repetition
+    draws the same tests.  Each task hands on its own shortest ones only.
+    """
+    tests = control_tests.filter(F.col("test_result").isin(*RATED)).select("test_id", "control_id", "test_result")
+    weights = controls.select("control_id", "risk_id").join(risks.select("risk_id", "risk_category", "residual_score"), "risk_id").filter("residual_score > 0")
+    eligible = tests.join(weights.drop("risk_id").distinct(), "control_id").distinct()
+    # 53 bits of a hash, as a number between 0 and 1.
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.xxhash64("test_id", F.lit(seed))), 11) + 0.5) / 2.0**53
+    order = Window.partitionBy("risk_category").orderBy("waiting", "test_id")
+    drawn = eligible.withColumn("waiting", -F.log(chance) / F.col("residual_score")).withColumn("draw", F.row_number().over(order)).filter(F.col("draw") <= per_theme)
+    return drawn.select("risk_category", "draw", "test_id", "control_id", "test_result", "residual_score")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy as P
-from riskloom.functions.columns import count_where, date_lit, days_between, is_open, rounded_ratio_2dp
+from riskloom.functions.columns import count_where, date_lit, days_between, first_match, is_open, rounded_ratio_2dp
 from riskloom.plans.actions import test_key, trace_actions
 from riskloom.plans.risks import risk_base
 from riskloom.sources.registers import Registers
@@ -191,6 +191,13 @@ def open_actions_at_incident(changes: DataFrame, r: Registers) -> DataFrame:
     return known.unionByName(unplaced.withColumns({f"{c}_actions": F.lit(0).cast("long") for c in ("open", "overdue")}))
 
 
+def action_spans(changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """(action_id, raised, closed) as dates: the first change, and the last closure if the action is closed at ``as_of``."""
+    final = in_final_run("action_id", "status", P.CLOSED)
+    return changes.filter(up_to("changed_at", as_of)).select("action_id", "changed_at", final.alias("final")).groupBy("action_id").agg(
+        F.min("changed_at").cast("date").alias("raised"), F.min(F.when(F.col("final"), F.col("changed_at"))).cast("date").alias("closed"))
+
+
 def action_closure_survival(changes: DataFrame, actions: DataFrame, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
     """Share of actions still open after so many days, per severity, for each number of days after which one closed.
 
@@ -198,11 +205,8 @@ def action_closure_survival(changes: DataFrame, actions: DataFrame, as_of: dt.da
     long as it has been watched, and is never taken as closed.  An action that was reopened closes when it did so
     for the last time.
     """
-    final = in_final_run("action_id", "status", P.CLOSED)
-    spans = changes.filter(up_to("changed_at", as_of)).select("action_id", "changed_at", final.alias("final")).groupBy("action_id").agg(
-        F.min("changed_at").cast("date").alias("start"), F.min(F.when(F.col("final"), F.col("changed_at"))).cast("date").alias("closed"))
-    spans = actions.select("action_id", "severity").distinct().join(spans, "action_id")
-    days = days_between("start", F.coalesce("closed", date_lit(as_of)))
+    spans = actions.select("action_id", "severity").distinct().join(action_spans(changes, as_of), "action_id")
+    days = days_between("raised", F.coalesce("closed", date_lit(as_of)))
     counts = spans.groupBy("severity", days.alias("days")).agg(F.count(F.lit(1)).alias("actions"), F.count("closed").alias("closed_actions"))
     longer = Window.partitionBy("severity").orderBy(F.desc("days"))
     counts = counts.withColumn("at_risk", F.sum("actions").over(longer)).filter("closed_actions > 0")
@@ -225,3 +229,35 @@ def incident_state_paths(changes: DataFrame) -> DataFrame:
     return (steps.select(path.alias("path"), "steps", F.posexplode("steps").alias("place", "at"))
             .groupBy("path", (F.col("place") + 1).alias("step"), F.col("at.state").alias("state"))
             .agg(F.count(F.lit(1)).alias("incidents"), F.avg(hours).alias("avg_hours")))
+
+
+def repeat_findings(changes: DataFrame, r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, window_days: int = 365) -> DataFrame:
+    """Actions raised on an application within ``window_days`` after one of the same title was closed there.
+
+    Closures are summed per application, title and day before a window looks back over the days, so actions of the
+    same title never meet one by one.
+    """
+    group = ["application_id", "action_title"]
+    actions = r.issues_actions.select("action_id", "action_title").distinct().join(action_applications(r), "action_id").join(action_spans(changes, as_of), "action_id")
+    closed = actions.filter("closed IS NOT NULL").select(*group, F.col("closed").alias("day"), "action_id")
+    days = closed.unionByName(actions.select(*group, F.col("raised").alias("day")), allowMissingColumns=True).groupBy(*group, "day").agg(
+        F.count("action_id").alias("closures"), F.max("action_id").alias("last_id"))
+    before = Window.partitionBy(*group).orderBy(F.unix_date("day")).rangeBetween(-window_days, -1)
+    latest = F.max(F.when(F.col("closures") > 0, F.struct("day", "last_id"))).over(before)
+    days = days.select(*group, F.col("day").alias("raised"), F.sum("closures").over(before).alias("earlier_actions"), latest.alias("latest")).filter("earlier_actions > 0")
+    return actions.join(days, [*group, "raised"]).select(
+        "action_id", *group, F.col("raised").alias("raised_on"), "earlier_actions", F.col("latest.last_id").alias("previous_action_id"),
+        F.col("latest.day").alias("previous_closed_on"))
+
+
+def action_log_reconciliation(changes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Actions whose register entry differs from their last change, or that one of both lacks."""
+    entry = actions.select("action_id", F.struct(F.col("status").alias("register_status"), F.col("due_date").alias("register_due_date")).alias("entry")).distinct()
+    last = changes.groupBy("action_id").agg(F.max_by(F.struct(
+        F.col("status").alias("logged_status"), F.col("due_date").alias("logged_due_date"), F.col("changed_at").alias("last_changed_at")), place()).alias("last"))
+    both = entry.join(last, "action_id", "full")
+    status = ~F.col("entry.register_status").eqNullSafe(F.col("last.logged_status"))
+    due = ~F.col("entry.register_due_date").eqNullSafe(F.col("last.logged_due_date"))
+    difference = first_match([(F.col("last").isNull(), "not in log"), (F.col("entry").isNull(), "not in register"),
+                              (status & due, "both"), (status, "status"), (due, "due date")], None)
+    return both.select("action_id", difference.alias("difference"), "entry.*", "last.*").filter(F.col("difference").isNotNull())

@@ -56,14 +56,30 @@ def open_risk_rollup(risks: DataFrame, keys: Sequence[str], policy: P.Policy = P
     (the unit view); otherwise rows are counted (the theme view).
     ``unscored`` is the mean of a group without any score, NULL by default.
     """
+    return risks.filter(is_open("risk_status", P.CLOSED)).groupBy(*keys).agg(*risk_figures(policy, distinct, unscored))
+
+
+def risk_figures(policy: P.Policy, distinct: bool, unscored: Column | None = None) -> list[Column]:
+    """The aggregates of ``open_risk_rollup``."""
     counts = ([F.countDistinct("application_id").alias("applications_with_risks"),
                F.countDistinct("risk_id").alias("total_risks")] if distinct
               else [F.count(F.lit(1)).alias("total_risks")])
-    return (risks.filter(is_open("risk_status", P.CLOSED)).groupBy(*keys)
-            .agg(*counts, count_where(is_high(policy)).alias("high_residual_risks"),
-                 (mean_2dp("residual_score") if unscored is None else
-                  F.when(F.count("residual_score") == 0, unscored).otherwise(mean_2dp("residual_score")))
-                 .alias("avg_residual_score")))
+    mean = mean_2dp("residual_score")
+    return [*counts, count_where(is_high(policy)).alias("high_residual_risks"),
+            (mean if unscored is None else F.when(F.count("residual_score") == 0, unscored).otherwise(mean)).alias("avg_residual_score")]
+
+
+def exposure_subtotals(base: DataFrame, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
+    """Open-risk figures by unit, theme and criticality, with every subtotal up to the grand total.
+
+    ``all_units``, ``all_themes`` and ``all_criticalities`` tell a total, whose column is NULL, from a group of rows
+    that have NULL there.
+    """
+    keys = {"business_unit": "all_units", "risk_category": "all_themes", "criticality": "all_criticalities"}
+    totals = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    grouped = base.filter(is_open("risk_status", P.CLOSED)).cube(*keys)
+    figures = ["applications_with_risks", "total_risks", "high_residual_risks", "avg_residual_score"]
+    return grouped.agg(*totals, *risk_figures(policy, distinct=True)).select(*keys, *keys.values(), *figures)
 
 
 def control_rollup(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

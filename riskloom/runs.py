@@ -21,6 +21,7 @@ from riskloom.plans import controls as C
 from riskloom.plans import dashboard as D
 from riskloom.plans import estimates as E
 from riskloom.plans import history as H
+from riskloom.plans import patterns as PT
 from riskloom.plans import profiles as PR
 from riskloom.plans import quality as Q
 from riskloom.plans import risks as R
@@ -299,6 +300,18 @@ def action_closure_survival(spark: SparkSession, data_dir: str, as_of: AsOf = P.
     return H.action_closure_survival(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir).issues_actions, as_of)
 
 
+def repeat_findings(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF) -> DataFrame:
+    return H.repeat_findings(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir), as_of)
+
+
+def action_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.action_log_reconciliation(read_register(spark, data_dir, "action_changes"), _regs(spark, data_dir).issues_actions)
+
+
+def incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.incident_bursts(_regs(spark, data_dir).incidents)
+
+
 def incident_state_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.incident_state_paths(read_register(spark, data_dir, "incident_changes"))
 
@@ -312,6 +325,20 @@ def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AS.failure_rate_shifts(r.control_tests, r.controls, r.risks)
 
 
+def controls_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return PT.controls_failing_together(r.control_tests, r.controls, r.risks)
+
+
+def retest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return AS.retest_sample(r.control_tests, r.controls, r.risks)
+
+
+def exposure_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.exposure_subtotals(_base(spark, data_dir)[1])
+
+
 def control_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return AS.control_failure_streaks(_regs(spark, data_dir).control_tests)
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import policy as P
 from riskloom.functions.columns import count_where
 from riskloom.plans.controls import TEST_COUNT_COLUMNS, result_counts
+from riskloom.plans.patterns import incident_bursts
 from riskloom.sources.schemas import CHANGE_LOG_SCHEMAS, CONTROL_TESTS, INCIDENTS
 from riskloom.streaming.changelog import compact_changelog, latest_rows, write_changelog
 from riskloom.sources.registers import is_missing
@@ -109,6 +110,21 @@ def current_unit_incidents(spark: SparkSession, sink: str) -> DataFrame:
         F.sum("sla_rows").cast("long").alias("sla_breached_incidents"))
 
 
+# ---------------------------------------------------------------- bursts of incidents
+
+def incident_burst_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_files: int | None = None) -> StreamingQuery:
+    """Store incidents as they arrive, for ``current_incident_bursts``.
+
+    An incident that arrives late can join two bursts, so bursts are formed from the stored incidents when they
+    are read.  The stream itself keeps no state.
+    """
+    return _run(_source(spark, landing, INCIDENTS, max_files), checkpoint, sink)
+
+
+def current_incident_bursts(spark: SparkSession, sink: str, gap_days: int = 7, min_incidents: int = 3) -> DataFrame:
+    return incident_bursts(spark.read.schema(INCIDENTS).parquet(sink), gap_days, min_incidents)
+
+
 # ---------------------------------------------------------------- current state of remediation actions
 
 def action_register_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str,
