@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +30,29 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """Digests of every text kept so far, in ``folder``.
 
-    Opening the same folder again, in this or a later session, continues the index; ``buckets``
-    must then be the number it was created with.  Choose it so that a bucket of the final index
-    fits a task (about 40 bytes a text).
+    Opening the same folder again, in this or a later session, continues the index.  It keeps the
+    number of ``buckets`` it was created with (64 unless given), which is stored beside it; asking
+    for another one is an error.  Choose it so that a bucket of the final index fits a task (about
+    40 bytes a text).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        folder = folder.rstrip("/")
+        try:
+            known = spark.read.schema("buckets int").parquet(f"{folder}_buckets").first()["buckets"]
+        except AnalysisException as error:  # a new index
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            known = buckets or 64
+            spark.range(1).selectExpr(f"{known} AS buckets").coalesce(1).write.parquet(f"{folder}_buckets")
+        if buckets not in (None, known):
+            raise ValueError(f"the index in {folder} has {known} buckets, not {buckets}")
+        self.spark, self.buckets = spark, known
         self.name = "text_digests_" + hashlib.md5(folder.encode()).hexdigest()
         location = folder.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {known} BUCKETS LOCATION '{location}'"
         )
 
     def entries(self) -> DataFrame:

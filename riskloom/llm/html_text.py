@@ -1,22 +1,22 @@
 """Main text of web pages, using what pages of one host have in common.
 
-Pages of a host come from a template.  Three of its pages are aligned as trees by simple tree matching:
-text that all three hold in the same place belongs to the template, and places where they differ are
-slots for content.  The aligned template, the wrapper, is then matched with every page of the host, and
-its text is taken out.  Slots also hold menus, adverts, forms or comments that change from page to page;
-markup tells those apart.
+Pages of a host come from a few templates.  Those with the same layout are aligned, as trees, with one of them by
+simple tree matching: text that most of them hold in the same place belongs to the template and is taken out;
+places where they differ are slots for content.  Slots also hold menus, adverts, forms or comments that change
+from page to page; markup tells those apart.
 
-A host with fewer than three different pages has no wrapper, so only markup decides there.
+Pages of a host are compared in groups of up to ``GROUP``, so a host of any size is spread over many tasks.  A
+layout needs three pages that are no copies of each other; otherwise only markup decides.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Set
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,26 +26,29 @@ from riskloom.session import run_folder
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>|<[!?/][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(?<![\w=-])(hidden)\b|aria-hidden\s*=\s*["']?(true)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text, and those that don't outside the article.
-ASIDE = frozenset("nav footer aside form button dialog menu input".split())
+ASIDE = frozenset("nav footer aside button dialog menu input".split())
 OUTSIDE = frozenset(["header"])
 #: Words that mark an element as no part of the article if they are or end its class, id or role.
 MARKS = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related search share sharing sidebar social "
+    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar".split())
 #: Names that do so only as a whole: page builders put every piece of text in a something-widget.
 WHOLE_MARKS = frozenset(["widget", "hidden"])
 #: Words that mark the article itself, wherever they stand in a name.
 MAIN = frozenset(["main", "article"])
+#: Words that mark readers' comments if a name begins or ends with one, unless it only tells whether there may be any.
+COMMENTS = frozenset(["comment", "comments", "disqus"])
+COMMENT_STATE = frozenset(["open", "closed", "enabled", "disabled"])
 #: Stands for an element that its own attributes hide; no class has this name.
 HIDDEN = "[hidden]"
 DEEPEST = 150
-RUN_ENDS = 3
+GROUP = 64
 #: Elements whose end tag may be left out: those that the next one ends, and how far out these are looked for.
 CELLS = frozenset(["td", "th"])
 ENDED = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
@@ -55,10 +58,10 @@ ENDED = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset
 class Node:
     """An element with its children, or a piece of text (tag ``#``)."""
 
-    __slots__ = ("tag", "marks", "kids", "text")
+    __slots__ = ("tag", "marks", "kids", "text", "place")
 
-    def __init__(self, tag: str, marks: frozenset = frozenset(), text: str = ""):
-        self.tag, self.marks, self.text = tag, marks, text
+    def __init__(self, tag: str, marks: frozenset = frozenset(), text: str = "", place: int = -1):
+        self.tag, self.marks, self.text, self.place = tag, marks, text, place
         self.kids: list[Node] = []
 
 
@@ -77,13 +80,15 @@ def _marks(attributes: str) -> frozenset:
                     own = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", part)]
                     words.update(own[-1:] if len(own) == 1 else [word for word in own[-1:] if word not in WHOLE_MARKS])
                     words.update(MAIN.intersection(own))
+                    if own and own[0] in COMMENTS and own[-1] not in COMMENT_STATE:
+                        words.add(own[0])
     return frozenset(words)
 
 
 def parse(page: str) -> Node:
     """The page's tree.  Unclosed elements end where their parents do or, as for p, li or td, where the next one starts.
 
-    What lies deeper than ``DEEPEST`` becomes children of the element at that depth.
+    Texts are numbered by where they begin.  What lies deeper than ``DEEPEST`` becomes children of the element at that depth.
     """
     root = Node("html")
     stack, at = [root], 0
@@ -95,7 +100,7 @@ def parse(page: str) -> Node:
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:token.start()])))
+            stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:token.start()]), place=at))
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag or tag in ("html", "body"):
@@ -130,107 +135,160 @@ def parse(page: str) -> Node:
             stack.append(node)
             opened[tag] += 1
     if at < len(page):
-        stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:])))
+        stack[min(len(stack), DEEPEST) - 1].kids.append(Node("#", text=html.unescape(page[at:]), place=at))
     return root
 
 
-def _outline(kids: list[Node]) -> list[Node]:
-    """Children without blank text; of a long run of like elements only the ends, as its middle is content."""
-    kids = [k for k in kids if k.tag != "#" or k.text.strip()]
-    kept = []
-    for i, kid in enumerate(kids):
-        before, after = kids[max(0, i - RUN_ENDS):i], kids[i + 1:i + 1 + RUN_ENDS]
-        if len(before) < RUN_ENDS or len(after) < RUN_ENDS or any(k.tag != kid.tag for k in before + after):
-            kept.append(kid)
-    return kept
+class _Outline:
+    """The part of a page that holds texts which another page has too, with a hash of each element's content."""
 
+    __slots__ = ("tag", "key", "kids", "places")
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the best alignment of two trees that keeps order and depth.
+    def __init__(self, node: Node, wanted: set[int]):
+        self.tag, self.kids, self.places = node.tag, [], []
+        if node.tag == "#":
+            self.key = hash(" ".join(node.text.split()))
+            self.places = [node.place] if self.key in wanted else []
+        else:
+            self.kids = [kid for kid in (_Outline(kid, wanted) for kid in node.kids) if kid.places]
+            self.places = [place for kid in self.kids for place in kid.places]
+            self.key = hash((node.tag, *(kid.key for kid in self.kids)))
 
-    Returns its weight and the pairs of text nodes in it; equal texts weigh more.
-    """
+
+def _texts(node: Node, inside: bool = False) -> Iterator[tuple[int, int, int, bool]]:
+    """(place, hash, length, inside the article) of each text."""
+    inside = inside or node.tag in ("article", "main")
+    if node.tag == "#" and (words := node.text.split()):
+        text = " ".join(words)
+        yield node.place, hash(text), len(text), inside
+    for kid in node.kids:
+        yield from _texts(kid, inside)
+
+
+def _aligned(a: _Outline, b: _Outline) -> list[tuple[int, int]]:
     if a.tag != b.tag:
-        return 0, []
-    if a.tag == "#":
-        return (3 if a.text.split() == b.text.split() else 1), [(a, b)]
-    above: list[tuple[int, list]] = [(0, [])] * (len(right := _outline(b.kids)) + 1)
-    for x in _outline(a.kids):
-        row = [(0, [])]
-        for j, y in enumerate(right):
-            best = max(above[j + 1], row[j], key=lambda found: found[0])
-            if x.tag == y.tag:
-                weight, pairs = match(x, y)
-                if above[j][0] + weight > best[0]:
-                    best = (above[j][0] + weight, above[j][1] + [pairs])
+        return []
+    return list(zip(a.places, b.places)) if a.key == b.key else _aligned_lists(a.kids, b.kids)
+
+
+def _aligned_lists(a: list[_Outline], b: list[_Outline]) -> list[tuple[int, int]]:
+    """Align children in order.  Equal ones at both ends and equal ones that are unique go first; the gaps between are tried in full."""
+    pairs: list[tuple[int, int]] = []
+    start, end = 0, 0
+    while start < min(len(a), len(b)) and a[start].key == b[start].key:
+        pairs += zip(a[start].places, b[start].places)
+        start += 1
+    while end < min(len(a), len(b)) - start and a[-1 - end].key == b[-1 - end].key:
+        end += 1
+        pairs += zip(a[-end].places, b[-end].places)
+    a, b = a[start:len(a) - end], b[start:len(b) - end]
+    if not a or not b:
+        return pairs
+    times_a, times_b = Counter(kid.key for kid in a), Counter(kid.key for kid in b)
+    where = {kid.key: j for j, kid in enumerate(b)}
+    unique = [(i, where[kid.key]) for i, kid in enumerate(a) if times_a[kid.key] == 1 == times_b[kid.key]]
+    if unique:
+        # The longest rising sequence of places keeps the order on both sides.
+        last, chain, ends = [], [-1] * len(unique), []
+        for at, (_, j) in enumerate(unique):
+            k = bisect_left(ends, j)
+            ends[k:k + 1], last[k:k + 1] = [j], [at]
+            chain[at] = last[k - 1] if k else -1
+        anchors, at = [(len(a), len(b))], last[-1]
+        while at >= 0:
+            anchors.append(unique[at])
+            at = chain[at]
+        i = j = 0
+        for next_i, next_j in reversed(anchors):
+            pairs += _aligned_lists(a[i:next_i], b[j:next_j])
+            if next_i < len(a):
+                pairs += zip(a[next_i].places, b[next_j].places)
+            i, j = next_i + 1, next_j + 1
+        return pairs
+    above: list[list] = [[]] * (len(b) + 1)
+    for x in a:
+        row: list[list] = [[]]
+        for j, y in enumerate(b):
+            best = max(above[j + 1], row[j], key=len)
+            if len(above[j]) + min(len(x.places), len(y.places)) > len(best) and len(found := above[j] + _aligned(x, y)) > len(best):
+                best = found
             row.append(best)
         above = row
-    return above[-1][0] + 1, [pair for pairs in above[-1][1] for pair in pairs]
+    return pairs + above[-1]
 
 
-def induce(pages: list[str]) -> str | None:
-    """The wrapper of a host from a few of its pages, as JSON; None if they share no text in place.
+def match(a: Node, b: Node) -> list[tuple[int, int]]:
+    """Places of equal texts in an alignment of two trees that keeps order and depth.
 
-    Pages that are nearly the same, or whose articles share half their text, are copies and say nothing
-    about the template.
+    Elements without a text that the other page has can't add to it and are left out from the start.
     """
-    first, *others = [parse(page) for page in pages]
-
-    def texts(node: Node, inside: bool) -> set[int]:
-        inside = inside or node.tag in ("article", "main")
-        return {id(node)} if inside and node.tag == "#" else {found for kid in node.kids for found in texts(kid, inside)}
-
-    def copied(pairs: list[tuple[Node, Node]], most: float) -> bool:
-        same = sum(len(x.text) for x, y in pairs if x.text.split() == y.text.split())
-        return same > most * sum(len(x.text) for x, _ in pairs)
-
-    written = texts(first, False)
-    constant: set[int] | None = None
-    for other in others:
-        pairs = match(first, other)[1]
-        same = [x for x, y in pairs if x.text.split() == y.text.split()]
-        if copied(pairs, 0.9) or copied([pair for pair in pairs if id(pair[0]) in written], 0.5):
-            return None
-        constant = {id(x) for x in same} & (constant if constant is not None else {id(x) for x in same})
-
-    def pruned(node: Node) -> list | None:
-        if node.tag == "#":
-            return ["#", " ".join(node.text.split())] if id(node) in constant else None
-        kids = [kid for kid in map(pruned, node.kids) if kid]
-        return [node.tag, kids] if kids else None
-
-    return json.dumps(tree) if constant and (tree := pruned(first)) else None
-
-
-@lru_cache(256)
-def _wrapper(text: str) -> Node:
-    def built(tree: list) -> Node:
-        node = Node(tree[0], text=tree[1] if tree[0] == "#" else "")
-        node.kids = [] if tree[0] == "#" else [built(kid) for kid in tree[1]]
-        return node
-
-    return built(json.loads(text))
-
-
-def main_text(page: str, wrapper: str | None = None) -> str:
-    """The article's text: each block's white space made single spaces, blocks joined by a space."""
-    root = parse(page)
-    template = set()
-    if wrapper:
-        template = {id(y) for x, y in match(_wrapper(wrapper), root)[1] if x.text.split() == y.text.split()}
+    shared = {key for _, key, _, _ in _texts(a)} & {key for _, key, _, _ in _texts(b)}
+    return _aligned(_Outline(a, shared), _Outline(b, shared))
+
+
+def _layout(root: Node) -> tuple:
+    """Tags of the page's elements and of their children; several alike in a row count as one."""
+    def tags(node: Node) -> list[str]:
+        return [tag for tag, _ in groupby(kid.tag for kid in node.kids if kid.tag != "#")]
+
+    outline = ((kid.tag, *tags(kid)) for kid in root.kids if kid.tag not in ("#", "head", "meta", "link", "p"))
+    return tuple(kind for kind, _ in groupby(outline))
+
+
+def template_places(pages: list[Node]) -> list[set[int]]:
+    """For each page of one host, the places of its texts that belong to a template."""
+    found: list[set[int]] = [set() for _ in pages]
+    layouts: dict[tuple, list[int]] = {}
+    for i, page in enumerate(pages):
+        layouts.setdefault(_layout(page), []).append(i)
+    groups = sorted(layouts.values(), key=len)
+    # Layouts too rare to learn from are compared with the commonest one.
+    rare = [i for group in groups[:-1] if len(group) < 3 for i in group]
+    for group in [*(group for group in groups[:-1] if len(group) > 2), groups[-1] + rare]:
+        first = pages[group[0]]
+        texts = {place: (length, inside) for place, _, length, inside in _texts(first)}
+        every = sum(length for length, _ in texts.values())
+        written = sum(length for length, inside in texts.values() if inside)
+        pairs = {i: match(first, pages[i]) for i in group[1:]}
+        counts: Counter[int] = Counter()
+        others = 0
+        for same in pairs.values():
+            # A page that repeats most of the first one, or half of its article, is a copy and says nothing about the template.
+            if 10 * sum(texts[x][0] for x, _ in same) <= 9 * every and 2 * sum(texts[x][0] for x, _ in same if texts[x][1]) <= written:
+                others += 1
+                counts.update(x for x, _ in same)
+        constant = {x for x, n in counts.items() if n >= 2 and 2 * n >= others}
+        found[group[0]] = constant
+        for i, same in pairs.items():
+            found[i] = {y for x, y in same if x in constant}
+    return found
+
+
+def main_text(page: str | Node, template: Set[int] = frozenset()) -> str:
+    """The article's text without that at the places of the template.
+
+    Each block's white space is made single spaces, and blocks are joined by a space.
+    """
+    root = page if isinstance(page, Node) else parse(page)
 
-    def written(node: Node, inside: bool = False) -> int:
-        """Length of the text in paragraphs."""
+    def written(node: Node, inside: bool) -> int:
+        """Length of the text in paragraphs, or of all text if ``inside`` is true."""
         inside = inside or node.tag == "p"
         return len(node.text.strip()) * inside + sum(written(kid, inside) for kid in node.kids)
 
-    everything = written(root)
+    # A page without paragraphs is weighed by all its text.
+    plain = not written(root, False)
+    everything = written(root, plain)
 
     def left_out(node: Node, marks: frozenset = MARKS | WHOLE_MARKS) -> bool:
         """Whether an element is no part of the article; a name alone never takes the page's main text away."""
-        if node.tag in ASIDE or HIDDEN in node.marks:
+        if node.tag in ASIDE or HIDDEN in node.marks or node.marks & COMMENTS:
             return True
-        return bool(node.marks & marks) and node.tag not in ("article", "main") and 2 * written(node) <= everything
+        vague = node.tag == "form" or bool(node.marks & marks) and node.tag not in ("article", "main")
+        return vague and 2 * written(node, plain) <= everything and not (node.tag == "form" and holds_article(node))
+
+    def holds_article(node: Node) -> bool:
+        return any(kid.tag in ("article", "main") or holds_article(kid) for kid in node.kids)
 
     def articles(node: Node) -> list[Node]:
         if left_out(node):
@@ -260,7 +318,7 @@ def main_text(page: str, wrapper: str | None = None) -> str:
             walk(kid, bool(found))
         blocks.append([])
     # A block goes if all of its text is the template's; fixed words around a varying one stay.
-    kept = [block for block in blocks if any(node.text.strip() and id(node) not in template for node in block)]
+    kept = [block for block in blocks if any(node.text.strip() and node.place not in template for node in block)]
     return " ".join(" ".join("".join(node.text for node in block).split()) for block in kept)
 
 
@@ -273,24 +331,16 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     folder = run_folder(spark, "html")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     sources = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    chosen = sources.groupBy("host").agg(F.array_distinct(F.array(
-        F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id")))).alias("ids"))
-    chosen = chosen.where("size(ids) >= 3").select(F.explode(F.slice("ids", 1, 3)).alias("id"))
-
-    def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [induce(examples) if len(examples) > 2 else None for examples in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["host", "wrapper"])
-
-    examples = sources.where("html IS NOT NULL").join(chosen, "id").groupBy("host").agg(F.sort_array(F.collect_set("html")).alias("examples"))
-    examples.mapInArrow(induced, "host string, wrapper string").where("wrapper IS NOT NULL").write.parquet(folder)
-    wrappers = spark.read.parquet(folder)
+    # A stored table of the hosts that need several groups: Spark knows its size when it plans the join.
+    large = sources.groupBy("host").count().where(F.col("count") > GROUP)
+    large.select("host", F.ceil(F.col("count") / GROUP).alias("groups")).write.parquet(folder)
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("groups")), F.lit(0))
+    grouped = sources.join(spark.read.parquet(folder), "host", "left").select("host", part.alias("part"), "id", "url", "html")
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [main_text(page or "", wrapper) for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["id", "url", "text"])
+    def texts(group: pa.Table) -> pa.Table:
+        found = [parse(page or "") for page in group["html"].to_pylist()]
+        places = template_places(found)
+        return pa.table({"id": group["id"], "url": group["url"], "text": pa.array(map(main_text, found, places), pa.string())})
 
     kind = pages.schema[id_col].dataType.simpleString()
-    return sources.join(wrappers, "host", "left").select("id", "url", "html", "wrapper").mapInArrow(
-        texts, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})
+    return grouped.groupBy("host", "part").applyInArrow(texts, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})

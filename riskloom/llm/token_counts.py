@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the public byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "most")
+#: White space so long that the library's split fails on it (it works one level deeper for each character).
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(2)
@@ -35,6 +38,20 @@ def load_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """Token ids of a text, whatever white space it holds.
+
+    The split takes white space as one piece, but for a last character that has text behind it.  Very long white
+    space is cut out by the same rule and encoded as that piece.
+    """
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:space.start()]) + encoding._encode_single_piece(text[space.start():end].encode())
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> tuple[np.ndarray, int]:
     """Count tokens by section.
 
@@ -69,7 +86,7 @@ def count_tokens(docs: DataFrame, encoding: str, separator: str = "\n", rule: st
             totals, crossing, sections = [], [], []
             for value in batch.column(1):
                 text = value.as_py() or ""
-                ends = np.cumsum(lengths[encoder.encode_ordinary(text)]) if text else np.zeros(0, np.int64)
+                ends = np.cumsum(lengths[encode_text(encoder, text)]) if text else np.zeros(0, np.int64)
                 borders = np.cumsum([len(part) + len(cut) for part in text.encode().split(cut)])
                 borders[-1] -= len(cut)
                 if len(borders) > 1 and borders[-1] == borders[-2]:

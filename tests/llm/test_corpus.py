@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -33,6 +34,22 @@ def test_exact_dedup_and_second_delivery(spark, tmp_path):
     assert exact_dedup.deduplicate(documents(spark, []), index).count() == 0
 
 
+def test_an_index_keeps_its_number_of_buckets(spark, tmp_path):
+    folder = str(tmp_path / "index")
+    texts = documents(spark, [f"text {i}" for i in range(200)])
+    exact_dedup.deduplicate(texts, exact_dedup.DigestIndex(spark, folder, 4)).count()
+    later = spark.newSession()  # its own settings, the same files
+    spark.sql(f"DROP TABLE {exact_dedup.DigestIndex(spark, folder).name}")  # as a new cluster would find it
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(ValueError, match="has 4 buckets, not 8"):
+            exact_dedup.DigestIndex(later, folder, 8)
+        again = texts.withColumn("doc_id", F.col("doc_id") + 1000)
+        assert exact_dedup.deduplicate(again, exact_dedup.DigestIndex(spark, folder)).where("kept").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_lines(spark, keep_first):
     texts = [*ODD, *[f"Shared LINE \nown {i}\n\nshared line" for i in range(4)], "\n".join(["own 1"] * 200 + ["shared line"])]
@@ -142,6 +159,15 @@ def test_secrets_among_many_random_strings_and_behind_names(spark):
     assert (found[398], found[399]) == ([made[-2]], [made[-1][:24]])
 
 
+def test_tokens_of_texts_with_very_long_white_space(spark):
+    encoding, _ = token_counts.load_encoding(os.environ["TOKENIZER_DIR"])
+    for space in (" " * 20_000, " \n" * 10_000, "\n" * 19_999 + " "):
+        for text in (f"a{space}b", f"{space}b c{space}", f"a, {space}\x1c{space}'s", space):
+            assert token_counts.encode_text(encoding, text) == encoding.encode_ordinary(text)
+    row = token_counts.count_tokens(documents(spark, ["a" + " " * 3_000_000 + "b"]), os.environ["TOKENIZER_DIR"]).first()
+    assert row.n_tokens == 3_000_001 and row.section_tokens == [3_000_001]
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -218,3 +244,41 @@ def test_end_tags_left_out_in_long_tables_and_deep_pages():
     deep = "<article>" + "<div>" * 300 + "deep" + "</div>" * 300 + "<p>Last words</p></article>Outside"
     assert html_text.main_text(deep) == "deep Last words"
     assert html_text.main_text("<dl><dt>a<dd>b<dl><dt>c</dl><dt>d</dl>") == "a b c d"
+
+
+def test_quotes_open_values_only_behind_an_equals_sign():
+    assert html_text.main_text("<p title=it's>Text one</p><p>Two isn't</p>") == "Text one Two isn't"
+    assert html_text.main_text("""<p>A <a title="5" tall">link</a> <a href = 'x>y'>too</a></p>""") == "A link too"
+
+
+def test_forms_around_a_page_and_comments():
+    """Comments are made up for the test."""
+    assert html_text.main_text("<form><div>Search</div><p>The story</p></form><form><p>Mail</p></form>") == "Search The story"
+    assert html_text.main_text("<form><div>Only this text</div></form>") == "Only this text"
+    thread = "<div id=comments><article class='comment-body'><p>" + "A very long answer. " * 20 + "</p></article></div>"
+    for page in (f"<article><p>Short story.</p>{thread}</article>", f"<div class=comments-open><p>Short story.</p>{thread}</div>"):
+        assert html_text.main_text(page) == "Short story."
+
+
+def template_page(number, menu, before="", after="Imprint and terms"):
+    entries = "".join(f"<li>{entry}</li>" for entry in menu)
+    words = " ".join(f"w{number * 50 + i}" for i in range(30))
+    return f"<body>{before}<ul>{entries}</ul><div><h1>Title {number}</h1><p>{words}</p></div><div>{after}</div></body>", f"Title {number} {words}"
+
+
+def test_templates_of_a_host(spark):
+    """A long menu goes as a whole, copies don't hide the template, and a second layout is learnt."""
+    menu = [f"Entry {i}" for i in range(10)]
+    made = [template_page(i, menu) for i in range(6)] + [template_page(0, menu)] * 9 + [template_page(i, menu[:3], "<section>Offers</section>") for i in range(20, 25)]
+    rows = [(i, f"https://Host.example/{i}", page) for i, (page, _) in enumerate(made)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(made)}
+    alone = html_text.extract(spark.createDataFrame([(1, None, made[0][0]), (2, None, made[1][0]), (None, None, None)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text.startswith("Entry 0") for r in alone.collect()} == {1: True, 2: True, None: False}
+
+
+def test_long_pages_are_matched_in_seconds():
+    pages = ["<ul><li>Home</li></ul>" + "".join(f"<h2>Part {k * i}</h2><p>{k} {i}</p><p>Read more</p>" for i in range(4000)) for k in (1, 3)]
+    start = time.monotonic()
+    pairs = html_text.match(*map(html_text.parse, pages))
+    assert len(pairs) > 2600 and time.monotonic() - start < 20
