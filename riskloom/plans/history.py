@@ -261,3 +261,33 @@ def action_log_reconciliation(changes: DataFrame, actions: DataFrame) -> DataFra
     difference = first_match([(F.col("last").isNull(), "not in log"), (F.col("entry").isNull(), "not in register"),
                               (status & due, "both"), (status, "status"), (due, "due date")], None)
     return both.select("action_id", difference.alias("difference"), "entry.*", "last.*").filter(F.col("difference").isNotNull())
+
+
+def due_date_alerts(changes: DataFrame) -> DataFrame:
+    """(action_id, alerts) for each action: the days on which it is open past a due date for the first time.
+
+    An alert has a due_date, an alert_date and the status on that day.  Days to come count with the last change, so
+    an alert_date can lie ahead.  Of several changes on one day only the last one holds.  A due date can appear
+    again after a reopening; ``first_alerts`` keeps the earliest.  ``changes`` can also be a stream.
+    """
+    history = F.array_sort(F.collect_set(F.struct("changed_at", "change_id", "status", "due_date")))
+    following = F.slice("history", F.lit(2), F.greatest(F.size("history") - 1, F.lit(0)))
+    steps = F.arrays_zip(F.col("history").alias("change"), following.alias("next"))
+
+    def alert(step: Column) -> Column:
+        due = step["change"]["due_date"]
+        return F.struct(due.alias("due_date"), F.greatest(step["change"]["changed_at"].cast("date"), F.date_add(due, 1)).alias("alert_date"),
+                        step["change"]["status"].alias("status"), step["next"]["changed_at"].cast("date").alias("until"))
+
+    def holds(found: Column) -> Column:
+        before_next = found["until"].isNull() | (found["alert_date"] < found["until"])
+        return found["due_date"].isNotNull() & (found["status"] != P.CLOSED) & before_next
+
+    return changes.groupBy("action_id").agg(history.alias("history")).select(
+        "action_id", F.filter(F.transform(steps, alert), holds).alias("alerts"))
+
+
+def first_alerts(alerts: DataFrame, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+    """One row for each action and due date that it was open past by ``as_of``, from ``due_date_alerts``."""
+    found = alerts.select("action_id", F.explode("alerts").alias("alert")).select("action_id", "alert.*").filter(F.col("alert_date") <= date_lit(as_of))
+    return found.groupBy("action_id", "due_date").agg(F.min(F.struct("alert_date", "status")).alias("first")).select("action_id", "due_date", "first.*")

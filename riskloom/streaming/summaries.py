@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import policy as P
 from riskloom.functions.columns import count_where
 from riskloom.plans.controls import TEST_COUNT_COLUMNS, result_counts
+from riskloom.plans.history import due_date_alerts, first_alerts
 from riskloom.plans.patterns import incident_bursts
 from riskloom.sources.schemas import CHANGE_LOG_SCHEMAS, CONTROL_TESTS, INCIDENTS
 from riskloom.streaming.changelog import compact_changelog, latest_rows, write_changelog
@@ -152,6 +153,23 @@ def compact_actions(spark: SparkSession, sink: str) -> int | None:
     return compact_changelog(spark, sink, ACTION_KEYS, ACTION_VALUES)
 
 
+# ---------------------------------------------------------------- alerts on due dates
+
+def due_date_alert_stream(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_files: int | None = None) -> StreamingQuery:
+    """Keep the alerts of each action whose changes arrive, for ``current_due_date_alerts``.
+
+    The state holds an action's distinct changes, so a late one is put in its place and the action's alerts are
+    stored anew.  Those that it disproves are thereby withdrawn, and one that stands is not repeated.
+    """
+    changes = _source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files)
+    return _run(due_date_alerts(changes), checkpoint, sink)
+
+
+def current_due_date_alerts(spark: SparkSession, sink: str, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+    """Alerts up to ``as_of``; as time passes, later dates give alerts without new changes."""
+    return first_alerts(latest_rows(spark, sink, ["action_id"], ["alerts"]), as_of)
+
+
 # ---------------------------------------------------------------- weekly results with a lateness allowance
 
 def with_week_and_lateness(tests: DataFrame) -> DataFrame:

@@ -200,6 +200,24 @@ def test_action_stream_in_any_order(spark, scratch):
         ("x", None, None, dt.datetime(2025, 3, 1), 3), ("y", "Open", None, dt.datetime(2025, 1, 1), 1)]
 
 
+def test_alerts_follow_moved_due_dates(spark, scratch):
+    """Made of slices in the wrong order: a late change withdraws an alert, and a date set again gives no second one."""
+    log = changes(spark, ("x", "2026-01-01", "Open", "2026-01-10"), ("x", "2026-01-05", "Open", "2026-01-20"), ("x", "2026-01-22", "Overdue", "2026-01-20"),
+                  ("x", "2026-02-01", "Open", "2026-03-01"), ("x", "2026-03-05T08:00", "Open", "2026-01-20"), ("x", "2026-03-05T09:00", "Closed", "2026-01-20"),
+                  ("y", "2026-01-01", "Open", "2026-01-01"), ("y", "2026-01-02T12:00", None, "2026-01-01"), ("y", "2026-01-09", "closed", "2026-01-03"),
+                  ("z", "2026-05-30", "Open", "2026-05-31"), ("late", "2026-06-02", "Open", "2026-01-01"), ("none", "2026-01-01", "Open", None))
+    expected = sorted([("x", day("2026-01-20"), day("2026-01-21"), "Open"), ("x", day("2026-03-01"), day("2026-03-02"), "Open"),
+                       ("y", day("2026-01-03"), day("2026-01-09"), "closed"), ("z", day("2026-05-31"), day("2026-06-01"), "Open")], key=str)
+    assert rows(history.first_alerts(history.due_date_alerts(log.unionByName(log)))) == expected
+    landing, checkpoint, sink = (os.path.join(scratch, p) for p in ("landing", "checkpoint", "sink"))
+    seen = []
+    for part in ("change_id IN (0, 3, 6, 11)", "change_id >= 4", "change_id IN (1, 2)"):
+        log.filter(part).write.mode("append").parquet(landing)
+        summaries.due_date_alert_stream(spark, landing, checkpoint, sink, max_files=1)
+        seen.append(rows(summaries.current_due_date_alerts(spark, sink)))
+    assert ("x", day("2026-01-10"), day("2026-01-11"), "Open") in seen[0] and seen[2] == expected
+
+
 def test_late_actions_are_told_apart(spark):
     """Actions under way are closed in time and others never; later changes don't count."""
     log, start = [], dt.date(2025, 8, 1)
