@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,9 +28,11 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: No piece has a space symbol after another character, or a line break, so tokens never cross these units.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
-#: Words encoded at once, characters of the longest of them, and words whose tokens a task remembers.
+#: Words encoded at once, their characters with padding, and words whose tokens a task remembers.  Words of more than
+#: ``LONG`` characters are cut where no piece has two such neighbours, and what is left so long is padded to equal length.
 BATCH_WORDS = 1 << 15
-LONGEST_BATCHED = 200
+BATCH_CHARACTERS = 1 << 20
+LONG = 100
 KNOWN_WORDS = 500_000
 MET_PAIRS = 1 << 21
 _BASE = 0xD6E8FEB86659FD93
@@ -84,6 +87,7 @@ class PieceModel:
                     self.left[i], self.right[i] = last
                     self.formed[i] = max(rank[i], self.formed[last[0]], self.formed[last[1]])
         self.longest = max(len(p) for p, _ in reachable)
+        self.neighbours = np.unique(np.array([(ord(a) << 21) | ord(b) for p, _ in reachable for a, b in zip(p, p[1:])], np.int64))
         hashes = np.array([np.sum(_spread(np.array([ord(c) for c in p])) * _FORWARD[:len(p)]) for p, _ in reachable], _U64)
         order = np.argsort(hashes)
         self.piece_keys, self.piece_ids = hashes[order], np.array([i for _, i in reachable])[order]
@@ -128,8 +132,16 @@ class PieceModel:
             active, a, b, limit, first_wins = active[go], a[go], b[go], limit[go], ~undo_left[go]
         return fine
 
-    def encode_words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of words of equal length, given as a matrix of code points.
+    def parts(self, word: str) -> list[str]:
+        """Cut a long word where no piece can cross."""
+        if len(word) <= LONG:
+            return [word]
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        cuts = np.flatnonzero(~np.isin((codes[:-1] << 21) | codes[1:], self.neighbours)) + 1
+        return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+
+    def encode_words(self, codes: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words of equal length, given as a matrix of code points, or of those ``sizes`` with padding behind.
 
         Returns the token that ends at each character, or -1 where none does, for the best path, and the
         same shape's mask.  A character without a piece has the token ``size``.
@@ -162,7 +174,7 @@ class PieceModel:
                 if not len(open_rows):
                     break
         chosen = np.zeros((words, length + 1), bool)
-        at = np.full(words, length)
+        at = np.full(words, length) if sizes is None else sizes.copy()
         rows = np.arange(words)
         while len(rows):
             chosen[rows, at[rows]] = True
@@ -173,25 +185,32 @@ class PieceModel:
     def encode_texts(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
         """Token ids of each text.  ``known`` keeps the tokens of words met before."""
         units = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new: dict[int, list[str]] = {}
-        for word in set().union(*units) - known.keys():
-            new.setdefault(len(word), []).append(word)
-        for length, words in new.items():
-            if length > LONGEST_BATCHED:
-                known |= {word: self._encode_long(word) for word in words}
-                continue
-            for at in range(0, len(words), BATCH_WORDS):
-                part = words[at:at + BATCH_WORDS]
-                tokens, chosen = self.encode_words(np.frombuffer("".join(part).encode("utf-32-le"), np.uint32).reshape(len(part), length))
-                ends = np.cumsum(chosen.sum(axis=1))
-                flat = tokens[chosen].astype(np.int32)
-                unknown = np.add.reduceat(flat == self.size, ends - chosen.sum(axis=1)) > 0
-                data, start = flat.tobytes(), 0
-                for i, (word, end) in enumerate(zip(part, ends.tolist())):
-                    known[word] = self._with_bytes(word, tokens[i], chosen[i]) if unknown[i] else data[4 * start:4 * end]
-                    start = end
+        cut = {word: self.parts(word) for word in set().union(*units) - known.keys()}
+        new = sorted({part for parts in cut.values() for part in parts} - known.keys(), key=len)
+        at = 0
+        while at < len(new):
+            # Words of equal length advance together.  Long ones are few, so they join those of up to twice their length.
+            most = len(new[at]) if len(new[at]) <= LONG else 2 * len(new[at])
+            end = min(bisect_right(new, most, at, key=len), at + max(1, min(BATCH_WORDS, BATCH_CHARACTERS // most)))
+            self._encode_batch(new[at:end], known)
+            at = end
+        known |= {word: b"".join([known[part] for part in parts]) for word, parts in cut.items() if len(parts) > 1}
         return [np.frombuffer(b"".join([known[word] for word in words]), np.int32) for words in units]
 
+    def _encode_batch(self, words: list[str], known: dict[str, bytes]) -> None:
+        length = len(words[-1])
+        text = "".join([word.ljust(length, "\0") for word in words]) if len(words[0]) < length else "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(words), length)
+        tokens, chosen = self.encode_words(codes, np.array([len(word) for word in words]))
+        counts = chosen.sum(axis=1)
+        ends = np.cumsum(counts)
+        flat = tokens[chosen].astype(np.int32)
+        unknown = np.add.reduceat(flat == self.size, ends - counts) > 0
+        data, start = flat.tobytes(), 0
+        for i, (word, end) in enumerate(zip(words, ends.tolist())):
+            known[word] = self._with_bytes(word, tokens[i], chosen[i]) if unknown[i] else data[4 * start:4 * end]
+            start = end
+
     def _with_bytes(self, word: str, tokens: np.ndarray, chosen: np.ndarray) -> bytes:
         """A word's tokens where some characters have no piece and are spelt as bytes."""
         ids: list[int] = []
@@ -199,10 +218,6 @@ class PieceModel:
             ids += self.byte_ids[list(word[at].encode("utf-8", "replace"))].tolist() if tokens[at] == self.size else [int(tokens[at])]
         return np.array(ids, np.int32).tobytes()
 
-    def _encode_long(self, word: str) -> bytes:
-        """Tokens of a single very long word, from the library; a leading line break keeps it from adding a space."""
-        return np.array(self.processor.encode("\n" + word.replace(SPACE, " "), num_threads=1)[2:], np.int32).tobytes()
-
     def decode(self, ids: np.ndarray) -> str:
         """The text of a token sequence, without the space that encoding puts before a text."""
         spelt = self.bytes

@@ -171,7 +171,10 @@ def test_tokens_of_texts_with_very_long_white_space(spark):
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
-    texts = [*ODD, "Hello  world,\nhellooooo ababab  ", "日本語 🙂 \x00 getElementById", " " * 40 + "x"]
+    random = np.random.default_rng(8)
+    prose = "".join(random.choice(list("日本語中文の人大一国年をには在是了这我有他。、Spark2026𠮷"), 5000))
+    mixed = ["".join(random.choice(list(string.ascii_letters + "+/=" + extra), int(n))) for n, extra in ((150, ""), (230, ""), (400, ""), (401, "é\x00"), (3000, "日"), (9000, ""))]
+    texts = [*ODD, "Hello  world,\nhellooooo ababab  ", "日本語 🙂 \x00 getElementById", " " * 40 + "x", " " * 700, prose, *mixed]
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     encoded = pieces.encode(documents(spark, texts), path)
     library = SentencePieceProcessor(model_file=path)
