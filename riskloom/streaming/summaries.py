@@ -30,16 +30,16 @@ from riskloom.sources.registers import is_missing
 LATENESS_DAYS = 30
 
 
-def _source(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
+def stream_source(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
+def run_stream(df: DataFrame, checkpoint: str, sink: str, mode: str = "update") -> StreamingQuery:
     """Run until every file that has landed is processed, then stop."""
-    query = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(lambda batch, batch_id: write_changelog(batch, batch_id, sink)).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -54,12 +54,12 @@ def test_summary_stream(spark: SparkSession, landing: str, checkpoint: str, sink
     Partial aggregation inside each micro-batch happens before the state
     store, so a control that dominates the feed adds one row per task.
     """
-    tests = _source(spark, landing, CONTROL_TESTS, max_files)
+    tests = stream_source(spark, landing, CONTROL_TESTS, max_files)
     summary = tests.groupBy("control_id").agg(
         *result_counts(),
         F.sum(F.coalesce(F.col("failed_samples"), F.lit(0))).cast("long").alias("failed_samples"),
         F.max("test_date").alias("latest_test_date"))
-    return _run(summary, checkpoint, sink)
+    return run_stream(summary, checkpoint, sink)
 
 
 TEST_SUMMARY_KEYS, TEST_SUMMARY_VALUES = ["control_id"], [*TEST_COUNT_COLUMNS, "latest_test_date"]
@@ -85,14 +85,14 @@ def unit_incident_stream(spark: SparkSession, landing: str, applications: DataFr
     incident, while its rows count again.  ``current_unit_incidents`` folds
     the entries into one row per unit.
     """
-    incidents = _source(spark, landing, INCIDENTS, max_files)
+    incidents = stream_source(spark, landing, INCIDENTS, max_files)
     apps = applications.select("application_id", "business_unit")
     enriched = incidents.join(apps, "application_id", "left")
     per_incident = enriched.groupBy("business_unit", "incident_id").agg(
         F.count(F.lit(1)).alias("rows"),
         count_where(F.col("severity").isin(*P.HIGH_INCIDENT_SEVERITIES)).alias("high_rows"),
         count_where(F.col("sla_breached") == 1).alias("sla_rows"))
-    return _run(per_incident, checkpoint, sink)
+    return run_stream(per_incident, checkpoint, sink)
 
 
 INCIDENT_KEYS, INCIDENT_VALUES = ["business_unit", "incident_id"], ["rows", "high_rows", "sla_rows"]
@@ -119,7 +119,7 @@ def incident_burst_stream(spark: SparkSession, landing: str, checkpoint: str, si
     An incident that arrives late can join two bursts, so bursts are formed from the stored incidents when they
     are read.  The stream itself keeps no state.
     """
-    return _run(_source(spark, landing, INCIDENTS, max_files), checkpoint, sink)
+    return run_stream(stream_source(spark, landing, INCIDENTS, max_files), checkpoint, sink)
 
 
 def current_incident_bursts(spark: SparkSession, sink: str, gap_days: int = 7, min_incidents: int = 3) -> DataFrame:
@@ -135,9 +135,9 @@ def action_register_stream(spark: SparkSession, landing: str, checkpoint: str, s
     A change delivered again, in whatever batch, is dropped by its id.  The last change is the one with
     the latest ``changed_at``, ties to the highest id, so a late older change never replaces a newer one.
     """
-    changes = _source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files).dropDuplicates(["change_id"])
+    changes = stream_source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files).dropDuplicates(["change_id"])
     last = F.max_by(F.struct("status", "due_date", "changed_at"), F.struct("changed_at", "change_id")).alias("last")
-    return _run(changes.groupBy("action_id").agg(last, F.count(F.lit(1)).alias("changes")).select("action_id", "last.*", "changes"),
+    return run_stream(changes.groupBy("action_id").agg(last, F.count(F.lit(1)).alias("changes")).select("action_id", "last.*", "changes"),
                 checkpoint, sink)
 
 
@@ -161,8 +161,8 @@ def due_date_alert_stream(spark: SparkSession, landing: str, checkpoint: str, si
     The state holds an action's distinct changes, so a late one is put in its place and the action's alerts are
     stored anew.  Those that it disproves are thereby withdrawn, and one that stands is not repeated.
     """
-    changes = _source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files)
-    return _run(due_date_alerts(changes), checkpoint, sink)
+    changes = stream_source(spark, landing, CHANGE_LOG_SCHEMAS["action_changes"], max_files)
+    return run_stream(due_date_alerts(changes), checkpoint, sink)
 
 
 def current_due_date_alerts(spark: SparkSession, sink: str, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
@@ -191,7 +191,7 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
     weeks whose allowance had passed by then are emitted with their final
     figures (see ``emit_closed_weeks``); without it no week is closed.
     """
-    tests = with_week_and_lateness(_source(spark, landing, CONTROL_TESTS, max_files))
+    tests = with_week_and_lateness(stream_source(spark, landing, CONTROL_TESTS, max_files))
     on_time = ~F.col("late")
     r = F.col("test_result")
     weekly = tests.groupBy("week_start").agg(
@@ -200,7 +200,7 @@ def weekly_test_results_stream(spark: SparkSession, landing: str, checkpoint: st
         count_where(on_time & (r == P.RESULT_FAIL)).alias("failed"),
         count_where(on_time & (r == P.RESULT_PARTIAL)).alias("partial"),
         count_where(F.col("late")).alias("late_rows"))
-    query = _run(weekly, checkpoint, sink)
+    query = run_stream(weekly, checkpoint, sink)
     if complete_to is not None:
         emit_closed_weeks(spark, sink, complete_to)
     return query

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.plans import controls as C
 from riskloom.plans.scorecards import incident_rollup
 from riskloom.streaming import incremental as I
+from riskloom.streaming import joins
 from riskloom.streaming import summaries as S
 
 
@@ -137,3 +138,26 @@ def test_compacted_summary_reads_the_same(spark, scratch):
     assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
     assert S.compact_test_summary(spark, sink) > first
     assert _sorted(S.current_test_summary(spark, sink)) == _sorted(C.test_summary(tests))
+
+
+def test_incidents_after_known_failed_tests(spark, scratch):
+    """Tests loaded too late, of another result or outside the window don't count; copies and a restart add nothing."""
+    def test(number, tested, loaded, control="C", result="Fail"):
+        return {"test_id": number, "control_id": control, "test_result": result, "test_date": dt.date.fromisoformat(tested), "loaded_at": dt.datetime.fromisoformat(loaded)}
+
+    def incident(name, opened, application="A"):
+        return {"incident_id": name, "application_id": application, "severity": "High", "opened_at": dt.datetime.fromisoformat(opened)}
+
+    tests = [test(1, "2026-01-01", "2026-01-02"), test(2, "2026-01-03", "2026-01-04"), test(3, "2026-01-03", "2026-01-04", result="fail"), test(4, "2026-01-03", "2026-01-04", "lost"),
+             test(6, "2026-01-03", "2026-01-04T10:00"), test(5, "2026-01-04", "2026-04-10")]
+    incidents = [incident("first", "2026-01-02T00:00:01"), incident("second", "2026-01-04T10:00"), incident("third", "2026-04-03"), incident("fourth", "2026-04-04"),
+                 incident("elsewhere", "2026-01-05", "B"), incident("nowhere", "2026-01-05", None)]
+    controls, risks = frame(spark, "controls", [{"control_id": "C", "risk_id": "R"}] * 2), frame(spark, "risks", [{"risk_id": "R", "application_id": "A"}] * 2)
+    for half in (0, 1):
+        for name, rows in (("control_tests", tests), ("incidents", incidents)):
+            part = rows[half * 3:half * 3 + 3]
+            frame(spark, name, part + part[:1]).coalesce(1).write.mode("append").parquet(os.path.join(scratch, name))
+        joins.failed_test_incident_stream(spark, os.path.join(scratch, "control_tests"), os.path.join(scratch, "incidents"), controls, risks,
+                                          os.path.join(scratch, "checkpoint"), os.path.join(scratch, "sink"), disorder_days=100)
+    got = {r.incident_id: (r.failed_tests, r.last_test_id) for r in joins.current_flagged_incidents(spark, os.path.join(scratch, "sink")).collect()}
+    assert got == {"first": (1, 1), "second": (2, 2), "third": (2, 6)}
