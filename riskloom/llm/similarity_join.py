@@ -3,16 +3,19 @@
 Two texts are linked when the Jaccard similarity of their shingle sets is at least 0.75.  The join is
 exact and treats sets by size:
 
-* Small sets list all their subsets of the size that a partner must share.  The boundary is the largest
-  size at which no set lists more than ``MAX_SUBSETS`` of them.
+* Small sets list all their subsets of the size that a partner must share.  The boundary is the size at
+  which the keys listed and the comparisons expected cost least, by the corpus's set sizes and shingle
+  counts.  No set lists more than ``MAX_SUBSETS`` subsets.
 * Of a large set, only the rarest quarter of the shingles is looked up in inverted lists: two similar
   sets always share one of those.  Rarity comes from a fixed-size table of counts, so that passages
   found everywhere are looked up last.
 
-Sets that meet in a list are compared in groups around the list's first set.  Within a group the
-search follows links from set to set and compares only with sets that nothing has reached yet.  It
-reports one link for each set it reaches instead of all pairs.  Large groups are cut into blocks, and
-every pair of blocks is searched, so no task ever holds a whole group.  Equal sets are joined once.
+Sets that meet in a list are compared in groups around the list's first set, the head.  Within a group
+the search follows links from set to set and compares only with sets that nothing has reached yet.  It
+reports one link for each set it reaches instead of all pairs.  Large groups are cut into blocks, each
+searched together with the head, so no task ever holds a whole group.  Only sets that this leaves apart
+from the head are then compared with the other blocks: a group of near copies costs as much as it has
+sets, however large it is.  Equal sets are joined once.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
@@ -31,7 +34,7 @@ from riskloom.llm.words import mix, shingles, text_blocks
 from riskloom.session import run_folder
 
 WIDTH = 5
-MAX_SUBSETS = 64
+MAX_SUBSETS = 512
 COUNTERS = 1 << 18
 PIECES = 64
 LIST_ENTRIES = 1_000_000
@@ -54,12 +57,28 @@ def subset_sizes(n: int, boundary: int) -> set[int]:
     return {needed_overlap(n, m) for m in partner_sizes(n) if 0 < min(n, m) <= boundary}
 
 
-def small_set_boundary(most: int = MAX_SUBSETS) -> int:
-    """The largest size up to which listing subsets costs no set more than ``most`` keys."""
-    size = 1
-    while all(sum(comb(n, k) for k in subset_sizes(n, size + 1)) <= most for n in range(1, 4 * (size + 1) // 3 + 1)):
-        size += 1
-    return size
+def small_set_boundary(sets_of_size: dict[int, int], counts: np.ndarray) -> int:
+    """The boundary between small and large sets that costs least.
+
+    ``sets_of_size`` has the number of sets by size, ``counts`` how many sets hold each shingle.  A key costs
+    one entry.  A shingle's list also costs a comparison with each set in it; how long the lists of a set's
+    rarest shingles are is read off the counts, as if the set had drawn its shingles at random.
+    """
+    ordered = np.sort(counts[counts > 0])
+    share = np.cumsum(ordered) / max(1, ordered.sum())
+
+    def cost(n: int, boundary: int) -> float:
+        keys = sum(comb(n, k) for k in subset_sizes(n, boundary)) if 3 * n <= 4 * boundary else 0
+        if n > boundary:
+            looked_up = n - -(-3 * n // 4) + 1
+            lengths = ordered[np.searchsorted(share, np.arange(1, looked_up + 1) / (n + 1))]
+            keys += looked_up + n * float((lengths - 1).sum())
+        return keys
+
+    costs: list[float] = []
+    while all(sum(comb(n, k) for k in subset_sizes(n, len(costs))) <= MAX_SUBSETS for n in range(1, 4 * len(costs) // 3 + 1)):
+        costs.append(sum(number * cost(n, len(costs)) for n, number in sets_of_size.items()))
+    return int(np.argmin(costs))
 
 
 def keys_of(ranked: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,15 +135,18 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["piece", "counts"])
 
 
-def reached_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """One (set, set) link for each set that can be reached from another through similar sets."""
+def reached_links(ids: np.ndarray, sets: list[np.ndarray], seeds: np.ndarray) -> list[tuple[int, int]]:
+    """One (seed, set) link for each set that can be reached from a seed through similar sets.
+
+    ``seeds`` are positions, searched in this order; one that an earlier seed reaches starts no search.
+    """
     sizes = np.array([len(s) for s in sets])
     universe, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     parts = np.split(inverse, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(universe), bool)
     left = np.ones(len(sets), bool)
     links = []
-    for seed in np.argsort(ids, kind="stable"):
+    for seed in seeds:
         if not left[seed]:
             continue
         left[seed] = False
@@ -145,11 +167,28 @@ def reached_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     return links
 
 
-def _group_links(table: pa.Table) -> pa.Table:
+def _group_sets(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Ids, sets and positions of the marked sets of a group's block, each set once."""
     ids, where = np.unique(table["id"].to_numpy(), return_index=True)
     sets = [np.frombuffer(table["shingles"][int(i)].as_buffer(), _U64) for i in where]
-    links = reached_links(ids, sets)
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return ids, sets, np.flatnonzero(table["marked"].to_numpy()[where])
+
+
+def _links_around_head(table: pa.Table) -> pa.Table:
+    """Links within a block that has its group's head marked; sets apart from the head come with a link to themselves."""
+    ids, sets, head = _group_sets(table)
+    links = reached_links(ids, sets, np.append(head, np.delete(np.arange(len(ids)), head)))
+    links = np.array(links, np.int64).reshape(-1, 2)
+    lone = np.setdiff1d(ids, np.append(links[:, 1], ids[head]))
+    a, b = np.append(links[:, 0], lone), np.append(links[:, 1], lone)
+    around = np.full(len(a), table["around"][0].as_py(), np.int64)
+    return pa.table({"around": around, "a": a, "b": b, "apart": ~np.isin(a, ids[head])})
+
+
+def _links_of_apart(table: pa.Table) -> pa.Table:
+    """Links of the marked sets of two blocks; the others are linked with each other already."""
+    links = np.array(reached_links(*_group_sets(table)), np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,7 +217,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # The table of counts has a fixed size of 2 MB.
     counts = spark.sparkContext.broadcast(np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(pieces.collect())]))
     buckets = 1 + total // (4 * LIST_ENTRIES)
-    boundary = small_set_boundary()
+    few = distinct.where(F.col("n") <= MAX_SUBSETS).groupBy("n").count()
+    boundary = small_set_boundary({r["n"]: r["count"] for r in few.collect()}, counts.value)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keys of each distinct set of a batch, packed by bucket: one row for each bucket.
@@ -240,14 +280,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = written(packed.repartition(buckets, "bucket").mapInArrow(met, "around long, set_id long").distinct(), "members")
 
     weights = members.join(distinct, "set_id")
-    blocks = weights.groupBy("around").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
-        "around", F.least(F.col("own"), b).alias("i"), F.greatest(F.col("own"), b).alias("j")))
-    blocks = written(blocks, "blocks")
-    wanted = weights.join(blocks, "around").withColumn("own", own).select("first", F.explode(tasks).alias("task"))
-    wanted = wanted.groupBy(F.col("first").alias("id")).agg(F.collect_list("task").alias("tasks"))
+
+    def blocks_of(part: Column) -> Column:
+        """Blocks that hold the rows of a group for which ``part`` is true."""
+        number, size = F.count_if(part), F.sum(F.when(part, F.col("n")).otherwise(0))
+        return F.greatest(F.ceil(number / BLOCK_SETS), F.ceil(size / BLOCK_SHINGLES)).cast("int")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,10 +294,41 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [part.column(0), part.column(2), pa.array([s.tobytes() for s in shingles(data, offsets, WIDTH)], pa.binary())],
                     ["id", "tasks", "shingles"])
 
-    candidates = texts.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "tasks").mapInArrow(
-        with_sets, "id long, tasks array<struct<around: long, i: int, j: int>>, shingles binary")
-    links = candidates.select("id", "shingles", F.explode("tasks").alias("task")).select("id", "shingles", "task.*").groupBy(
-        "around", "i", "j").applyInArrow(_group_links, "a long, b long")
+    def dealt(wanted: DataFrame) -> DataFrame:
+        """Shingles of the sets for each task: from (id, tasks) to (id, shingles, around, i, j, marked)."""
+        wanted = wanted.select("id", F.explode("tasks").alias("task")).groupBy("id").agg(F.collect_list("task").alias("tasks"))
+        found = texts.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "tasks").mapInArrow(
+            with_sets, "id long, tasks array<struct<around: long, i: int, j: int, marked: boolean>>, shingles binary")
+        return found.select("id", "shingles", F.explode("tasks").alias("task")).select("id", "shingles", "task.*")
+
+    def task(i: Column, j: Column, marked: Column) -> Column:
+        return F.struct("around", i.cast("int").alias("i"), j.cast("int").alias("j"), marked.alias("marked"))
+
+    def place(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(blocks))
+
+    blocks = written(weights.groupBy("around").agg(blocks_of(F.lit(True)).alias("blocks")), "blocks")
+    is_head = F.col("set_id") == F.col("around")
+    every_block = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: task(b, b, F.lit(True)))
+    own_block = F.array(task(place("blocks"), place("blocks"), F.lit(False)))
+    around_heads = dealt(weights.join(blocks, "around").select(
+        F.col("first").alias("id"), F.when(is_head, every_block).otherwise(own_block).alias("tasks")))
+    near_heads = written(around_heads.groupBy("around", "i", "j").applyInArrow(
+        _links_around_head, "around long, a long, b long, apart boolean"), "near-heads")
+    links = near_heads.select("a", "b")
+
+    apart = near_heads.where("apart").join(blocks.where("blocks > 1"), "around").select("around", F.explode(F.array("a", "b")).alias("first"))
+    apart = written(apart.distinct().withColumn("apart", F.lit(True)), "apart")
+    if not apart.isEmpty():
+        # Blocks of sets apart from the head come first; they meet all blocks, and the others only meet them.
+        split = weights.join(apart.select("around").distinct(), "around").join(apart, ["around", "first"], "left").withColumn(
+            "apart", F.coalesce("apart", F.lit(False)))
+        sizes = split.groupBy("around").agg(blocks_of(F.col("apart")).alias("parts"), blocks_of(~F.col("apart")).alias("rest"))
+        own = F.when(F.col("apart"), place("parts")).otherwise(F.col("parts") + place("rest"))
+        last = F.col("parts") - 1 + F.when(F.col("apart"), F.col("rest")).otherwise(0)
+        met_blocks = F.transform(F.sequence(F.lit(0), last), lambda b: task(F.least("own", b), F.greatest("own", b), F.col("apart")))
+        pairs = dealt(split.join(sizes, "around").withColumn("own", own).select(F.col("first").alias("id"), met_blocks.alias("tasks")))
+        links = links.union(pairs.groupBy("around", "i", "j").applyInArrow(_links_of_apart, "a long, b long"))
     components = connected_components(links)
     labels = written(distinct.join(components, distinct["first"] == components["node"], "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")), "labels")

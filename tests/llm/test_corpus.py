@@ -93,6 +93,24 @@ def test_similar_groups(spark, monkeypatch, block):
     assert similarity_join.similar_groups(documents(spark, [])).count() == 0
 
 
+def test_similar_groups_boundary_follows_the_corpus():
+    rare, common = np.ones(1000, np.int64), np.full(1000, 500)
+    assert similarity_join.small_set_boundary({4: 10, 12: 10}, rare) == 0
+    assert similarity_join.small_set_boundary({4: 10, 300: 10}, common) >= 4
+    assert similarity_join.small_set_boundary({8: 10, 300: 10}, common) >= 8
+    assert similarity_join.small_set_boundary({}, np.zeros(4, np.int64)) == 0
+
+
+def test_similar_groups_links_sets_that_their_head_does_not_reach(spark, monkeypatch):
+    """A chain of texts, each similar to the next only, in blocks that rarely hold neighbours."""
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 4)
+    words = [f"w{i}" for i in range(400)]
+    chain = [" ".join(words[i * 5:i * 5 + 60]) for i in range(40)]
+    alone = [" ".join(words[:58:2] + [f"own{i}"] * 30) for i in range(3)]
+    got = {r.doc_id: r.component_id for r in similarity_join.similar_groups(documents(spark, chain + alone)).collect()}
+    assert got == {**{i: 0 for i in range(40)}, **{40 + i: 40 + i for i in range(3)}}
+
+
 def test_mixture_reaches_its_targets(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'big', if(id % 7 = 0, null, 'small')) AS source", "if(id % 2 = 0, 'en', 'de') AS lang", "10L AS n")
     targets = {"source": {"big": 0.5, "small": 0.4, mixture.OTHER: 0.1}, "lang": {"en": 0.7, "de": 0.3}}
