@@ -6,8 +6,9 @@
 
 Subcommands: ``report`` (any report in ``riskloom.runs``, written as Parquet
 or CSV), ``refresh`` (nine report tables for one date), ``backfill``
-(ranked summary at month ends) and ``intake`` (typed registers and a
-quarantine).
+(ranked summary at month ends), ``intake`` (typed registers and a
+quarantine) and ``share`` (a copy with pseudonyms for people's names; the
+secret comes from the environment variable ``PSEUDONYM_SECRET``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import os
 import sys
 
 from riskloom import runs
@@ -60,7 +62,13 @@ def main(argv: list[str] | None = None) -> int:
     intake.add_argument("--out", required=True)
     intake.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
+    share = sub.add_parser("share", help="copy the registers with pseudonyms for people's names")
+    share.add_argument("--data", required=True)
+    share.add_argument("--out", required=True)
+
     args = parser.parse_args(argv)
+    if args.command == "share" and not os.environ.get("PSEUDONYM_SECRET"):
+        parser.error("set PSEUDONYM_SECRET to the secret of the pseudonyms")
     from riskloom.session import build_session
 
     spark = build_session("local[*]" if args.local else None, args.shuffle_partitions)
@@ -78,6 +86,8 @@ def main(argv: list[str] | None = None) -> int:
         by_date.show(max(1, by_date.count()), truncate=False)
     elif args.command == "intake":
         runs.register_intake(spark, args.data, args.out, args.format).show(truncate=False)
+    elif args.command == "share":
+        runs.shareable_registers(spark, args.data, os.environ["PSEUDONYM_SECRET"], args.out).groupBy("table_name", "column_name").count().show(truncate=False)
     return 0
 
 

@@ -420,6 +420,22 @@ def register_intake(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return intake(spark, data_dir, out_dir or run_folder(spark, "register_intake"), fmt)
 
 
+def shareable_registers(spark: SparkSession, data_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Copy the registers with pseudonyms in place of people's names, so that the data can be shared.
+
+    Copies made with the same ``secret`` have the same pseudonyms.  Without one, a random secret is used
+    and forgotten, and no later copy can be matched with this one.
+    """
+    from secrets import token_hex
+
+    from riskloom.jobs.sharing import share_registers
+    from riskloom.session import run_folder
+
+    if secret is None:
+        secret = token_hex(32)
+    return share_registers(spark, data_dir, out_dir or run_folder(spark, "shareable_registers"), secret)
+
+
 def risk_reporting_refresh(spark: SparkSession, data_dir: str, as_of: AsOf = P.DEFAULT_AS_OF,
                            store: str | None = None) -> DataFrame:
     """Build and store the nine reports for ``as_of``; one row count per report."""
