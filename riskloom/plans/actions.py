@@ -78,11 +78,8 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
     link = F.col("linked_record_id")
     keep = [c for c in actions.columns]
 
-    # Both routes that end at a risk use this same lookup, so Spark can reuse its exchange.
-    risk_fields = base.select("risk_id", "business_unit", "application_name")
-    by_risk = (actions.filter(st == P.SOURCE_RISK).withColumn("risk_id", link)
-               .join(risk_fields, "risk_id", "left")
-               .select(*keep, "business_unit", "application_name"))
+    # Routes that end at a risk are resolved to its id first and look the risk up together.
+    to_risk = actions.filter(st == P.SOURCE_RISK).select(*keep, link.alias("risk_id"))
 
     # Links that are no test number can't match and stay out of the joins.
     test_actions = actions.filter(st == P.SOURCE_CONTROL_TEST).withColumn("_test_key", test_key(link))
@@ -96,9 +93,8 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
         known = tests.select("_test_key").distinct()
         no_test = no_test.unionByName(ct_actions.join(known, "_test_key", "left_anti"))
         ct_actions = ct_actions.join(known, "_test_key", "left_semi")
-    placed = tests.join(ctl, "control_id", "left").join(risk_fields, "risk_id", "left")
-    by_test = (ct_actions.join(placed, "_test_key", "left")
-               .select(*keep, "business_unit", "application_name"))
+    placed = tests.join(ctl, "control_id", "left")
+    to_risk = to_risk.unionByName(ct_actions.join(placed, "_test_key", "left").select(*keep, "risk_id"))
 
     inc = incidents.select(F.col("incident_id").alias("_inc_key"), "application_id")
     app = applications.select("application_id", "business_unit", "application_name")
@@ -108,14 +104,13 @@ def trace_actions(actions: DataFrame, base: DataFrame, controls: DataFrame, cont
 
     routed = (P.SOURCE_RISK, P.SOURCE_CONTROL_TEST, P.SOURCE_INCIDENT)
     other = actions.filter(~st.isin(*routed) | st.isNull())
-    traced = by_risk.unionByName(by_test).unionByName(by_incident)
     if by_control:
-        traced = traced.unionByName(
-            no_test.withColumn("control_id", link).join(ctl, "control_id", "left").join(risk_fields, "risk_id", "left")
-            .select(*keep, "business_unit", "application_name"))
+        to_risk = to_risk.unionByName(no_test.withColumn("control_id", link).join(ctl, "control_id", "left").select(*keep, "risk_id"))
     else:
         other = other.unionByName(no_test.drop("_test_key"))
-    traced = traced.unionByName(other.select(
+    by_risk = (to_risk.join(base.select("risk_id", "business_unit", "application_name"), "risk_id", "left")
+               .select(*keep, "business_unit", "application_name"))
+    traced = by_risk.unionByName(by_incident).unionByName(other.select(
         *keep, F.lit(None).cast("string").alias("business_unit"),
         F.lit(None).cast("string").alias("application_name")))
     return traced.withColumns({
