@@ -294,7 +294,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [part.column(0), part.column(2), pa.array([s.tobytes() for s in shingles(data, offsets, WIDTH)], pa.binary())],
                     ["id", "tasks", "shingles"])
 
-    def dealt(wanted: DataFrame) -> DataFrame:
+    def dealt(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         """Shingles of the sets for each task: from (id, tasks) to (id, shingles, around, i, j, marked)."""
         wanted = wanted.select("id", F.explode("tasks").alias("task")).groupBy("id").agg(F.collect_list("task").alias("tasks"))
         found = texts.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "tasks").mapInArrow(
@@ -312,7 +312,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     every_block = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: task(b, b, F.lit(True)))
     own_block = F.array(task(place("blocks"), place("blocks"), F.lit(False)))
     around_heads = dealt(weights.join(blocks, "around").select(
-        F.col("first").alias("id"), F.when(is_head, every_block).otherwise(own_block).alias("tasks")))
+        F.col("first").alias("id"), F.when(is_head, every_block).otherwise(own_block).alias("tasks")), texts)
     near_heads = written(around_heads.groupBy("around", "i", "j").applyInArrow(
         _links_around_head, "around long, a long, b long, apart boolean"), "near-heads")
     links = near_heads.select("a", "b")
@@ -327,7 +327,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         own = F.when(F.col("apart"), place("parts")).otherwise(F.col("parts") + place("rest"))
         last = F.col("parts") - 1 + F.when(F.col("apart"), F.col("rest")).otherwise(0)
         met_blocks = F.transform(F.sequence(F.lit(0), last), lambda b: task(F.least("own", b), F.greatest("own", b), F.col("apart")))
-        pairs = dealt(split.join(sizes, "around").withColumn("own", own).select(F.col("first").alias("id"), met_blocks.alias("tasks")))
+        wanted = split.join(sizes, "around").withColumn("own", own).select(F.col("first").alias("id"), met_blocks.alias("tasks"))
+        # Few texts are in such groups; as a stored table, their ids let Spark leave the others out before the shuffle.
+        pairs = dealt(wanted, texts.join(written(wanted.select("id").distinct(), "wanted"), "id", "left_semi"))
         links = links.union(pairs.groupBy("around", "i", "j").applyInArrow(_links_of_apart, "a long, b long"))
     components = connected_components(links)
     labels = written(distinct.join(components, distinct["first"] == components["node"], "left").select(
