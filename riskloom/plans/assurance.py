@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy as P
 from riskloom.functions.columns import count_where, date_lit, first_match, rounded_ratio_2dp
+from riskloom.operators.spread import spread
 
 RATED = (P.RESULT_PASS, P.RESULT_FAIL, P.RESULT_PARTIAL)
 
@@ -18,11 +19,13 @@ def control_failure_streaks(control_tests: DataFrame) -> DataFrame:
 
     A control may hold a large part of the feed, so its tests are first reduced to one row a day, day by
     day in separate tasks: passes, and the tests not passed before the first and after the last of them.
-    Streaks across days are then joined from these few rows.
+    Streaks across days are then joined from these few rows.  The number of tasks follows the size of the
+    feed, so none of them needs more memory when it grows.
     """
-    tests = (control_tests.filter(F.col("control_id").isNotNull() & F.col("test_result").isin(*RATED))
-             .select("control_id", "test_date", "test_id", (F.col("test_result") == P.RESULT_PASS).alias("passed"))
-             .repartition("control_id", "test_date").distinct())
+    feed = control_tests.count()
+    rated = (control_tests.filter(F.col("control_id").isNotNull() & F.col("test_result").isin(*RATED))
+             .select("control_id", "test_date", "test_id", (F.col("test_result") == P.RESULT_PASS).alias("passed")))
+    tests = spread(rated, feed, "control_id", "test_date").distinct()
     day = ["control_id", "test_date"]
     passes = F.count_if("passed").over(Window.partitionBy(*day).orderBy("test_id"))
     runs = tests.withColumn("run", passes).groupBy(*day, "run").agg(
@@ -35,7 +38,7 @@ def control_failure_streaks(control_tests: DataFrame) -> DataFrame:
     ends = F.array(F.struct(F.col("before").alias("run"), F.col("head").alias("length"), "tests", "longest"),
                    F.struct((F.col("before") + F.col("passes")).alias("run"), F.when(F.col("passes") > 0, F.col("tail")).otherwise(0).alias("length"),
                             F.lit(0).cast("long").alias("tests"), F.lit(0).cast("long").alias("longest")))
-    joined = (days.withColumn("before", before).select("control_id", "test_date", F.explode(ends).alias("e"))
+    joined = (spread(days, feed, "control_id").withColumn("before", before).select("control_id", "test_date", F.explode(ends).alias("e"))
               .groupBy("control_id", "e.run").agg(
                   F.sum("e.length").alias("length"), F.min(F.when(F.col("e.length") > 0, F.col("test_date"))).alias("since"),
                   F.sum("e.tests").alias("tests"), F.max("e.longest").alias("longest")))

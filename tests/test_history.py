@@ -10,6 +10,7 @@ from builders import frame, registers
 from pyspark.sql import functions as F
 
 from riskloom.jobs.backfill import backfill_backlog
+from riskloom.operators import spread
 from riskloom.plans import assurance, dossiers, history
 from riskloom.plans.actions import action_lineage
 from riskloom.plans.models import late_action_model
@@ -153,11 +154,15 @@ def test_incident_trend(spark):
     assert rows(history.incident_resolution_trend(incidents, log)) == [(day("2026-04-01"), None, 2, 1, 1, 1, 1.5, 32)]
 
 
-def test_failure_streaks(spark):
+def test_failure_streaks(spark, monkeypatch):
     results = [("C", "2025-01-01", "Fail"), ("C", "2025-01-01", "Pass"), ("C", "2025-01-01", "Partial"), ("C", "2025-01-02", "fail"), ("C", "2025-01-03", "Fail"),
                ("C", "2025-01-03", "Fail"), ("C", "2025-01-04", "Pass"), ("C", "2025-01-04", "Fail"), ("D", "2025-01-01", "Pass"), (None, "2025-01-01", "Fail")]
     tests = frame(spark, "control_tests", [{"test_id": i, "control_id": c, "test_date": day(d), "test_result": r} for i, (c, d, r) in enumerate(results)])
     assert rows(assurance.control_failure_streaks(tests.unionByName(tests))) == [("C", 7, 1, day("2025-01-04"), 3), ("D", 1, 0, None, 0)]
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2)
+    streaks = assurance.control_failure_streaks(tests)
+    assert streaks.rdd.getNumPartitions() == 1 + tests.count() // 2  # a larger feed gets more tasks, not larger ones
+    assert rows(streaks) == [("C", 7, 1, day("2025-01-04"), 3), ("D", 1, 0, None, 0)]
 
 
 def test_incidents_that_follow_tests(spark, owned):
