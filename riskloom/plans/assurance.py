@@ -130,11 +130,12 @@ def retest_sample(control_tests: DataFrame, controls: DataFrame, risks: DataFram
     They are drawn one by one without replacement, with chances in proportion to the residual score of the risk.
     Each test gets an exponential waiting time with its score as the rate, and the shortest ones are taken, which
     gives that very order of drawing.  The times follow from ``seed`` and the test's id alone, so a repetition
-    draws the same tests.  Each task hands on its own shortest ones only.
+    draws the same tests.  Each task hands on its own shortest ones only; there are more tasks, not larger ones,
+    when the feed grows.
     """
     tests = control_tests.filter(F.col("test_result").isin(*RATED)).select("test_id", "control_id", "test_result")
     weights = controls.select("control_id", "risk_id").join(risks.select("risk_id", "risk_category", "residual_score"), "risk_id").filter("residual_score > 0")
-    eligible = tests.join(weights.drop("risk_id").distinct(), "control_id").distinct()
+    eligible = spread(tests.join(weights.drop("risk_id").distinct(), "control_id"), control_tests.count(), "test_id").distinct()
     # 53 bits of a hash, as a number between 0 and 1.
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.xxhash64("test_id", F.lit(seed))), 11) + 0.5) / 2.0**53
     order = Window.partitionBy("risk_category").orderBy("waiting", "test_id")

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 from builders import frame, registers
 
+from riskloom.operators import spread
 from riskloom.plans import assurance, history, patterns, scorecards
 from riskloom.plans.risks import risk_base
 from riskloom.streaming import summaries
@@ -78,6 +80,15 @@ def test_retest_samples(spark, tested):
     assert 0.68 < first[9] / 400 < 0.80  # three times as likely, a little less as they run out
 
 
+def test_retest_samples_spread_a_larger_feed_over_more_tasks(tested, monkeypatch):
+    before = rows(assurance.retest_sample(*tested))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 3)
+    sample = assurance.retest_sample(*tested)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(test_id#\d+L, {1 + tested[0].count() // 3}\), REPARTITION_BY_NUM", plan)
+    assert rows(sample) == before
+
+
 def test_exposure_subtotals(spark):
     apps = [{"application_id": "A", "business_unit": "Loans", "criticality": "High"}, {"application_id": "B", "business_unit": None, "criticality": "High"}]
     found = [("1", "A", "Access", 20), ("1", "A", "Access", 20), ("2", "A", None, 9), ("3", "B", "Access", None), ("4", "B", "Access", 15)]
