@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy as P
 from riskloom.functions.columns import count_where, date_lit
+from riskloom.operators.spread import spread
 from riskloom.plans.scorecards import executive_summary_over_dates
 from riskloom.sources.registers import Registers
 
@@ -116,9 +117,10 @@ def actions_due(changes: DataFrame, actions: DataFrame, dates: list[dt.date], ho
 
     A change counts from the first of the dates on which it was known.  One row for each action and date,
     with the features of the model and ``closed_at``, the first closure after that date, if there is one.
+    The log is dealt out by action once, before its rows are repeated for each date.
     """
     severities = actions.groupBy("action_id").agg(F.first("severity").alias("severity"))
-    log = changes.select("action_id", "change_id", "changed_at", "status", "due_date").distinct()
+    log = spread(changes.select("action_id", "change_id", "changed_at", "status", "due_date"), changes.count(), "action_id").distinct()
     known = F.filter(F.array(*map(date_lit, dates)), lambda d: d >= F.col("changed_at").cast("date"))
     place = F.struct("changed_at", "change_id")
     standing = (log.select("*", F.explode(known).alias("at")).groupBy("action_id", "at").agg(
@@ -139,7 +141,8 @@ def late_action_model(changes: DataFrame, actions: DataFrame, as_of: dt.date, ho
     """The chance that each open action due within the horizon is not closed by its due date.
 
     Learns from how actions stood at ``lessons`` earlier dates, 30 days apart, the last of them a horizon
-    before ``as_of``, so that it is known how each ended.  Later changes are never read.  Without earlier
+    before ``as_of``, so that it is known how each ended.  Later changes are never read.  The examples are kept
+    while the model learns, so the log is not read again for each of its passes.  Without earlier
     examples of both outcomes every chance is the share that was late, or 0.5.
     """
     from pyspark.ml import Pipeline
@@ -152,17 +155,21 @@ def late_action_model(changes: DataFrame, actions: DataFrame, as_of: dt.date, ho
     late = F.coalesce(F.col("closed_at") > F.col("due_date"), F.lit(True)).cast("double")
     examples = actions_due(known, actions, dates, horizon_days).withColumn("label", late)
     examples = examples.groupBy(*LATE_MODEL_NUMBERS, *LATE_MODEL_LABELS, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    examples = examples.repartition(changes.sparkSession.sparkContext.defaultParallelism).persist()
     current = actions_due(known, actions, [as_of], horizon_days)
-    shares = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
-    if shares in (None, 0.0, 1.0):
-        return current.select("action_id", "due_date", F.lit(0.5 if shares is None else shares).alias("late_probability"))
     indexed, encoded = [f"{c}_i" for c in LATE_MODEL_LABELS], [f"{c}_v" for c in LATE_MODEL_LABELS]
-    model = Pipeline(stages=[
-        StringIndexer(inputCols=LATE_MODEL_LABELS, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*LATE_MODEL_NUMBERS, *encoded], outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.001, weightCol="weight"),
-    ]).fit(examples)
+    try:
+        shares = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+        if shares in (None, 0.0, 1.0):
+            return current.select("action_id", "due_date", F.lit(0.5 if shares is None else shares).alias("late_probability"))
+        model = Pipeline(stages=[
+            StringIndexer(inputCols=LATE_MODEL_LABELS, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*LATE_MODEL_NUMBERS, *encoded], outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.001, weightCol="weight"),
+        ]).fit(examples)
+    finally:
+        examples.unpersist()
     return model.transform(current).select("action_id", "due_date", vector_to_array("probability")[1].alias("late_probability"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from riskloom.sources.registers import Registers
 from riskloom.sources.schemas import REGISTER_SCHEMAS, TABLE_SCHEMAS
 
@@ -22,3 +24,14 @@ def frame(spark, table: str, rows: list[dict]):
 
 def registers(spark, **tables: list[dict]) -> Registers:
     return Registers(**{t: frame(spark, t, tables.get(t, [])) for t in REGISTER_SCHEMAS})
+
+
+def counting_reads(df, column: str):
+    """``df`` and an accumulator of how many of its rows have been read, however often, with ``column``."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, "string").asNondeterministic()(column)), read

@@ -6,7 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
-from builders import frame, registers
+from builders import counting_reads, frame, registers
 from pyspark.sql import functions as F
 
 from riskloom.jobs.backfill import backfill_backlog
@@ -234,7 +234,9 @@ def test_late_actions_are_told_apart(spark):
             log.append((str(i), (raised + dt.timedelta(days=50)).isoformat(), "Closed", due))
     log, actions = changes(spark, *log), frame(spark, "issues_actions", [])
     as_of = dt.date(2026, 3, 1)
-    chances = {int(r.action_id): r.late_probability for r in late_action_model(log, actions, as_of).collect()}
+    counted, read = counting_reads(log, "status")
+    chances = {int(r.action_id): r.late_probability for r in late_action_model(counted, actions, as_of).collect()}
+    assert read.value <= 6 * log.count()  # not once more for each pass of the training
     assert min(c for i, c in chances.items() if i % 2 == 0) > max(c for i, c in chances.items() if i % 2)
     past = {int(r.action_id) for r in late_action_model(log.filter(F.col("changed_at") < "2026-03-02"), actions, as_of).collect()}
     assert past == set(chances)
