@@ -63,7 +63,8 @@ def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdou
     Past tests are labelled by whether they failed, with features from the
     control, its risk and the control's results in the months before the
     test.  Tests of one control and month that ended alike have the same
-    features, so they are counted and train the model as one weighted row.  Tests in the last ``holdout_days`` before
+    features, so they are counted and train the model as one weighted row.  These rows are kept
+    while it learns, so the feed is not read again for each of its passes.  Tests in the last ``holdout_days`` before
     ``as_of`` are held out to measure ranking quality (area under ROC),
     reported on every output row.  Scores use the full history to ``as_of``.
     """
@@ -81,15 +82,20 @@ def control_failure_model(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, holdou
                             (F.col("test_date") >= split).alias("held_out")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     rows = counted.join(history, ["control_id", "month"], "left").join(attrs, "control_id", "left")
     rows = _features(rows.fillna(0, ["prior_tests", "prior_fails", "prior_partials"]))
-    train, holdout = rows.filter(~F.col("held_out")), rows.filter("held_out")
+    examples = spread(rows, tests.count(), "control_id", "month").select(
+        *NUMERIC, *[f"{c}_t" for c in CATEGORICAL], "label", "held_out", "weight").persist()
+    train, holdout = examples.filter(~F.col("held_out")), examples.filter("held_out")
 
     indexer = StringIndexer(inputCols=[f"{c}_t" for c in CATEGORICAL], outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(maxIter=30, regParam=0.01, weightCol="weight")
-    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(model.transform(holdout))
+    try:
+        model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+        auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(model.transform(holdout))
+    finally:
+        examples.unpersist()
 
     totals = tests.groupBy("control_id").agg(
         F.count(F.lit(1)).alias("prior_tests"),

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import random
 
-from builders import AS_OF, registers
+from builders import AS_OF, counting_reads, registers
 
 from riskloom import runs
 from riskloom.plans.models import WEIGHT_GRID, control_failure_model
@@ -41,7 +41,9 @@ def test_failure_model_finds_a_planted_signal(spark):
                           "test_result": "Fail" if failed else "Pass"})
     regs = registers(spark, controls=controls, control_tests=tests,
                      risks=[{"risk_id": "R1", "risk_category": "Access", "residual_score": 10}])
+    regs.control_tests, read = counting_reads(regs.control_tests, "test_result")
     scored = control_failure_model(regs, AS_OF).collect()
+    assert read.value <= 4 * len(tests)  # not once more for each pass of the training
     assert len(scored) == 60
     assert scored[0].holdout_auc > 0.8
     weak = [r.failure_probability for r in scored if int(r.control_id[1:]) % 2 == 0]
