@@ -30,16 +30,12 @@ from riskloom.sources.registers import is_missing, Registers
 ReportFn = Callable[[Registers, dt.date], DataFrame]
 
 
-def _risk_base(r: Registers, d: dt.date) -> DataFrame:
-    return R.risk_base(r.risks, r.applications, d)
-
-
 # The nine published reports, in dashboard order, with the view name each is published under.
 REPORTS: dict[str, tuple[str, ReportFn]] = {
-    "risk_base": ("vw_RiskBase", _risk_base),
+    "risk_base": ("vw_RiskBase", R.risk_base_of),
     "control_effectiveness": ("vw_ControlEffectiveness", lambda r, d: C.control_effectiveness(
-        r.controls, r.control_tests, _risk_base(r, d), summary=C.summary_of(r))),
-    "high_residual_risks": ("vw_HighResidualDataRisks", lambda r, d: R.high_residual_risks(_risk_base(r, d))),
+        r.controls, r.control_tests, R.risk_base_of(r, d), summary=C.summary_of(r))),
+    "high_residual_risks": ("vw_HighResidualDataRisks", lambda r, d: R.high_residual_risks(R.risk_base_of(r, d))),
     "overdue_actions": ("vw_OverdueRemediationActions", lambda r, d: A.overdue_actions(r.issues_actions, d)),
     "risk_themes": ("vw_DataRiskThemes", lambda r, d: S.risk_themes(r, d)),
     "executive_summary": ("vw_ExecutiveRiskSummary", lambda r, d: S.executive_summary(r, d)),
@@ -56,10 +52,10 @@ def report_path(store: str, run_id: str, report: str) -> str:
     return f"{store.rstrip('/')}/{run_id}/{report}"
 
 
-def _write_run(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> int:
-    """Write one report of a run and return how many rows can be read back."""
+def _write_run(df: DataFrame, path: str, as_of: dt.date, run_id: str) -> DataFrame:
+    """Write one report of a run and return it as it is stored."""
     df.withColumns({"as_of": date_lit(as_of), "run_id": F.lit(run_id)}).write.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.parquet(path).select(df.columns)
 
 
 def published_runs(spark: SparkSession, store: str, as_of: dt.date | None = None) -> DataFrame:
@@ -80,10 +76,27 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
                     reports: Sequence[str] | None = None) -> None:
     """Compute the named reports (all nine by default) for ``as_of`` and publish them together."""
     names = list(reports or REPORTS)
-    # The test feed is the largest register and five reports need its per-control summary:
-    # aggregate it once for the run and release it afterwards.
-    summary = C.test_summary(registers.control_tests).persist(StorageLevel.MEMORY_AND_DISK)
-    shared = registers.with_summary(summary)
+    run_id = uuid.uuid4().hex
+    counts = []
+
+    def write(name: str, report: DataFrame) -> DataFrame:
+        stored = _write_run(report, report_path(store, run_id, name), as_of, run_id)
+        counts.append((name, stored.count()))
+        return stored
+
+    # The other reports need these two, which join the largest registers: they read them as this run stored them.
+    shared = registers
+    for name in ("risk_base", "control_effectiveness"):
+        if name in names:
+            shared = shared.sharing(**{name: write(name, REPORTS[name][1](shared, as_of))})
+    # Without the stored control effectiveness, several reports aggregate the test feed: do it once for the run.
+    summary = C.test_summary(registers.control_tests)
+    if shared.control_effectiveness is None:
+        summary.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = shared.sharing(control_summary=summary)
+    # The executive summary and the worklist trace actions by the same joins.
+    traced = S.open_traced_actions(shared, R.risk_base_of(shared, as_of), keep=["action_title", "action_owner", "severity"])
+    shared = shared.sharing(traced_actions=traced.persist(StorageLevel.MEMORY_AND_DISK))
     # The ranked summary only re-tiers the executive summary: compute the figures once
     # (one row per unit) and derive both reports from them.
     unit_summary = S.executive_summary(shared, as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,15 +104,14 @@ def refresh_reports(spark: SparkSession, registers: Registers, as_of: dt.date, s
         "executive_summary": unit_summary,
         "executive_summary_ranked": S.rank_units(unit_summary).select(*S.SUMMARY_COLUMNS),
     }
-    run_id = uuid.uuid4().hex
-    counts = []
     try:
         for name in names:
-            report = prebuilt.get(name)
-            report = REPORTS[name][1](shared, as_of) if report is None else report
-            counts.append((name, _write_run(report, report_path(store, run_id, name), as_of, run_id)))
+            if getattr(shared, name, None) is None:
+                report = prebuilt.get(name)
+                write(name, REPORTS[name][1](shared, as_of) if report is None else report)
     finally:
         unit_summary.unpersist()
+        traced.unpersist()
         summary.unpersist()
     number = 1 + (published_runs(spark, store, as_of).agg(F.max("run_number")).first()[0] or 0)
     manifest = [(name, rows, run_id, number, as_of) for name, rows in counts]

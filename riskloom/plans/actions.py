@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,15 @@ def action_priority(days: Column, severity: Column, policy: P.Policy = P.DEFAULT
 
 
 def overdue_actions(actions: DataFrame, as_of: dt.date = P.DEFAULT_AS_OF,
-                    policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
-    """Open actions past due at ``as_of`` with days overdue, ageing band and priority."""
+                    policy: P.Policy = P.DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
+    """Open actions past due at ``as_of`` with days overdue, ageing band and priority, and the columns in ``keep``."""
     overdue = actions.filter(is_overdue(as_of)).withColumn(
         "days_overdue", days_between("due_date", date_lit(as_of)))
     days = F.col("days_overdue")
     band, sort = ageing_band(days)
     return overdue.select(
         *OVERDUE_COLUMNS[:8], "days_overdue", band.alias("ageing_band"), sort.alias("ageing_band_sort"),
-        action_priority(days, F.col("severity"), policy).alias("action_priority"),
+        action_priority(days, F.col("severity"), policy).alias("action_priority"), *keep,
     )
 
 

@@ -56,6 +56,11 @@ def risk_base(risks: DataFrame, applications: DataFrame, as_of: dt.date = P.DEFA
     return out
 
 
+def risk_base_of(r, as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+    """The registers' shared risk base, or a fresh one for ``as_of``."""
+    return r.risk_base if r.risk_base is not None else risk_base(r.risks, r.applications, as_of)
+
+
 def open_high_residual(policy: P.Policy = P.DEFAULT_POLICY):
     return (F.col("residual_score") >= policy.high_residual) & is_open("risk_status", P.CLOSED)
 

@@ -20,7 +20,7 @@ from riskloom.operators.figures import attach_figures
 from riskloom.operators.ranking import tiers
 from riskloom.plans.actions import trace_actions
 from riskloom.plans.controls import score_controls, summary_of
-from riskloom.plans.risks import risk_base
+from riskloom.plans.risks import risk_base, risk_base_of
 from riskloom.sources.registers import Registers
 
 SUMMARY_COLUMNS = [
@@ -110,6 +110,8 @@ def incident_rollup(incidents: DataFrame, applications: DataFrame) -> DataFrame:
 def controls_in_risks(r: Registers, risk_cols: Sequence[str], policy: P.Policy = P.DEFAULT_POLICY,
                       base: DataFrame | None = None) -> DataFrame:
     """Scored control rows with the named risk-base columns attached by ``risk_id``."""
+    if r.control_effectiveness is not None:
+        return r.control_effectiveness
     scored = score_controls(r.controls, summary_of(r), policy)
     src = r.risks if base is None else base
     return scored.join(src.select("risk_id", *risk_cols), "risk_id", "left")
@@ -142,11 +144,13 @@ def unit_control_rollup(r: Registers, policy: P.Policy = P.DEFAULT_POLICY, base:
     return control_rollup(controls_in_risks(r, ["business_unit"], policy, base), ["business_unit"])
 
 
-def open_traced_actions(r: Registers, base: DataFrame, fallback_unit: str = P.FALLBACK_UNIT) -> DataFrame:
-    """Open actions traced to their business unit (filtered before the route joins)."""
-    actions = (r.issues_actions.filter(is_open("status", P.CLOSED))
-               .select("action_id", "source_type", "linked_record_id", "status", "due_date"))
-    traced = trace_actions(actions, base, r.controls, r.control_tests, r.incidents, r.applications)
+def open_traced_actions(r: Registers, base: DataFrame, fallback_unit: str = P.FALLBACK_UNIT, keep: Sequence[str] = ()) -> DataFrame:
+    """Open actions traced to their business unit (filtered before the route joins), with the columns in ``keep``."""
+    traced = r.traced_actions
+    if traced is None:
+        actions = (r.issues_actions.filter(is_open("status", P.CLOSED))
+                   .select("action_id", "source_type", "linked_record_id", "status", "due_date", *keep))
+        traced = trace_actions(actions, base, r.controls, r.control_tests, r.incidents, r.applications)
     if fallback_unit != P.FALLBACK_UNIT:
         traced = traced.withColumn("business_unit", F.when(
             F.col("business_unit") == P.FALLBACK_UNIT, F.lit(fallback_unit)).otherwise(F.col("business_unit")))
@@ -198,7 +202,7 @@ def fixed_rag(score: Column, policy: P.Policy) -> Column:
 
 def unit_figures(r: Registers, policy: P.Policy, fallback_unit: str = P.FALLBACK_UNIT):
     """The date-independent unit figures and the open traced actions they share."""
-    base = risk_base(r.risks, r.applications)
+    base = risk_base_of(r)
     spine = unit_spine(r.applications, fallback_unit)
     figures = [
         open_risk_rollup(base, ["business_unit"], policy, distinct=True, unscored=no_score()),

@@ -11,7 +11,7 @@ from riskloom import policy as P
 from riskloom.functions.columns import count_where, first_match
 from riskloom.plans.actions import overdue_actions, trace_actions
 from riskloom.plans.controls import control_effectiveness, summary_of
-from riskloom.plans.risks import high_residual_risks, risk_base
+from riskloom.plans.risks import high_residual_risks, risk_base_of
 from riskloom.sources.registers import Registers
 
 ITEM_COLUMNS = ["item_type", "item_id", "item_title", "business_unit", "application_name", "owner",
@@ -24,7 +24,7 @@ def attention_items(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, policy: P.Po
     The three sources are projected to one shape and unioned; overdue
     actions are traced to their unit and application with fallbacks.
     """
-    base = risk_base(r.risks, r.applications, as_of)
+    base = risk_base_of(r, as_of)
 
     risks = high_residual_risks(base, policy).select(
         F.lit(P.ITEM_RISK).alias("item_type"), F.col("risk_id").alias("item_id"),
@@ -34,7 +34,9 @@ def attention_items(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, policy: P.Po
         F.col("recommended_management_action").alias("recommended_action"))
 
     weak_verdicts = [v for v, _ in P.CONTROL_ACTIONS]
-    ce = control_effectiveness(r.controls, r.control_tests, base, policy, summary=summary_of(r))
+    ce = r.control_effectiveness
+    if ce is None:
+        ce = control_effectiveness(r.controls, r.control_tests, base, policy, summary=summary_of(r))
     controls = ce.filter(F.col("control_effectiveness").isin(*weak_verdicts)).select(
         F.lit(P.ITEM_CONTROL).alias("item_type"), F.col("control_id").alias("item_id"),
         F.col("control_name").alias("item_title"), "business_unit", "application_name",
@@ -44,8 +46,11 @@ def attention_items(r: Registers, as_of: dt.date = P.DEFAULT_AS_OF, policy: P.Po
         first_match([(F.col("control_effectiveness") == v, a) for v, a in P.CONTROL_ACTIONS], None)
         .alias("recommended_action"))
 
-    overdue = overdue_actions(r.issues_actions, as_of, policy)
-    traced = trace_actions(overdue, base, r.controls, r.control_tests, r.incidents, r.applications)
+    if r.traced_actions is None:
+        overdue = overdue_actions(r.issues_actions, as_of, policy)
+        traced = trace_actions(overdue, base, r.controls, r.control_tests, r.incidents, r.applications)
+    else:
+        traced = overdue_actions(r.traced_actions, as_of, policy, keep=["business_unit", "application_name"])
     actions = traced.select(
         F.lit(P.ITEM_ACTION).alias("item_type"), F.col("action_id").alias("item_id"),
         F.col("action_title").alias("item_title"), "business_unit", "application_name",

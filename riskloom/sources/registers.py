@@ -31,7 +31,8 @@ class Registers:
     """The six registers a reporting run reads, as attributes.
 
     Registers are given as DataFrames, or come from ``load`` (name to DataFrame) on first use.
-    ``control_summary`` is an optional per-control test summary, computed once and shared by several reports.
+    Tables that several reports need can be computed once and shared: ``control_summary`` (test figures per control),
+    ``risk_base``, ``control_effectiveness`` and ``traced_actions`` (open actions with their unit and application).
     """
 
     applications: DataFrame
@@ -41,12 +42,17 @@ class Registers:
     incidents: DataFrame
     issues_actions: DataFrame
 
-    def __init__(self, load: Callable[[str], DataFrame] | None = None, control_summary: DataFrame | None = None, **tables: DataFrame):
+    def __init__(self, load: Callable[[str], DataFrame] | None = None, control_summary: DataFrame | None = None,
+                 risk_base: DataFrame | None = None, control_effectiveness: DataFrame | None = None,
+                 traced_actions: DataFrame | None = None, **tables: DataFrame):
         missing = set() if load else set(REGISTER_NAMES) - tables.keys()
         if missing or tables.keys() - set(REGISTER_NAMES):
             raise TypeError(f"expected the registers {REGISTER_NAMES}, got {tuple(tables)}")
         self._load = load
         self.control_summary = control_summary
+        self.risk_base = risk_base
+        self.control_effectiveness = control_effectiveness
+        self.traced_actions = traced_actions
         self.__dict__.update(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -56,12 +62,13 @@ class Registers:
         return table
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        """The six registers by name (shared summaries excluded)."""
+        """The six registers by name (shared tables excluded)."""
         return [(name, getattr(self, name)) for name in REGISTER_NAMES]
 
-    def with_summary(self, control_summary: DataFrame) -> Registers:
-        """The same registers with a shared per-control test summary."""
-        return Registers(control_summary=control_summary, **dict(self.items()))
+    def sharing(self, **tables: DataFrame) -> Registers:
+        """The same registers with further shared tables."""
+        names = ("control_summary", "risk_base", "control_effectiveness", "traced_actions")
+        return Registers(**{name: getattr(self, name) for name in names} | tables, **dict(self.items()))
 
 
 def register_path(folder: str, table: str, fmt: str = "parquet") -> str:

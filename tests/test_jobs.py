@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import AS_OF, day, registers
+from builders import AS_OF, counting_reads, day, registers
 from riskloom.jobs.backfill import backfill_summary, month_ends
 from riskloom.jobs.export import REPORTS, read_report, refresh_reports, store_counts
 from riskloom.jobs.views import publish_report_views, publish_store_views, view_row_counts
@@ -48,6 +48,27 @@ def test_refresh_replaces_only_its_date(spark, scratch):
     assert counts[("overdue_actions", AS_OF)] == 0 and counts[("risk_base", AS_OF)] == 1
 
 
+def test_a_refresh_traces_actions_once_and_stores_the_live_reports(spark, scratch):
+    may, at = dt.date(2026, 5, 1), dt.datetime(2026, 4, 1)
+    links = [("Risk", "R1", "Open"), ("Control Test", "7", "Open"), ("Incident PIR", "I1", "Overdue"), (None, "R1", "Open"), ("Risk", "R1", None), ("Risk", "R1", "Closed")]
+    regs = registers(
+        spark,
+        applications=[{"application_id": "APP1", "application_name": "Ledger", "business_unit": "Retail", "criticality": "Critical"}],
+        risks=[{"risk_id": "R1", "application_id": "APP1", "risk_status": "Open", "residual_score": 21, "risk_category": "Access", "identified_date": day(-90)}] * 2,
+        controls=[{"control_id": c, "risk_id": r, "control_name": "Review"} for c, r in (("C1", "R1"), ("C2", None))],
+        control_tests=[{"test_id": i, "control_id": "C1", "test_result": "Fail", "test_date": at.date(), "loaded_at": at} for i in (7, 8)],
+        incidents=[{"incident_id": "I1", "application_id": "APP1", "severity": "High", "opened_at": at}],
+        issues_actions=[{"action_id": f"A{i}", "source_type": source, "linked_record_id": link, "status": status, "due_date": day(-40 - i),
+                         "action_title": "Fix"} for i, (source, link, status) in enumerate(links)])
+    tests, read = counting_reads(regs.control_tests, "control_id")
+    refresh_reports(spark, Registers(**{**dict(regs.items()), "control_tests": tests}), may, scratch)
+    assert read.value == 2 * 2  # for the figures per control, and to trace actions
+    for name, (_, build) in REPORTS.items():
+        live = build(regs, may)
+        stored = read_report(spark, scratch, name, may).select(live.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, live.collect())) != [], name
+
+
 def test_a_stopped_run_leaves_readers_on_the_complete_one(spark, scratch):
     refresh_reports(spark, _sample(spark), AS_OF, scratch)
     regs = _sample(spark, overdue_days=50)
